@@ -170,7 +170,7 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None, k: float =
         F.var_pop("value").alias("m2"), F.skewness("value").alias("g"),
     )
     present = cells.where(F.col("value").isNotNull())
-    q = discrete_quantiles(present, ["col_name"]).select("col_name", "q1", "median", "q3")
+    q = discrete_quantiles(present, ["col_name"], small_groups=True).select("col_name", "q1", "median", "q3")
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("col_name", "q1", "median", "q3", iqr.alias("iqr"),
                       (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),

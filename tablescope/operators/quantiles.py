@@ -49,12 +49,16 @@ def order_statistics(
     keys: Sequence[str],
     targets: Sequence[RankTarget],
     accuracy: int = DEFAULT_ACCURACY,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Exact order statistics per group.
 
     ``values`` has the ``keys`` columns and a non-null double ``value``. Returns
     ``(*keys, n, <tag>...)`` with one row per group, where each tag column holds
-    the value at that target's rank in ascending order.
+    the value at that target's rank in ascending order. ``small_groups`` says the
+    number of groups is bounded (e.g. one per column), so per-group tables are
+    broadcast; otherwise adaptive execution picks the join. Small per-group tables
+    are checkpointed to the cluster's checkpoint folder, so this call runs jobs.
     """
     keys = list(keys)
     kcols = [col(k) for k in keys]
@@ -74,7 +78,8 @@ def order_statistics(
         lo = F.when(big, F.col("_sk")[grid.index(lo_p)]) if lo_p > 0 else F.lit(None)
         hi = F.when(big, F.col("_sk")[grid.index(hi_p)]) if hi_p < 1 else F.lit(None)
         bound_cols += [r, lo.cast("double").alias(f"_lo{i}"), hi.cast("double").alias(f"_hi{i}")]
-    bounds = stats.select(*kcols, "n", *bound_cols)
+    # One row per group: materialised once, so the sketch pass runs once.
+    bounds = stats.select(*kcols, "n", *bound_cols).checkpoint()
 
     v = F.col("value")
 
@@ -89,17 +94,18 @@ def order_statistics(
     in_any = F.lit(False)
     for i in idx:
         in_any = in_any | inside(i)
-    joined = values.join(bounds, keys)
-    summary = joined.groupBy(
-        *kcols,
-        F.when(in_any, v).alias("value"),
-        *[below(i).alias(f"_b{i}") for i in idx],
-    ).agg(F.count(F.lit(1)).alias("cnt"))
-
-    # Per group and target: rows below the bracket, rows inside it, and whether
-    # the bracket really holds the target rank.
-    checks = summary.join(bounds, keys).groupBy(*kcols).agg(
-        *[F.sum(F.when(F.col(f"_b{i}"), F.col("cnt")).otherwise(0)).alias(f"_base{i}") for i in idx],
+    side = F.broadcast(bounds) if small_groups else bounds
+    # The one pass over the data: rows outside every bracket fall into one null
+    # group per key, where they are only counted; each distinct value inside a
+    # bracket is kept with its count.
+    summary = values.join(side, keys).groupBy(*kcols, F.when(in_any, v).alias("value")).agg(
+        F.count(F.lit(1)).alias("cnt"),
+        *[F.count_if(below(i)).alias(f"_b{i}") for i in idx],
+    ).checkpoint()
+
+    with_bounds = summary.join(F.broadcast(bounds) if small_groups else bounds, keys)
+    checks = with_bounds.groupBy(*kcols).agg(
+        *[F.sum(f"_b{i}").alias(f"_base{i}") for i in idx],
         *[F.sum(F.when(F.col("value").isNotNull() & inside(i), F.col("cnt")).otherwise(0)).alias(f"_in{i}")
           for i in idx],
         *[F.first(F.col(f"_r{i}")).alias(f"_r{i}") for i in idx],
@@ -107,41 +113,40 @@ def order_statistics(
     ok = F.lit(True)
     for i in idx:
         ok = ok & (F.col(f"_base{i}") < F.col(f"_r{i}")) & (F.col(f"_base{i}") + F.col(f"_in{i}") >= F.col(f"_r{i}"))
-    checks = checks.withColumn("_ok", ok)
+    checks = checks.withColumn("_ok", ok).checkpoint()
 
     tags = F.array(*[F.lit(i) for i in idx])
-    # Candidates from the brackets, for groups whose brackets hold their ranks.
+    pick = lambda prefix: F.element_at(F.array(*[F.col(f"{prefix}{i}") for i in idx]), F.col("_t") + 1)
     cand = (
-        summary.where(F.col("value").isNotNull())
-        .join(bounds, keys)
+        with_bounds.where(F.col("value").isNotNull())
         .join(checks.where("_ok").select(*kcols, *[f"_base{i}" for i in idx]), keys)
         .select(*kcols, "value", "cnt", F.explode(tags).alias("_t"),
                 *[inside(i).alias(f"_inside{i}") for i in idx],
                 *[F.col(f"_base{i}") for i in idx], *[F.col(f"_r{i}") for i in idx])
     )
-    pick = lambda prefix: F.element_at(F.array(*[F.col(f"{prefix}{i}") for i in idx]), F.col("_t") + 1)
     cand = cand.where(pick("_inside")).select(
         *kcols, "_t", "value", "cnt", pick("_base").alias("_base"), pick("_r").alias("_r"))
-    # Exact fallback: every distinct value of the groups whose bracket missed.
     failed = checks.where(~F.col("_ok")).select(*kcols, *[f"_r{i}" for i in idx])
-    fallback = (
-        values.join(F.broadcast(failed.select(*kcols)), keys, "left_semi")
-        .groupBy(*kcols, "value").agg(F.count(F.lit(1)).alias("cnt"))
-        .join(failed, keys)
-        .select(*kcols, F.explode(tags).alias("_t"), "value", "cnt",
-                F.lit(0).cast("long").alias("_base"), pick("_r").alias("_r"))
-    )
-    allc = cand.unionByName(fallback)
+    if not failed.isEmpty():
+        # Exact fallback for groups whose bracket missed: every distinct value.
+        fallback = (
+            values.join(F.broadcast(failed.select(*kcols)), keys, "left_semi")
+            .groupBy(*kcols, "value").agg(F.count(F.lit(1)).alias("cnt"))
+            .join(failed, keys)
+            .select(*kcols, F.explode(tags).alias("_t"), "value", "cnt",
+                    F.lit(0).cast("long").alias("_base"), pick("_r").alias("_r"))
+        )
+        cand = cand.unionByName(fallback)
     w = Window.partitionBy(*kcols, "_t").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     hits = (
-        allc.withColumn("_cum", F.col("_base") + F.sum("cnt").over(w))
+        cand.withColumn("_cum", F.col("_base") + F.sum("cnt").over(w))
         .where(F.col("_cum") >= F.col("_r"))
         .groupBy(*kcols, "_t").agg(F.min("value").alias("value"))
     )
     wide = hits.groupBy(*kcols).agg(
         *[F.max(F.when(F.col("_t") == i, F.col("value"))).alias(t.tag) for i, t in enumerate(targets)]
     )
-    return stats.select(*kcols, "n").join(wide, keys, "left")
+    return bounds.select(*kcols, "n").join(wide, keys, "left")
 
 
 def discrete_quantiles(
@@ -150,10 +155,11 @@ def discrete_quantiles(
     probs: Sequence[float] = (0.25, 0.5, 0.75),
     names: Sequence[str] = ("q1", "median", "q3"),
     accuracy: int = DEFAULT_ACCURACY,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Exact discrete quantiles per group: the value at 1-based rank ceil(p*n)."""
     targets = [RankTarget(name, p, discrete_rank(p)) for p, name in zip(probs, names)]
-    return order_statistics(values, keys, targets, accuracy)
+    return order_statistics(values, keys, targets, accuracy, small_groups)
 
 
 def interpolated_quantiles(
@@ -201,7 +207,7 @@ def quartiles(
     order = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "col_name string, _pos int")
     values = long_values(df, cols)
     if accuracy is None:
-        stats = discrete_quantiles(values, ["col_name"]).select("col_name", "q1", "median", "q3")
+        stats = discrete_quantiles(values, ["col_name"], small_groups=True).select("col_name", "q1", "median", "q3")
     else:
         stats = values.groupBy("col_name").agg(
             F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("_q")

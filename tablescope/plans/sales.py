@@ -98,7 +98,7 @@ def sales_quartiles_as_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_int = df.select(*[F.expr(f"try_cast({'trim(' + columns.quote(c) + ')' if t == 'string' else columns.quote(c)}"
                                 f" as int)").alias(c) for c, t in df.dtypes])
     values = columns.long_values(as_int, as_int.columns)
-    q = quantiles.discrete_quantiles(values, ["col_name"])
+    q = quantiles.discrete_quantiles(values, ["col_name"], small_groups=True)
     order = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "col_name string, _pos int")
     return F.broadcast(order).join(q, "col_name").orderBy("_pos").select(
         "col_name", *[F.col(c).cast("int").alias(c) for c in ("q1", "median", "q3")])

@@ -41,18 +41,18 @@ def read_files(spark: SparkSession, folder: str, glob: str | None = CSV_OR_TXT,
 
     ``file_name`` is the path relative to ``relative_to`` (default: ``folder``).
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
-        reader = reader.option("recursiveFileLookup", True)
-    df = reader.text(folder)
+        reader = reader.option("recursiveFileLookup", "true")
+    df = reader.text(folder, wholetext=True)
     return files_with_names(df, relative_to or folder)
 
 
-def files_with_names(df: DataFrame, base: str) -> DataFrame:
+def files_with_names(df: DataFrame, base: str, path_col: str = "_metadata.file_path") -> DataFrame:
     """Name the whole-text rows of a file scan by their path relative to ``base``."""
-    return df.select(_relative_name(F.col("_metadata.file_path"), base).alias("file_name"),
+    return df.select(_relative_name(F.col(path_col), base).alias("file_name"),
                      F.col("value").alias("content"))
 
 
