@@ -76,8 +76,20 @@ def csv_fields(text: Column, n: int) -> Column:
     return F.from_csv(text, schema, opts)
 
 
-def _field_count_ok(f: Column, n: int) -> Column:
-    return f.getField(f"_f{n}").isNotNull() & f.getField(f"_f{n + 1}").isNull()
+def csv_field_count(text: Column) -> Column:
+    """Number of CSV fields: commas outside double-quoted sections, plus one."""
+    unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*"', "Q")
+    return F.size(F.split(unquoted, ",", -1))
+
+
+def csv_field(f: Column, count: Column, i: int) -> Column:
+    """Field ``i`` (1-based) as text: ``""`` when empty, null when the record is shorter."""
+    return F.when(count >= i, F.coalesce(f.getField(f"_f{i}"), F.lit("")))
+
+
+def _strip(c: Column) -> Column:
+    """Remove surrounding white space (any of the six ASCII white-space characters)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
@@ -106,26 +118,29 @@ def parse_sales(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     where quarantine is ``(file_name, line_no, line, reason)``.
     """
     data = lines.where((F.trim("line") != "") & (F.col("line") != SALES_HEADER) & (F.col("line_no") > 1))
-    f = F.col("_f")
-    parsed = data.select("file_name", "line_no", "line", csv_fields(F.col("line"), 6).alias("_f"))
+    f, count = F.col("_f"), F.col("_n")
+    parsed = data.select("file_name", "line_no", "line", csv_fields(F.col("line"), 6).alias("_f"),
+                         csv_field_count(F.col("line")).alias("_n"))
     names = SALES_HEADER.split(",")
     ints, reals = names[1:4], names[4:6]
 
     def field(i: int) -> Column:
-        return f.getField(f"_f{i}")
+        return csv_field(f, count, i)
 
-    checks = [(~_field_count_ok(f, 6), "field count")]
+    checks = [(count != 6, "field count")]
     typed = {names[0]: field(1)}
     for i, name in enumerate(ints, start=2):
         v = field(i)
-        ok = (v == "") | (v.rlike(INTEGER) & F.expr(f"try_cast(trim(_f._f{i}) as int)").isNotNull())
+        as_int = _strip(v).try_cast("int")
+        ok = (v == "") | (v.rlike(INTEGER) & as_int.isNotNull())
         checks.append((~ok, f"{name} not an integer"))
-        typed[name] = F.when(v != "", F.expr(f"try_cast(trim(_f._f{i}) as int)"))
+        typed[name] = F.when(v != "", as_int)
     for i, name in enumerate(reals, start=5):
         v = field(i)
         ok = (v == "") | (v == "NA") | v.rlike(DECIMAL)
         checks.append((~ok, f"{name} not a number"))
-        typed[name] = F.when((v != "") & (v != "NA"), F.expr(f"try_cast(trim(_f._f{i}) as double)"))
+        as_real = _strip(v).try_cast("double")
+        typed[name] = F.when((v != "") & (v != "NA"), as_real)
     reason = None
     for bad, why in checks:
         reason = F.when(bad, why) if reason is None else reason.when(bad, why)
@@ -149,10 +164,11 @@ def read_raw_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name") \
         .where((F.col("line") != F.col("_header")) & (F.col("line") != ""))
     n = len(columns)
-    parsed = body.select("file_name", "line_no", csv_fields(F.col("line"), n).alias("_f"))
+    parsed = body.select("file_name", "line_no", csv_fields(F.col("line"), n).alias("_f"),
+                         csv_field_count(F.col("line")).alias("_n"))
     out = []
     for i, c in enumerate(columns, start=1):
-        v = F.col("_f").getField(f"_f{i}")
+        v = csv_field(F.col("_f"), F.col("_n"), i)
         out.append(F.when(v != "", v).alias(c))
     return parsed.select("file_name", "line_no", *out)
 
@@ -187,22 +203,23 @@ def parse_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(rows, quarantine)``; quarantine is ``(file_name, line_no, record, reason)``.
     """
     recs = post_records(lines).where((F.col("line_no") > 1) & (F.col("record") != ""))
-    parsed = recs.select("*", csv_fields(F.col("record"), 5).alias("_f"))
-    f = F.col("_f")
-    fid, tgt = f.getField("_f1"), f.getField("_f5")
-    id_ok = fid.rlike(r"^[+-]?[0-9]+$") & F.expr("try_cast(_f._f1 as bigint)").isNotNull()
+    parsed = recs.select("*", csv_fields(F.col("record"), 5).alias("_f"),
+                         csv_field_count(F.col("record")).alias("_n"))
+    f, count = F.col("_f"), F.col("_n")
+    fid, tgt = csv_field(f, count, 1), csv_field(f, count, 5)
+    id_ok = fid.rlike(r"^[+-]?[0-9]+$") & fid.try_cast("bigint").isNotNull()
     reason = (F.when(~F.col("balanced"), "unterminated quote")
-              .when(~_field_count_ok(f, 5), "field count")
+              .when(count != 5, "field count")
               .when(~id_ok, "id not an integer")
               .when(~tgt.isin("0", "1"), "target not 0 or 1"))
     judged = parsed.select("*", reason.alias("reason"))
 
     def text(i: int) -> Column:
-        v = f.getField(f"_f{i}")
+        v = csv_field(f, count, i)
         return F.when(v != "", v)
 
     rows = judged.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", F.expr("try_cast(_f._f1 as bigint)").alias("id"),
+        "file_name", "line_no", fid.try_cast("bigint").alias("id"),
         text(2).alias("keyword"), text(3).alias("location"), text(4).alias("text"),
         tgt.cast("int").alias("target"))
     quarantine = judged.where(F.col("reason").isNotNull()).select(
