@@ -9,6 +9,8 @@ from tablescope.sources.upload import CSV_OR_TXT
 
 # Keep text exactly as written: no trimming on either side.
 _EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Field content never seen in real data.
+_NEVER_TEXT = "\u0000\u0001"
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -67,6 +69,9 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read back a folder written by :func:`write_result` with the original schema."""
     if fmt == "csv":
+        # Unquoted empty fields are null; a quoted "" is an empty string. The reader's
+        # null marker is set to text that never occurs so the two stay apart.
         return spark.read.schema(schema).options(header="true", escape='"', quote='"', multiLine="true",
+                                                 nullValue=_NEVER_TEXT, emptyValue="",
                                                  **_EXACT_TEXT).csv(path)
     return spark.read.schema(schema).parquet(path)
