@@ -1,7 +1,8 @@
 """How numeric columns relate: Pearson correlation and variance inflation.
 
-All pair statistics come from one aggregate over one scan (O(p^2) aggregate
-expressions for p columns). Only the p x p result reaches the driver, where the
+All pair statistics come from one aggregate of plain sums over one scan (O(p^2)
+sums for p columns), after shifting each column by its mean so that the
+centred sums do not suffer cancellation. Only the p x p result reaches the driver, where the
 variance inflation factors are solved.
 """
 
@@ -35,22 +36,39 @@ def _pair_rows(one: DataFrame, cols: Sequence[str], with_n: bool) -> DataFrame:
     return out.withColumnsRenamed({"col_name_a": "col_a", "col_name_b": "col_b"})
 
 
+def _shifted(v: DataFrame, p: int) -> DataFrame:
+    """Subtract each column's mean (one small scalar subquery) so sums of squares do not cancel."""
+    means = v.agg(*[F.avg(f"_v{i}").alias(f"_m{i}") for i in range(p)]).select(F.struct("*")).scalar()
+    return v.select(*[(F.col(f"_v{i}") - F.coalesce(means.getField(f"_m{i}"), F.lit(0.0))).alias(f"_v{i}")
+                      for i in range(p)])
+
+
 def _corr_aggs(pairs: Sequence[tuple[int, int]]) -> list:
+    """Plain sums per pair over the rows where both values are present (codegen-friendly)."""
     aggs = []
     for i, j in pairs:
         x, y = F.col(f"_v{i}"), F.col(f"_v{j}")
-        n = F.regr_count(y, x)
-        sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-        aggs.append(n.cast("long").alias(f"_n{i}_{j}"))
-        aggs += [sxx.alias(f"_xx{i}_{j}"), syy.alias(f"_yy{i}_{j}"), sxy.alias(f"_xy{i}_{j}")]
+        both = x.isNotNull() & y.isNotNull()
+        aggs.append(F.count_if(both).alias(f"_n{i}_{j}"))
+        aggs.append(F.sum(F.when(both, x)).alias(f"_sx{i}_{j}"))
+        aggs.append(F.sum(F.when(both, x * x)).alias(f"_sxx{i}_{j}"))
+        if i != j:
+            aggs.append(F.sum(F.when(both, y)).alias(f"_sy{i}_{j}"))
+            aggs.append(F.sum(F.when(both, y * y)).alias(f"_syy{i}_{j}"))
+            aggs.append(F.sum(x * y).alias(f"_sxy{i}_{j}"))
     return aggs
 
 
 def _corr_value(i: int, j: int):
-    n, xx, yy, xy = (F.col(f"_{p}{i}_{j}") for p in ("n", "xx", "yy", "xy"))
-    defined = (n >= 2) & (xx > 0) & (yy > 0)
-    value = F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), xy / F.sqrt(xx * yy)))
-    return F.when(defined, value)
+    n = F.col(f"_n{i}_{j}").cast("double")
+    sx, sxx = F.col(f"_sx{i}_{j}"), F.col(f"_sxx{i}_{j}")
+    cxx = sxx - sx * sx / n
+    if i == j:
+        return F.when((n >= 2) & (cxx > 0), F.lit(1.0))
+    sy, syy, sxy = F.col(f"_sy{i}_{j}"), F.col(f"_syy{i}_{j}"), F.col(f"_sxy{i}_{j}")
+    cyy, cxy = syy - sy * sy / n, sxy - sx * sy / n
+    value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy)))
+    return F.when((n >= 2) & (cxx > 0) & (cyy > 0), value)
 
 
 def corr_pairwise(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -62,7 +80,7 @@ def corr_pairwise(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     """
     cols = numeric_columns(df) if cols is None else list(cols)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    one = _present(df, cols).agg(*_corr_aggs(pairs))
+    one = _shifted(_present(df, cols), len(cols)).agg(*_corr_aggs(pairs))
     one = one.select("*", *[_corr_value(i, j).alias(f"_c{i}_{j}") for i, j in pairs])
     return _pair_rows(one, cols, with_n=True)
 
@@ -79,7 +97,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson matrix ``(col_a, col_b, corr)`` over the rows where all columns are present."""
     cols = numeric_columns(df) if cols is None else list(cols)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    one = _complete(df, cols).agg(*_corr_aggs(pairs))
+    one = _shifted(_complete(df, cols), len(cols)).agg(*_corr_aggs(pairs))
     one = one.select("*", *[_corr_value(i, j).alias(f"_c{i}_{j}") for i, j in pairs])
     return _pair_rows(one, cols, with_n=False)
 
