@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col, present_double
-from tablescope.operators.quantiles import DEFAULT_ACCURACY, interpolated_quantiles
+from tablescope.operators.quantiles import DEFAULT_SAMPLE_FRACTION, interpolated_quantiles
 
 
 def category_label(c: Column, missing: str = "None") -> Column:
@@ -118,14 +118,15 @@ def _box_rows(df: DataFrame, x: str, y: str) -> DataFrame:
         .where(F.col("_x").isNotNull() & F.col("value").isNotNull())
 
 
-def _box_fences(rows: DataFrame, k: float, accuracy: int) -> DataFrame:
-    q = interpolated_quantiles(rows, ["_x"], accuracy=accuracy)
+def _box_fences(rows: DataFrame, k: float, sample_fraction: float) -> DataFrame:
+    q = interpolated_quantiles(rows, ["_x"], sample_fraction=sample_fraction)
     iqr = F.col("q3") - F.col("q1")
     return q.select("_x", "n", "q1", "median", "q3",
                     (F.col("q1") - F.lit(k) * iqr).alias("_lo"), (F.col("q3") + F.lit(k) * iqr).alias("_hi"))
 
 
-def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5,
+              sample_fraction: float = DEFAULT_SAMPLE_FRACTION) -> DataFrame:
     """Box-plot statistics of ``y`` per ``x`` over all rows.
 
     ``(x, n, q1, median, q3, whisker_lo, whisker_hi)`` with linearly interpolated
@@ -133,7 +134,7 @@ def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5, accuracy: int = DEF
     never inside it. Rows with a null key or a missing value are dropped.
     """
     rows = _box_rows(df, x, y)
-    fences = _box_fences(rows, k, accuracy)
+    fences = _box_fences(rows, k, sample_fraction)
     whiskers = rows.join(fences.select("_x", "_lo", "_hi"), "_x").groupBy("_x").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("_wlo"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("_whi"),
@@ -143,10 +144,11 @@ def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5, accuracy: int = DEF
         F.least("_wlo", "q1").alias("whisker_lo"), F.greatest("_whi", "q3").alias("whisker_hi"))
 
 
-def box_outliers(df: DataFrame, x: str, y: str, k: float = 1.5, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def box_outliers(df: DataFrame, x: str, y: str, k: float = 1.5,
+                 sample_fraction: float = DEFAULT_SAMPLE_FRACTION) -> DataFrame:
     """Per ``x`` and side (``low``/``high``): count and range of values beyond the box fences."""
     rows = _box_rows(df, x, y)
-    fences = _box_fences(rows, k, accuracy)
+    fences = _box_fences(rows, k, sample_fraction)
     side = F.when(F.col("value") < F.col("_lo"), "low").when(F.col("value") > F.col("_hi"), "high")
     return rows.join(fences.select("_x", "_lo", "_hi"), "_x").select("_x", "value", side.alias("side")) \
         .where(F.col("side").isNotNull()).groupBy("_x", "side").agg(

@@ -2,23 +2,26 @@
 
 Exact percentiles in one aggregate (``percentile_disc``, ``percentile``) keep every
 distinct value of a group in one task's memory. Here an exact order statistic is
-found in one pass over the data after a cheap sketch:
-
-1. ``percentile_approx`` per group gives, for each wanted probability p, values a
-   few rank-error widths below and above p. Its error is at most n/accuracy.
-2. One aggregation counts, per group, the rows below each bracket and the count
-   of every distinct value inside a bracket. Only bracket values leave the map side.
-3. A bracket that misses its target rank (the sketch guarantee did not hold) sends
-   the group down an exact fallback that counts all its distinct values. AQE drops
-   that branch at run time when no group needs it.
-4. A running sum over the few bracket values of each group picks the value whose
+found with one cheap sampling pass and one counting pass over the data:
+
+1. A seeded sample of the values is sketched per group (``percentile_approx``).
+   For each wanted probability p it gives a bracket of values around p, a few
+   sampling standard errors wide, so it holds the target rank with near certainty.
+2. One aggregation over all values counts, per group, every row, the rows below
+   each bracket, and each distinct value inside a bracket. Rows outside every
+   bracket collapse into one counter per group on the map side.
+3. The exact count n gives each target rank. A bracket that misses it sends its
+   group down an exact fallback that counts all the group's distinct values;
+   the fallback only runs when some bracket missed.
+4. A running sum over the few bracket values of a group finds the value whose
    cumulative count first reaches the target rank.
 
-Groups smaller than ``accuracy`` rows skip the sketch: all their values are candidates.
+Groups too small to sample well get no bracket: all their values are candidates.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +30,10 @@ from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col, long_values, numeric_columns
 
-DEFAULT_ACCURACY = 10000
+DEFAULT_SAMPLE_FRACTION = 0.01
+# Bracket half-widths to choose from, in quantile units.
+_OFFSETS = (1e-5, 3e-5, 1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0.3)
+_MIN_SAMPLE = 200
 
 
 @dataclass(frozen=True)
@@ -44,12 +50,27 @@ def discrete_rank(p: float) -> Callable[[Column], Column]:
     return lambda n: F.greatest(F.lit(1).cast("long"), F.ceil(F.lit(p) * n).cast("long"))
 
 
+def _bracket_bound(p: float, m: Column, sketch: Column, grid: list[float], side: int, sigmas: float) -> Column:
+    """Value at p -/+ the smallest grid offset covering ``sigmas`` sampling errors; null = unbounded."""
+    need = F.lit(sigmas) * F.sqrt(F.lit(p * (1 - p)) / m) + F.lit(3.0) / m
+    choices = []
+    for o in _OFFSETS:
+        q = round(p + side * o, 12)
+        if 0 < q < 1:
+            choices.append(F.when(F.lit(o) >= need, sketch[grid.index(q)]))
+    if not choices:
+        return F.lit(None).cast("double")
+    return F.when(m >= _MIN_SAMPLE, F.coalesce(*choices)).cast("double")
+
+
 def order_statistics(
     values: DataFrame,
     keys: Sequence[str],
     targets: Sequence[RankTarget],
-    accuracy: int = DEFAULT_ACCURACY,
+    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     small_groups: bool = False,
+    seed: int = 42,
+    sigmas: float = 5.0,
 ) -> DataFrame:
     """Exact order statistics per group.
 
@@ -62,24 +83,23 @@ def order_statistics(
     """
     keys = list(keys)
     kcols = [col(k) for k in keys]
-    margin = 4.0 / accuracy
-    grid = sorted({round(t.p - margin, 12) for t in targets if t.p - margin > 0}
-                  | {round(t.p + margin, 12) for t in targets if t.p + margin < 1})
-    aggs = [F.count("value").alias("n")]
-    if grid:
-        aggs.append(F.percentile_approx("value", grid, accuracy).alias("_sk"))
-    stats = values.groupBy(*kcols).agg(*aggs)
-
-    big = F.col("n") >= accuracy
+    idx = range(len(targets))
+    grid = sorted({round(t.p + side * o, 12) for t in targets for o in _OFFSETS for side in (-1, 1)
+                   if 0 < t.p + side * o < 1})
+    sketch = values.sample(fraction=min(sample_fraction, 1.0), seed=seed).groupBy(*kcols).agg(
+        F.count(F.lit(1)).alias("_m"), F.percentile_approx("value", grid, 10000).alias("_sk"))
+    m, sk = F.col("_m").cast("double"), F.col("_sk")
     bound_cols = []
     for i, t in enumerate(targets):
-        r = F.least(t.rank(F.col("n")), F.col("n")).alias(f"_r{i}")
-        lo_p, hi_p = round(t.p - margin, 12), round(t.p + margin, 12)
-        lo = F.when(big, F.col("_sk")[grid.index(lo_p)]) if lo_p > 0 else F.lit(None)
-        hi = F.when(big, F.col("_sk")[grid.index(hi_p)]) if hi_p < 1 else F.lit(None)
-        bound_cols += [r, lo.cast("double").alias(f"_lo{i}"), hi.cast("double").alias(f"_hi{i}")]
-    # One row per group: materialised once, so the sketch pass runs once.
-    bounds = stats.select(*kcols, "n", *bound_cols).checkpoint()
+        bound_cols += [_bracket_bound(t.p, m, sk, grid, -1, sigmas).alias(f"_lo{i}"),
+                       _bracket_bound(t.p, m, sk, grid, 1, sigmas).alias(f"_hi{i}")]
+    bounds = sketch.select(*kcols, *bound_cols)
+    if small_groups:
+        # A few rows (one per column): held on the driver and inlined as a local table.
+        bounds = values.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
+    else:
+        # One row per sampled group: materialised once.
+        bounds = bounds.checkpoint()
 
     v = F.col("value")
 
@@ -90,26 +110,27 @@ def order_statistics(
     def below(i: int) -> Column:
         return F.col(f"_lo{i}").isNotNull() & (v < F.col(f"_lo{i}"))
 
-    idx = range(len(targets))
     in_any = F.lit(False)
     for i in idx:
         in_any = in_any | inside(i)
     side = F.broadcast(bounds) if small_groups else bounds
-    # The one pass over the data: rows outside every bracket fall into one null
+    # The one pass over all values: rows outside every bracket fall into one null
     # group per key, where they are only counted; each distinct value inside a
-    # bracket is kept with its count.
-    summary = values.join(side, keys).groupBy(*kcols, F.when(in_any, v).alias("value")).agg(
+    # bracket is kept with its count. Groups missing from the sample are unbounded.
+    summary = values.join(side, keys, "left").groupBy(*kcols, F.when(in_any, v).alias("value")).agg(
         F.count(F.lit(1)).alias("cnt"),
         *[F.count_if(below(i)).alias(f"_b{i}") for i in idx],
     ).checkpoint()
 
-    with_bounds = summary.join(F.broadcast(bounds) if small_groups else bounds, keys)
+    with_bounds = summary.join(F.broadcast(bounds) if small_groups else bounds, keys, "left")
     checks = with_bounds.groupBy(*kcols).agg(
+        F.sum("cnt").alias("n"),
         *[F.sum(f"_b{i}").alias(f"_base{i}") for i in idx],
         *[F.sum(F.when(F.col("value").isNotNull() & inside(i), F.col("cnt")).otherwise(0)).alias(f"_in{i}")
           for i in idx],
-        *[F.first(F.col(f"_r{i}")).alias(f"_r{i}") for i in idx],
     )
+    checks = checks.select("*", *[F.least(t.rank(F.col("n")), F.col("n")).alias(f"_r{i}")
+                                  for i, t in enumerate(targets)])
     ok = F.lit(True)
     for i in idx:
         ok = ok & (F.col(f"_base{i}") < F.col(f"_r{i}")) & (F.col(f"_base{i}") + F.col(f"_in{i}") >= F.col(f"_r{i}"))
@@ -119,7 +140,7 @@ def order_statistics(
     pick = lambda prefix: F.element_at(F.array(*[F.col(f"{prefix}{i}") for i in idx]), F.col("_t") + 1)
     cand = (
         with_bounds.where(F.col("value").isNotNull())
-        .join(checks.where("_ok").select(*kcols, *[f"_base{i}" for i in idx]), keys)
+        .join(checks.where("_ok").select(*kcols, *[f"_base{i}" for i in idx], *[f"_r{i}" for i in idx]), keys)
         .select(*kcols, "value", "cnt", F.explode(tags).alias("_t"),
                 *[inside(i).alias(f"_inside{i}") for i in idx],
                 *[F.col(f"_base{i}") for i in idx], *[F.col(f"_r{i}") for i in idx])
@@ -130,7 +151,8 @@ def order_statistics(
     if not failed.isEmpty():
         # Exact fallback for groups whose bracket missed: every distinct value.
         fallback = (
-            values.join(F.broadcast(failed.select(*kcols)), keys, "left_semi")
+            values.join(F.broadcast(failed.select(*kcols)) if small_groups else failed.select(*kcols),
+                        keys, "left_semi")
             .groupBy(*kcols, "value").agg(F.count(F.lit(1)).alias("cnt"))
             .join(failed, keys)
             .select(*kcols, F.explode(tags).alias("_t"), "value", "cnt",
@@ -146,7 +168,7 @@ def order_statistics(
     wide = hits.groupBy(*kcols).agg(
         *[F.max(F.when(F.col("_t") == i, F.col("value"))).alias(t.tag) for i, t in enumerate(targets)]
     )
-    return bounds.select(*kcols, "n").join(wide, keys, "left")
+    return checks.select(*kcols, "n").join(wide, keys, "left")
 
 
 def discrete_quantiles(
@@ -154,12 +176,12 @@ def discrete_quantiles(
     keys: Sequence[str],
     probs: Sequence[float] = (0.25, 0.5, 0.75),
     names: Sequence[str] = ("q1", "median", "q3"),
-    accuracy: int = DEFAULT_ACCURACY,
+    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     small_groups: bool = False,
 ) -> DataFrame:
     """Exact discrete quantiles per group: the value at 1-based rank ceil(p*n)."""
     targets = [RankTarget(name, p, discrete_rank(p)) for p, name in zip(probs, names)]
-    return order_statistics(values, keys, targets, accuracy, small_groups)
+    return order_statistics(values, keys, targets, sample_fraction, small_groups)
 
 
 def interpolated_quantiles(
@@ -167,7 +189,7 @@ def interpolated_quantiles(
     keys: Sequence[str],
     probs: Sequence[float] = (0.25, 0.5, 0.75),
     names: Sequence[str] = ("q1", "median", "q3"),
-    accuracy: int = DEFAULT_ACCURACY,
+    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles per group (position p*(n-1) in the sorted values)."""
     targets = []
@@ -175,7 +197,7 @@ def interpolated_quantiles(
         pos = lambda n, p=p: F.floor(F.lit(p) * (n - 1)).cast("long")
         targets.append(RankTarget(f"{name}_lo", p, lambda n, pos=pos: pos(n) + 1))
         targets.append(RankTarget(f"{name}_hi", p, lambda n, pos=pos: pos(n) + 2))
-    stats = order_statistics(values, keys, targets, accuracy)
+    stats = order_statistics(values, keys, targets, sample_fraction)
     out = [col(k) for k in keys] + [F.col("n")]
     for p, name in zip(probs, names):
         frac = F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))

@@ -33,20 +33,23 @@ def test_exact_order_statistics_match_sorting_with_forced_brackets(spark):
     pdf = pd.DataFrame({"g": ["hot"] * len(hot) + ["spread"] * len(spread) + ["tiny"],
                         "value": np.concatenate([hot, spread, tiny])})
     df = spark.createDataFrame(pdf).repartition(5)
-    for accuracy in (10, 100, 100000):
-        got = {r.g: (r.n, r.q1, r.median, r.q3)
-               for r in quantiles.discrete_quantiles(df, ["g"], accuracy=accuracy).collect()}
+    targets = [quantiles.RankTarget(n, p, quantiles.discrete_rank(p))
+               for n, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
+    # Tight brackets (sigmas=0) miss often and exercise the exact fallback.
+    for fraction, sigmas in ((1.0, 5.0), (0.2, 5.0), (0.2, 0.0), (0.01, 5.0)):
+        stats = quantiles.order_statistics(df, ["g"], targets, fraction, sigmas=sigmas)
+        got = {r.g: (r.n, r.q1, r.median, r.q3) for r in stats.collect()}
         for g, vals in (("hot", hot), ("spread", spread), ("tiny", tiny)):
             s = np.sort(vals)
             want = tuple(float(s[max(math.ceil(p * len(s)), 1) - 1]) for p in (0.25, 0.5, 0.75))
-            assert got[g] == (len(s), *want), (accuracy, g)
+            assert got[g] == (len(s), *want), (fraction, sigmas, g)
 
 
 def test_interpolated_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.round(rng.exponential(10, 2001), 2)
     df = spark.createDataFrame(pd.DataFrame({"g": 1, "value": vals}))
-    r = quantiles.interpolated_quantiles(df, ["g"], accuracy=50).first()
+    r = quantiles.interpolated_quantiles(df, ["g"], sample_fraction=0.5).first()
     for name, p in (("q1", 25), ("median", 50), ("q3", 75)):
         assert getattr(r, name) == pytest.approx(float(np.percentile(vals, p)), rel=1e-12)
 
