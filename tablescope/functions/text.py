@@ -31,8 +31,13 @@ def tokenize(c: Column) -> Column:
 
 
 def words(c: Column) -> Column:
-    """Lower-cased ASCII words: white space to spaces, non-letters deleted, split on spaces."""
-    return F.regexp_extract_all(F.lower(clean_text(c, keep_breaks=True)), F.lit("[a-z]+"), 0)
+    """Lower-cased ASCII words: white space to spaces, non-letters deleted, split on spaces.
+
+    Computed as: delete all but ASCII letters and white space, lower-case, take the
+    runs of letters. Deleting comes first, so letters that lower-case to ASCII
+    (such as the Kelvin sign) are still deleted.
+    """
+    return F.regexp_extract_all(F.lower(F.regexp_replace(c, r"[^A-Za-z\s]", "")), F.lit("[a-z]+"), 0)
 
 
 @lru_cache(maxsize=1)

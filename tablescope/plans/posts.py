@@ -158,38 +158,50 @@ def post_tfidf_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.tfidf_fit(_terms(posts(spark, tables_dir)), "post_id")
 
 
+def _stored_tfidf_model(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
+    """The IDF model computed once (one row per term) and reused by every branch of a job."""
+    docs = _terms(posts(spark, tables_dir)) if docs is None else docs
+    return text.tfidf_fit(docs, "post_id").checkpoint()
+
+
+def _stored_post_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms of every labelled message, extracted once per job."""
+    return _terms(posts(spark, tables_dir)).checkpoint()
+
+
 def unlabelled_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of the unlabelled messages' known terms."""
     model = post_tfidf_model(spark, tables_dir)
     return text.tfidf_transform(model, _terms(unlabelled(spark, tables_dir)), "post_id")
 
 
-def _label_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _label_centroids(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Per-label mean TF-IDF centroids, and the model they were computed with."""
     p = posts(spark, tables_dir)
-    model = text.tfidf_fit(_terms(p), "post_id")
-    weights = text.tfidf_transform(model, _terms(p), "post_id")
-    return cluster.mean_centroids(weights, p.select("post_id", "target"), "post_id", "target")
+    docs = _stored_post_terms(spark, tables_dir)
+    model = _stored_tfidf_model(spark, tables_dir, docs)
+    weights = text.tfidf_transform(model, docs, "post_id")
+    return cluster.mean_centroids(weights, p.select("post_id", "target"), "post_id", "target"), model
 
 
 def label_centroid_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten heaviest terms of the mean TF-IDF vector of each label."""
-    return cluster.cluster_top_terms(_label_centroids(spark, tables_dir), 10)
+    return cluster.cluster_top_terms(_label_centroids(spark, tables_dir)[0], 10)
 
 
 def nearest_label_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest per-label mean TF-IDF centroid of each unlabelled message, with the distance."""
-    p = posts(spark, tables_dir)
-    model = text.tfidf_fit(_terms(p), "post_id")
+    centroids, model = _label_centroids(spark, tables_dir)
     u = unlabelled(spark, tables_dir)
     weights = text.tfidf_transform(model, _terms(u), "post_id")
-    return cluster.assign_cluster(_label_centroids(spark, tables_dir), weights, u, "post_id")
+    return cluster.assign_cluster(centroids, weights, u, "post_id")
 
 
 def fit_post_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two k-means centroids of the labelled messages' TF-IDF vectors, converged."""
-    p = posts(spark, tables_dir)
-    model = text.tfidf_fit(_terms(p), "post_id")
-    vectors, vocab = cluster.tfidf_vectors(model, _terms(p), "post_id")
+    docs = _stored_post_terms(spark, tables_dir)
+    model = _stored_tfidf_model(spark, tables_dir, docs)
+    vectors, vocab = cluster.tfidf_vectors(model, docs, "post_id")
     return cluster.kmeans_fit(vectors, vocab, "post_id", k=2, max_iter=100, seed=42)
 
 
@@ -203,8 +215,7 @@ def posts_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_result(fit_post_clusters(spark, tables_dir), f"{out}/centroids")
     centroids = spark.read.parquet(f"{out}/centroids")
     write_result(cluster.cluster_top_terms(centroids, 10), f"{out}/top_terms")
-    p = posts(spark, tables_dir)
-    model = text.tfidf_fit(_terms(p), "post_id")
+    model = _stored_tfidf_model(spark, tables_dir)
     u = unlabelled(spark, tables_dir)
     weights = text.tfidf_transform(model, _terms(u), "post_id")
     return cluster.assign_cluster(centroids, weights, u, "post_id")
