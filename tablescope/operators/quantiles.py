@@ -238,3 +238,30 @@ def quartiles(
         F.broadcast(order).join(stats, "col_name", "left")
         .orderBy("_pos").drop("_pos")
     )
+
+
+def integer_values(c: Column, is_text: bool) -> Column:
+    """32-bit integer of a value: reals truncate toward zero (NaN and out-of-range
+    values become null); text must spell an integer, surrounding white space allowed.
+
+    Text is checked against the integer pattern first, so non-numeric text never
+    takes the cast's error path.
+    """
+    if is_text:
+        return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("int"))
+    return c.try_cast("int")
+
+
+def quartiles_as_int(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Quartiles ``(col_name, q1, median, q3)`` of every column converted to int.
+
+    Columns with no value left after conversion are omitted; the others keep
+    table order. Exact discrete quartiles of the converted values.
+    """
+    cols = list(df.columns) if cols is None else list(cols)
+    types = dict(df.dtypes)
+    as_int = df.select(*[integer_values(col(c), types[c] == "string").alias(c) for c in cols])
+    q = discrete_quantiles(long_values(as_int, cols), ["col_name"], small_groups=True)
+    order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "col_name string, _pos int")
+    return F.broadcast(order).join(q, "col_name").orderBy("_pos").select(
+        "col_name", *[F.col(c).cast("int").alias(c) for c in ("q1", "median", "q3")])

@@ -16,9 +16,17 @@ from tablescope.functions.text import terms, words
 from tablescope.operators.columns import col
 
 
-def labelled_tokens(df: DataFrame, id_col: str, text: str, label: str) -> DataFrame:
-    """``(id, tokens, label)``: each text's lower-cased ASCII word list, in order, repeats kept."""
-    return df.select(col(id_col), words(col(text)).alias("tokens"), col(label).alias("label"))
+def labelled_tokens(df: DataFrame, id_col: str, text: str, label: str,
+                    stop_words: Sequence[str] | None = None) -> DataFrame:
+    """``(id, tokens, label)``: each text's lower-cased ASCII word list, in order, repeats kept.
+
+    ``stop_words``, when given, are removed from the lists.
+    """
+    toks = words(col(text))
+    if stop_words:
+        stop = F.array(*[F.lit(w) for w in stop_words])
+        toks = F.filter(toks, lambda w: ~F.array_contains(stop, w))
+    return df.select(col(id_col), toks.alias("tokens"), col(label).alias("label"))
 
 
 def document_terms(df: DataFrame, id_col: str, text: str, stop_words: Sequence[str] | None = None) -> DataFrame:

@@ -88,30 +88,13 @@ def sales_approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quantiles.quartiles(sales(spark, tables_dir), SALES_NUMERIC, accuracy=1000)
 
 
-def _to_int(c, is_text: bool):
-    """32-bit integer of a value: reals truncate toward zero, text must spell an integer.
-
-    Text is checked against the integer pattern first, so non-numeric text never
-    takes the cast's error path.
-    """
-    if is_text:
-        return F.when(c.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("int"))
-    return c.try_cast("int")
-
-
 def sales_quartiles_as_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles of every column after conversion to int; columns that convert to nothing are left out.
 
     Reals truncate toward zero (NaN and out-of-range values become null); text
     becomes the integer it spells, surrounding white space allowed.
     """
-    df = sales(spark, tables_dir)
-    as_int = df.select(*[_to_int(F.col(columns.quote(c)), t == "string").alias(c) for c, t in df.dtypes])
-    values = columns.long_values(as_int, as_int.columns)
-    q = quantiles.discrete_quantiles(values, ["col_name"], small_groups=True)
-    order = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "col_name string, _pos int")
-    return F.broadcast(order).join(q, "col_name").orderBy("_pos").select(
-        "col_name", *[F.col(c).cast("int").alias(c) for c in ("q1", "median", "q3")])
+    return quantiles.quartiles_as_int(sales(spark, tables_dir))
 
 
 def outlier_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

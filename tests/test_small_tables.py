@@ -149,3 +149,32 @@ def test_csv_round_trip_keeps_awkward_text(spark):
         back = read_result(spark, path, df.schema, fmt).collect()
         norm = lambda r: tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
         assert sorted(map(norm, back), key=repr) == sorted(map(norm, rows), key=repr)
+
+
+def test_null_density_bins_cover_every_row(small_sales):
+    dens = profile.null_density(small_sales, "item_id", bins=4).collect()
+    per_col = {}
+    for r in dens:
+        per_col.setdefault(r.col_name, [0, 0])
+        per_col[r.col_name][0] += r.n_rows
+        per_col[r.col_name][1] += r.n_missing
+    assert per_col["shop_id"] == [8, 1] and per_col["item_price"] == [8, 1] and per_col["date"] == [8, 0]
+    assert {r.bin for r in dens} <= {1, 2, 3, 4}
+    price = {r.bin: r.n_missing for r in dens if r.col_name == "item_price"}
+    assert price[1] == 1
+
+
+def test_quartiles_after_integer_conversion(spark):
+    # Made-up mixed column: padded integers, a decimal text, junk, reals to truncate, NaN.
+    df = spark.createDataFrame([(" 7 ", 2.9, "x"), ("-3", -2.9, None), ("12.5", float("nan"), "y"),
+                                ("abc", 1e12, None), ("4", 5.5, None)], "t string, r double, j string")
+    got = {r.col_name: (r.q1, r.median, r.q3) for r in quantiles.quartiles_as_int(df).collect()}
+    assert got == {"t": (-3, 4, 7), "r": (-2, 2, 5)}
+
+
+def test_word_lists_can_drop_stop_words(spark):
+    from tablescope.operators.text import labelled_tokens
+    # Made-up message.
+    df = spark.createDataFrame([(1, "The fire is NEAR the river", 1)], "id long, text string, y int")
+    row = labelled_tokens(df, "id", "text", "y", stop_words=["the", "is"]).first()
+    assert row.tokens == ["fire", "near", "river"] and row.label == 1
