@@ -138,9 +138,10 @@ def order_statistics(
 
     tags = F.array(*[F.lit(i) for i in idx])
     pick = lambda prefix: F.element_at(F.array(*[F.col(f"{prefix}{i}") for i in idx]), F.col("_t") + 1)
+    passed = checks.where("_ok").select(*kcols, *[f"_base{i}" for i in idx], *[f"_r{i}" for i in idx])
     cand = (
         with_bounds.where(F.col("value").isNotNull())
-        .join(checks.where("_ok").select(*kcols, *[f"_base{i}" for i in idx], *[f"_r{i}" for i in idx]), keys)
+        .join(F.broadcast(passed) if small_groups else passed, keys)
         .select(*kcols, "value", "cnt", F.explode(tags).alias("_t"),
                 *[inside(i).alias(f"_inside{i}") for i in idx],
                 *[F.col(f"_base{i}") for i in idx], *[F.col(f"_r{i}") for i in idx])

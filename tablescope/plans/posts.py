@@ -116,7 +116,7 @@ def _stored_model(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
 def held_out_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted class of each test-split message, beside its label."""
-    model = fit_danger_model(spark, tables_dir)
+    model = fit_danger_model(spark, tables_dir).checkpoint()
     test = _split_docs(spark, tables_dir).where(F.col("split") == "test")
     pred = classify.nb_predict(model, test, "post_id")
     return test.select("post_id", "label").join(pred, "post_id")
