@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col
+from tablescope.operators.joins import join_model
 from tablescope.operators.text import doc_term_pairs
 
 # Classes are a label set, so their list is small; guard against a key column by mistake.
@@ -64,15 +65,16 @@ def nb_predict(model: DataFrame, docs: DataFrame, id_col: str, tokens: str = "to
     score_c = ln prior_c + sum_vocab ln(1 - p_cw) + sum_present ln(p_cw / (1 - p_cw)).
     Unknown words are ignored; a document with no vocabulary word still gets a
     class. Scores within ``rel_tol`` relative are tied and go to the larger label.
+    Pass a stored model: it is counted once to pick the join strategy.
     """
     lik = model.where(F.col("term").isNotNull())
     base = model.where(F.col("term").isNull()).select("label", F.log("prob").alias("_lp")).join(
         lik.groupBy("label").agg(F.sum(F.log(1 - F.col("prob"))).alias("_absent")), "label", "left"
     ).select("label", (F.col("_lp") + F.coalesce("_absent", F.lit(0.0))).alias("_base"))
     classes = base.select(F.collect_list("label")).scalar()
-    present = doc_term_pairs(docs, id_col, tokens).join(
-        lik.select("label", "term", F.log(F.col("prob") / (1 - F.col("prob"))).alias("_lr")), "term"
-    ).groupBy(col(id_col), "label").agg(F.sum("_lr").alias("_sum"))
+    log_ratio = lik.select("label", "term", F.log(F.col("prob") / (1 - F.col("prob"))).alias("_lr"))
+    present = join_model(doc_term_pairs(docs, id_col, tokens), log_ratio, "term") \
+        .groupBy(col(id_col), "label").agg(F.sum("_lr").alias("_sum"))
     every = docs.select(col(id_col), F.explode(classes).alias("label"))
     scores = every.join(F.broadcast(base), "label").join(present, [id_col, "label"], "left").select(
         col(id_col), "label", (F.col("_base") + F.coalesce("_sum", F.lit(0.0))).alias("score"))

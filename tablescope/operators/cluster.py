@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col
+from tablescope.operators.joins import join_model
 
 
 def tfidf_vectors(model: DataFrame, docs: DataFrame, id_col: str, tokens: str = "tokens"):
@@ -95,7 +96,7 @@ def assign_cluster(centroids: DataFrame, weights: DataFrame, docs: DataFrame, id
     """
     norms = centroids.groupBy("cluster").agg(F.sum(F.col("weight") * F.col("weight")).alias("_cc"))
     clusters = norms.select(F.collect_list("cluster")).scalar()
-    dots = weights.join(centroids.select("cluster", "term", F.col("weight").alias("_cw")), "term") \
+    dots = join_model(weights, centroids.select("cluster", "term", F.col("weight").alias("_cw")), "term") \
         .groupBy(col(id_col), "cluster").agg(F.sum(F.col("weight") * F.col("_cw")).alias("_dot"))
     xx = weights.groupBy(col(id_col)).agg(F.sum(F.col("weight") * F.col("weight")).alias("_xx"))
     pairs = docs.select(col(id_col)).join(xx, id_col, "left") \

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.text import terms, words
 from tablescope.operators.columns import col
+from tablescope.operators.joins import join_model
 
 
 def labelled_tokens(df: DataFrame, id_col: str, text: str, label: str,
@@ -75,10 +76,11 @@ def tfidf_transform(model: DataFrame, docs: DataFrame, id_col: str, tokens: str
     """``(id, term, weight)``: count x idf, scaled to unit length per document.
 
     Terms missing from the model are ignored; documents with no known term give no rows.
+    Pass a stored model: it is counted once to pick the join strategy.
     """
     counts = docs.select(col(id_col), F.explode(col(tokens)).alias("term")) \
         .groupBy(col(id_col), "term").agg(F.count(F.lit(1)).alias("_count"))
-    raw = counts.join(model.select("term", "idf"), "term").select(
+    raw = join_model(counts, model.select("term", "idf"), "term").select(
         col(id_col), "term", (F.col("_count") * F.col("idf")).alias("_raw"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(col(id_col))))
     return raw.select(col(id_col), "term", (F.col("_raw") / norm).alias("weight"))

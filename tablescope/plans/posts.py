@@ -171,7 +171,7 @@ def _stored_post_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unlabelled_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-length TF-IDF weights of the unlabelled messages' known terms."""
-    model = post_tfidf_model(spark, tables_dir)
+    model = _stored_tfidf_model(spark, tables_dir)
     return text.tfidf_transform(model, _terms(unlabelled(spark, tables_dir)), "post_id")
 
 
@@ -181,7 +181,8 @@ def _label_centroids(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     docs = _stored_post_terms(spark, tables_dir)
     model = _stored_tfidf_model(spark, tables_dir, docs)
     weights = text.tfidf_transform(model, docs, "post_id")
-    return cluster.mean_centroids(weights, p.select("post_id", "target"), "post_id", "target"), model
+    centroids = cluster.mean_centroids(weights, p.select("post_id", "target"), "post_id", "target")
+    return centroids.checkpoint(), model
 
 
 def label_centroid_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
