@@ -36,15 +36,18 @@ def nb_fit(docs: DataFrame, id_col: str, tokens: str = "tokens", label: str = "l
     N documents, N_c in class c, K classes: prior = (N_c + s)/(N + s*K); for each
     vocabulary term (in at least ``min_df`` documents) theta = (df_tc + s)/(N_c + 2s).
     """
-    classes = class_values(docs, label)
     pairs = docs.where(col(label).isNotNull()).select(
         col(id_col), col(label).alias("_label"), F.explode(F.array_distinct(col(tokens))).alias("term"))
-    per_class = docs.where(col(label).isNotNull()).groupBy(col(label).alias("_label")) \
-        .agg(F.count(F.lit(1)).alias("_nc"))
-    n_total = per_class.select(F.sum("_nc")).scalar()
-    n_classes = per_class.select(F.count(F.lit(1))).scalar()
+    counts = docs.where(col(label).isNotNull()).groupBy(col(label).alias("_label")) \
+        .agg(F.count(F.lit(1)).alias("_nc")).limit(MAX_CLASSES + 1).collect()
+    if len(counts) > MAX_CLASSES:
+        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
+    # One row per class: held on the driver and inlined.
+    per_class = docs.sparkSession.createDataFrame(counts, f"_label {dict(docs.dtypes)[label]}, _nc long")
+    n_total, n_classes = sum(r["_nc"] for r in counts), len(counts)
     df_tc = pairs.groupBy("_label", "term").agg(F.count(F.lit(1)).alias("n_docs"))
     vocab = df_tc.groupBy("term").agg(F.sum("n_docs").alias("_df")).where(F.col("_df") >= min_df).select("term")
+    classes = sorted(r["_label"] for r in counts)
     grid = vocab.select("term", F.explode(F.array(*[F.lit(c) for c in classes])).alias("_label"))
     # One row per class: tiny, so broadcast.
     lik = grid.join(df_tc, ["_label", "term"], "left").join(F.broadcast(per_class), "_label").select(
@@ -54,7 +57,7 @@ def nb_fit(docs: DataFrame, id_col: str, tokens: str = "tokens", label: str = "l
     prior = per_class.select(
         F.col("_label").alias("label"), F.lit(None).cast("string").alias("term"),
         F.col("_nc").cast("long").alias("n_docs"),
-        ((F.col("_nc") + smoothing) / (n_total + smoothing * n_classes)).alias("prob"))
+        ((F.col("_nc") + smoothing) / F.lit(n_total + smoothing * n_classes)).alias("prob"))
     return prior.unionByName(lik)
 
 

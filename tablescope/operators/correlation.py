@@ -37,10 +37,13 @@ def _pair_rows(one: DataFrame, cols: Sequence[str], with_n: bool) -> DataFrame:
 
 
 def _shifted(v: DataFrame, p: int) -> DataFrame:
-    """Subtract each column's mean (one small scalar subquery) so sums of squares do not cancel."""
-    means = v.agg(*[F.avg(f"_v{i}").alias(f"_m{i}") for i in range(p)]).select(F.struct("*")).scalar()
-    return v.select(*[(F.col(f"_v{i}") - F.coalesce(means.getField(f"_m{i}"), F.lit(0.0))).alias(f"_v{i}")
-                      for i in range(p)])
+    """Subtract each column's mean so sums of squares do not cancel.
+
+    The p means come from one small aggregate and enter the main pass as literals,
+    so that pass stays a single scan.
+    """
+    row = v.agg(*[F.avg(f"_v{i}").alias(f"_m{i}") for i in range(p)]).first()
+    return v.select(*[(F.col(f"_v{i}") - F.lit(float(row[f"_m{i}"] or 0.0))).alias(f"_v{i}") for i in range(p)])
 
 
 def _corr_aggs(pairs: Sequence[tuple[int, int]]) -> list:

@@ -42,17 +42,14 @@ def flag_outliers(df: DataFrame, cols: Sequence[str] | None = None, k: float = 1
     """
     cols = numeric_columns(df) if cols is None else list(cols)
     fences = iqr_fences(df, cols, k) if fences is None else fences
-    wide = fences.groupBy().agg(
-        *[F.max(F.when(F.col("col_name") == c, F.col("lower_fence"))).alias(f"_lo{i}") for i, c in enumerate(cols)],
-        *[F.max(F.when(F.col("col_name") == c, F.col("upper_fence"))).alias(f"_hi{i}") for i, c in enumerate(cols)],
-    )
-    # One scalar subquery carries all fences; Spark runs it once and inlines the result.
-    bounds = wide.select(F.struct("*")).scalar()
+    # One row per column: fetched once and inlined as literals in the flagging pass.
+    bounds = {r["col_name"]: (r["lower_fence"], r["upper_fence"])
+              for r in fences.select("col_name", "lower_fence", "upper_fence").collect()}
     flags = []
-    for i, c in enumerate(cols):
+    for c in cols:
         v = present_double(df, c)
-        lo, hi = bounds.getField(f"_lo{i}"), bounds.getField(f"_hi{i}")
-        out = v.isNotNull() & ((v < lo) | (v > hi))
+        lo, hi = bounds.get(c, (None, None))
+        out = F.lit(False) if lo is None or hi is None else v.isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi)))
         flags.append(F.when(out, "yes").otherwise("no").alias(f"{c}_outlier"))
     return df.select(*[col(c) for c in df.columns], *flags)
 
@@ -60,11 +57,11 @@ def flag_outliers(df: DataFrame, cols: Sequence[str] | None = None, k: float = 1
 def outlier_rows(df: DataFrame, column: str, k: float = 1.5, fences: DataFrame | None = None) -> DataFrame:
     """The rows whose ``column`` value is present and strictly outside its fences, unchanged."""
     fences = iqr_fences(df, [column], k) if fences is None else fences
-    bounds = fences.where(F.col("col_name") == column).select(
-        F.struct(F.max("lower_fence").alias("lo"), F.max("upper_fence").alias("hi"))
-    ).scalar()
+    row = fences.where(F.col("col_name") == column).select("lower_fence", "upper_fence").first()
+    if row is None or row["lower_fence"] is None:
+        return df.where(F.lit(False))
     v = present_double(df, column)
-    return df.where(v.isNotNull() & ((v < bounds.getField("lo")) | (v > bounds.getField("hi"))))
+    return df.where(v.isNotNull() & ((v < F.lit(row["lower_fence"])) | (v > F.lit(row["upper_fence"]))))
 
 
 def outlier_report(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str] | None = None,

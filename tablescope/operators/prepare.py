@@ -64,10 +64,11 @@ def standard_scale(df: DataFrame, cols: Sequence[str], by: str | None = None,
         return joined.select(*[col(c) if c not in cols else
                                _scaled(col(c), F.col(f"_m{cols.index(c)}"), F.col(f"_s{cols.index(c)}")).alias(c)
                                for c in df.columns])
-    stats = src.agg(*aggs).select(F.struct("*")).scalar()
+    # 2 numbers per column: fetched once and inlined as literals.
+    stats = src.agg(*aggs).first()
     return df.select(*[col(c) if c not in cols else
-                       _scaled(col(c), stats.getField(f"_m{cols.index(c)}"),
-                               stats.getField(f"_s{cols.index(c)}")).alias(c)
+                       _scaled(col(c), F.lit(stats[f"_m{cols.index(c)}"]).cast("double"),
+                               F.lit(stats[f"_s{cols.index(c)}"]).cast("double")).alias(c)
                        for c in df.columns])
 
 

@@ -126,13 +126,13 @@ def missing_by_bin(df: DataFrame, bin_col: str, cols: Sequence[str] | None = Non
 def null_density(df: DataFrame, key: str, bins: int = 50, cols: Sequence[str] | None = None) -> DataFrame:
     """Where missing values sit along a numeric key: ``(bin, col_name, n_rows, n_missing)``.
 
-    The key's range is cut into ``bins`` equal-width bins (its extremes enter as a
-    scalar subquery); each (bin, column) pair with rows appears. Rows with a null
-    key fall in bin 0.
+    The key's range is cut into ``bins`` equal-width bins (its extremes come from
+    one small aggregate); each (bin, column) pair with rows appears. Rows with a
+    null key fall in bin 0.
     """
     cols = [c for c in df.columns if c != key] if cols is None else list(cols)
-    ends = df.agg(F.min(col(key)).alias("lo"), F.max(col(key)).alias("hi")).select(F.struct("*")).scalar()
-    lo, hi = ends.getField("lo"), ends.getField("hi")
+    ends = df.agg(F.min(col(key)).alias("lo"), F.max(col(key)).alias("hi")).first()
+    lo, hi = F.lit(ends["lo"]), F.lit(ends["hi"])
     width_bin = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.width_bucket(col(key), lo, hi, F.lit(bins)), F.lit(bins)))
     binned = df.withColumn("bin", F.coalesce(width_bin, F.lit(0)).cast("int"))
