@@ -71,6 +71,7 @@ def order_statistics(
     small_groups: bool = False,
     seed: int = 42,
     sigmas: float = 5.0,
+    max_window_rows: int = 1_000_000,
 ) -> DataFrame:
     """Exact order statistics per group.
 
@@ -80,6 +81,8 @@ def order_statistics(
     number of groups is bounded (e.g. one per column), so per-group tables are
     broadcast; otherwise adaptive execution picks the join. Small per-group tables
     are checkpointed to the cluster's checkpoint folder, so this call runs jobs.
+    When a bracket holds more than ``max_window_rows`` distinct values, its
+    candidates are first narrowed to the one value bucket holding the target.
     """
     keys = list(keys)
     kcols = [col(k) for k in keys]
@@ -160,6 +163,9 @@ def order_statistics(
                     F.lit(0).cast("long").alias("_base"), pick("_r").alias("_r"))
         )
         cand = cand.unionByName(fallback)
+    largest = checks.agg(F.max(F.greatest(*[F.col(f"_in{i}") for i in idx]))).first()[0] or 0
+    if largest > max_window_rows:
+        cand = _narrow_to_bucket(cand, kcols, keys, buckets=max(2, int(largest // max_window_rows) * 4))
     w = Window.partitionBy(*kcols, "_t").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     hits = (
         cand.withColumn("_cum", F.col("_base") + F.sum("cnt").over(w))
@@ -172,6 +178,33 @@ def order_statistics(
     return checks.select(*kcols, "n").join(wide, keys, "left")
 
 
+def _narrow_to_bucket(cand: DataFrame, kcols: list, keys: list, buckets: int) -> DataFrame:
+    """Keep, per group and target, only the value bucket that holds the target rank.
+
+    ``cand`` rows are ``(*keys, _t, value, cnt, _base, _r)``. Buckets are cut at
+    approximate quantiles of the candidate values; their counts are summed and a
+    running sum over the (few) buckets finds the one where the rank falls. Rows of
+    earlier buckets move into ``_base``, so the final window sees one bucket only.
+    """
+    by = [*keys, "_t"]
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = cand.groupBy(*kcols, "_t").agg(F.percentile_approx("value", probs, 10000).alias("_cuts"))
+    tagged = cand.join(cuts, by).withColumn(
+        "_bk", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("value")))).drop("_cuts")
+    per_bucket = tagged.groupBy(*kcols, "_t", "_bk").agg(
+        F.sum("cnt").alias("_bc"), F.first("_base").alias("_base"), F.first("_r").alias("_r"))
+    wb = Window.partitionBy(*kcols, "_t").orderBy("_bk")
+    running = per_bucket.select(
+        *kcols, "_t", "_bk", "_r",
+        (F.col("_base") + F.coalesce(F.sum("_bc").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .alias("_before"),
+        (F.col("_base") + F.sum("_bc").over(wb.rowsBetween(Window.unboundedPreceding, 0))).alias("_through"))
+    chosen = running.where((F.col("_before") < F.col("_r")) & (F.col("_through") >= F.col("_r"))) \
+        .select(*kcols, "_t", "_bk", "_before")
+    return tagged.join(chosen, [*by, "_bk"]).select(
+        *kcols, "_t", "value", "cnt", F.col("_before").alias("_base"), "_r")
+
+
 def discrete_quantiles(
     values: DataFrame,
     keys: Sequence[str],

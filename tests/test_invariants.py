@@ -205,3 +205,17 @@ def test_profile_long_form_does_not_depend_on_partitioning(spark, data_dir):
     for x, y in zip(a, b):
         assert x.mean == pytest.approx(y.mean) and x.skewness == pytest.approx(y.skewness)
     assert long_values(df, ["item_price"]).where(F.isnan("value")).count() == 0
+
+
+def test_large_brackets_are_narrowed_to_one_bucket(spark):
+    rng = np.random.default_rng(11)
+    # Made-up values with repeats; a tiny window limit forces the bucketed final step.
+    vals = np.round(rng.normal(100, 20, 6000), 1)
+    df = spark.createDataFrame(pd.DataFrame({"g": np.where(np.arange(6000) % 3 == 0, "a", "b"), "value": vals}))
+    targets = [quantiles.RankTarget(n, p, quantiles.discrete_rank(p))
+               for n, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))]
+    got = {r.g: (r.q1, r.median, r.q3)
+           for r in quantiles.order_statistics(df, ["g"], targets, 1.0, max_window_rows=20).collect()}
+    for g, mask in (("a", np.arange(6000) % 3 == 0), ("b", np.arange(6000) % 3 != 0)):
+        s = np.sort(vals[mask])
+        assert got[g] == tuple(float(s[math.ceil(p * len(s)) - 1]) for p in (0.25, 0.5, 0.75))
