@@ -1,10 +1,12 @@
 """Ingest of upload folders: headed CSV files of sales lines and labelled messages.
 
-Files are read whole (one row per file, as uploads are bounded in size), split
-into numbered lines, and parsed with Spark's own CSV parser (``from_csv``). Each
-line or record is validated by column expressions; valid ones become typed
-rows and the rest go to a quarantine table with a reason. Everything after
-the file listing runs on executors; no file content passes through the driver.
+Files are read with Spark's splittable line reader, so a large file is spread
+over many tasks. Exact line numbers come from each split's start offset: lines
+are counted per (file, split), the counts of earlier splits of the same file are
+added, and a row's index within its split completes the number. Lines are then
+parsed with Spark's own CSV parser (``from_csv``) and validated by column
+expressions; valid ones become typed rows and the rest go to a quarantine table
+with a reason. No file content passes through the driver or sits in one task.
 """
 
 from __future__ import annotations
@@ -35,32 +37,43 @@ def _relative_name(path: Column, base: str) -> Column:
     return F.regexp_extract(path, r"\Q" + base + r"\E/(.*)$", 1)
 
 
-def read_files(spark: SparkSession, folder: str, glob: str | None = CSV_OR_TXT,
+def read_lines(spark: SparkSession, folder: str, glob: str | None = CSV_OR_TXT,
                relative_to: str | None = None, recursive: bool = True) -> DataFrame:
-    """``(file_name, content)``: one row per file under ``folder`` matching ``glob``.
+    """``(file_name, line_no, line, _blk)``: numbered lines of the files under ``folder``.
 
-    ``file_name`` is the path relative to ``relative_to`` (default: ``folder``).
+    Only a line feed ends a line; a carriage return before it is removed.
+    ``file_name`` is the path relative to ``relative_to`` (default: ``folder``);
+    ``_blk`` is the start offset of the split a line was read from.
     """
-    reader = spark.read
+    reader = spark.read.option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    df = reader.text(folder, wholetext=True)
-    return files_with_names(df, relative_to or folder)
+    raw = reader.text(folder).select(
+        "value", F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_blk"))
+    return number_lines(raw, relative_to or folder)
 
 
-def files_with_names(df: DataFrame, base: str, path_col: str = "_metadata.file_path") -> DataFrame:
-    """Name the whole-text rows of a file scan by their path relative to ``base``."""
-    return df.select(_relative_name(F.col(path_col), base).alias("file_name"),
-                     F.col("value").alias("content"))
+def number_lines(raw: DataFrame, base: str) -> DataFrame:
+    """Number the lines of a line-mode file scan ``(value, file_path, _blk)``.
 
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(file_name, line_no, line)``: 1-based lines, a trailing carriage return removed."""
-    return files.select("file_name", F.posexplode(F.split("content", "\n")).alias("_pos", "_line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("_line", "\r$", "").alias("line"))
+    Rows of one split are consecutive within their task, so a row's index in its
+    split is its id minus the split's smallest id. Per-split counts are small
+    (one row per split), and a running sum over a file's splits gives each
+    split's first line number.
+    """
+    rows = raw.select(_relative_name(F.col("file_path"), base).alias("file_name"), "_blk",
+                      F.regexp_replace("value", "\r$", "").alias("line"),
+                      F.monotonically_increasing_id().alias("_id"))
+    splits = rows.groupBy("file_name", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_blk")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("file_name", "_blk", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    return rows.join(offsets, ["file_name", "_blk"]).select(
+        "file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line", "_blk")
 
 
 def csv_fields(text: Column, n: int) -> Column:
@@ -98,8 +111,7 @@ def _first_lines(lines: DataFrame) -> DataFrame:
 
 def sales_lines(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
     """Numbered lines of the sales files of a folder: .csv/.txt names with the sales header."""
-    lines = file_lines(read_files(spark, folder, CSV_OR_TXT, relative_to))
-    return lines_of_headed_files(lines, SALES_HEADER)
+    return lines_of_headed_files(read_lines(spark, folder, CSV_OR_TXT, relative_to), SALES_HEADER)
 
 
 def lines_of_headed_files(lines: DataFrame, header: str) -> DataFrame:
@@ -159,7 +171,7 @@ def read_raw_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]
     are skipped. Fields split by CSV rules; missing trailing fields are null,
     extra ones dropped, empty fields null, others kept as written.
     """
-    lines = file_lines(read_files(spark, folder, CSV_OR_TXT, relative_to))
+    lines = read_lines(spark, folder, CSV_OR_TXT, relative_to)
     headers = _first_lines(lines)
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name") \
         .where((F.col("line") != F.col("_header")) & (F.col("line") != ""))
@@ -173,6 +185,24 @@ def read_raw_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]
     return parsed.select("file_name", "line_no", *out)
 
 
+def _running_sum(df: DataFrame, value: str, name: str, inclusive: bool) -> DataFrame:
+    """Running sum of ``value`` in line order within each file, in two levels.
+
+    Within each split a window runs over that split's lines only; the totals of a
+    file's earlier splits (one row per split) are added. No window spans a file.
+    """
+    upto = 0 if inclusive else -1
+    inner = F.coalesce(F.sum(value).over(Window.partitionBy("file_name", "_blk").orderBy("line_no")
+                                         .rowsBetween(Window.unboundedPreceding, upto)), F.lit(0))
+    local = df.select("*", inner.alias("_local"))
+    totals = df.groupBy("file_name", "_blk").agg(F.sum(value).alias("_tot"))
+    prior = totals.select("file_name", "_blk", F.coalesce(
+        F.sum("_tot").over(Window.partitionBy("file_name").orderBy("_blk")
+                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_prior"))
+    return local.join(prior, ["file_name", "_blk"]).withColumn(name, F.col("_prior") + F.col("_local")) \
+        .drop("_local", "_prior")
+
+
 def post_records(lines: DataFrame) -> DataFrame:
     """Group the numbered lines of labelled-message files into CSV records.
 
@@ -180,13 +210,10 @@ def post_records(lines: DataFrame) -> DataFrame:
     first line where its count of quote characters is even. Returns
     ``(file_name, line_no, record, balanced)`` with the first line's number.
     """
-    q = F.size(F.split("line", '"', -1)) - 1
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    marked = lines.select("*", F.sum(q).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cumq"))
-    ends = (F.col("_cumq") % 2 == 0).cast("int")
-    with_ends = marked.select("*", ends.alias("_end"))
-    rec = with_ends.select("*", F.coalesce(F.sum("_end").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                           F.lit(0)).alias("_rec"))
+    q = (F.size(F.split("line", '"', -1)) - 1).alias("_q")
+    marked = _running_sum(lines.select("*", q), "_q", "_cumq", inclusive=True)
+    with_ends = marked.select("*", (F.col("_cumq") % 2 == 0).cast("int").alias("_end"))
+    rec = _running_sum(with_ends, "_end", "_rec", inclusive=False)
     return rec.groupBy("file_name", "_rec").agg(
         F.min("line_no").alias("line_no"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
@@ -229,5 +256,4 @@ def parse_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def posts_lines(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
     """Numbered lines of the ``labelled_posts_*.csv`` files with the message header."""
-    lines = file_lines(read_files(spark, folder, "labelled_posts_*.csv", relative_to))
-    return lines_of_headed_files(lines, POSTS_HEADER)
+    return lines_of_headed_files(read_lines(spark, folder, "labelled_posts_*.csv", relative_to), POSTS_HEADER)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescope.sources.upload import CSV_OR_TXT, file_lines, files_with_names, lines_of_headed_files, parse_sales
+from tablescope.sources.upload import CSV_OR_TXT, lines_of_headed_files, number_lines, parse_sales
 from tablescope.sources.upload import SALES_HEADER
 from tablescope.streaming.sinks import all_batches, has_batches, write_batch
 
@@ -21,28 +21,29 @@ QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string"
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Whole-file stream of the .csv/.txt files arriving in ``folder``."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", CSV_OR_TXT)
+    """Line stream of the .csv/.txt files arriving in ``folder``, with each line's split offset."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", CSV_OR_TXT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select("value", F.col("_metadata.file_path").alias("file_path"))
+    return reader.load(folder).select("value", F.col("_metadata.file_path").alias("file_path"),
+                                      F.col("_metadata.file_block_start").alias("_blk"))
 
 
 def _ingest_batch(spark: SparkSession, out_dir: str, relative_to: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        files = files_with_names(batch, relative_to, "file_path")
+        lines = number_lines(batch, relative_to)
         ledger_dir = f"{out_dir}/ledger"
         if has_batches(spark, ledger_dir):
             taken = spark.read.parquet(ledger_dir).where(F.col("batch_id") < batch_id).select("file_name")
-            files = files.join(taken, "file_name", "left_anti")
-        files = files.persist()
+            lines = lines.join(taken, "file_name", "left_anti")
+        lines = lines.persist()
         try:
-            rows, quarantine = parse_sales(lines_of_headed_files(file_lines(files), SALES_HEADER))
+            rows, quarantine = parse_sales(lines_of_headed_files(lines, SALES_HEADER))
             write_batch(rows, f"{out_dir}/rows", batch_id)
             write_batch(quarantine, f"{out_dir}/quarantine", batch_id)
-            write_batch(files.select("file_name").distinct(), ledger_dir, batch_id)
+            write_batch(lines.select("file_name").distinct(), ledger_dir, batch_id)
         finally:
-            files.unpersist()
+            lines.unpersist()
     return run
 
 
