@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col, present_double
+from tablescope.operators.joins import join_model
 from tablescope.operators.quantiles import DEFAULT_SAMPLE_FRACTION, interpolated_quantiles
 
 
@@ -119,10 +120,12 @@ def _box_rows(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def _box_fences(rows: DataFrame, k: float, sample_fraction: float) -> DataFrame:
+    """Per-group quartiles and fences, stored once (one row per group)."""
     q = interpolated_quantiles(rows, ["_x"], sample_fraction=sample_fraction)
     iqr = F.col("q3") - F.col("q1")
     return q.select("_x", "n", "q1", "median", "q3",
-                    (F.col("q1") - F.lit(k) * iqr).alias("_lo"), (F.col("q3") + F.lit(k) * iqr).alias("_hi"))
+                    (F.col("q1") - F.lit(k) * iqr).alias("_lo"),
+                    (F.col("q3") + F.lit(k) * iqr).alias("_hi")).checkpoint()
 
 
 def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5,
@@ -135,7 +138,8 @@ def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5,
     """
     rows = _box_rows(df, x, y)
     fences = _box_fences(rows, k, sample_fraction)
-    whiskers = rows.join(fences.select("_x", "_lo", "_hi"), "_x").groupBy("_x").agg(
+    # A hot group's rows are spread by the salted join when the fences cannot be broadcast.
+    whiskers = join_model(rows, fences.select("_x", "_lo", "_hi"), "_x").groupBy("_x").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("_wlo"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("_whi"),
     )
@@ -150,7 +154,7 @@ def box_outliers(df: DataFrame, x: str, y: str, k: float = 1.5,
     rows = _box_rows(df, x, y)
     fences = _box_fences(rows, k, sample_fraction)
     side = F.when(F.col("value") < F.col("_lo"), "low").when(F.col("value") > F.col("_hi"), "high")
-    return rows.join(fences.select("_x", "_lo", "_hi"), "_x").select("_x", "value", side.alias("side")) \
+    return join_model(rows, fences.select("_x", "_lo", "_hi"), "_x").select("_x", "value", side.alias("side")) \
         .where(F.col("side").isNotNull()).groupBy("_x", "side").agg(
             F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"), F.max("value").alias("max_value")) \
         .select(F.col("_x").alias(x), "side", "n", "min_value", "max_value")

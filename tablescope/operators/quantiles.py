@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col, long_values, numeric_columns
+from tablescope.operators.joins import join_model
 
 DEFAULT_SAMPLE_FRACTION = 0.01
 # Bracket half-widths to choose from, in quantile units.
@@ -116,11 +117,12 @@ def order_statistics(
     in_any = F.lit(False)
     for i in idx:
         in_any = in_any | inside(i)
-    side = F.broadcast(bounds) if small_groups else bounds
     # The one pass over all values: rows outside every bracket fall into one null
     # group per key, where they are only counted; each distinct value inside a
     # bracket is kept with its count. Groups missing from the sample are unbounded.
-    summary = values.join(side, keys, "left").groupBy(*kcols, F.when(in_any, v).alias("value")).agg(
+    joined = values.join(F.broadcast(bounds), keys, "left") if small_groups else \
+        join_model(values, bounds, keys, "left")
+    summary = joined.groupBy(*kcols, F.when(in_any, v).alias("value")).agg(
         F.count(F.lit(1)).alias("cnt"),
         *[F.count_if(below(i)).alias(f"_b{i}") for i in idx],
     ).checkpoint()
@@ -154,9 +156,9 @@ def order_statistics(
     failed = checks.where(~F.col("_ok")).select(*kcols, *[f"_r{i}" for i in idx])
     if not failed.isEmpty():
         # Exact fallback for groups whose bracket missed: every distinct value.
+        failed = failed.checkpoint()
         fallback = (
-            values.join(F.broadcast(failed.select(*kcols)) if small_groups else failed.select(*kcols),
-                        keys, "left_semi")
+            join_model(values, failed.select(*kcols), keys, "left_semi")
             .groupBy(*kcols, "value").agg(F.count(F.lit(1)).alias("cnt"))
             .join(failed, keys)
             .select(*kcols, F.explode(tags).alias("_t"), "value", "cnt",
