@@ -1,8 +1,9 @@
 """Interquartile-range fences and the outliers they flag.
 
-The fences table has one row per column, so it is bounded by the schema's width
-and is broadcast onto the scan that applies it: one aggregate pass for all
-columns, then one narrow pass that flags or reports cells.
+The fences table has one row per column, so it is bounded by the schema's width:
+it is inlined as literals (flags, rows) or broadcast (the long-form report) onto
+the scan that applies it. Fences come from one exact-quantile computation for all
+columns; applying them is one narrow pass.
 """
 
 from __future__ import annotations

@@ -21,7 +21,6 @@ Groups too small to sample well get no bracket: all their values are candidates.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
