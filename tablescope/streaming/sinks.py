@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +39,3 @@ def all_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     if not has_batches(spark, out_dir):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(out_dir).drop("batch_id")
-
-
-def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
-                   schema: str) -> DataFrame:
-    """Current value of each key of an update-mode sink: the row of its latest batch."""
-    if not has_batches(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(out_dir)
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

@@ -176,7 +176,7 @@ def test_streaming_totals_survive_restarts(spark, data_dir):
     for i, part in enumerate(parts):
         part.repartition(2).write.mode("append").parquet(src)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-        q = totals.start_shop_month_totals(spark, stream, f"{out}/totals", f"{out}/checkpoint")
+        q = totals.start_shop_month_totals(spark, stream, f"{out}/totals", f"{out}/checkpoint", snapshot_every=2)
         q.awaitTermination()
     got = {(r.shop_id, r.date_block_num): (r.units, r.n_rows)
            for r in totals.current_shop_month_totals(spark, f"{out}/totals").collect()}
