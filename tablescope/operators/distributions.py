@@ -64,6 +64,22 @@ def pair_counts(df: DataFrame, x: str, hue: str, missing_values: Sequence[str] =
     return kept.groupBy(col(x), col(hue)).agg(F.count(F.lit(1)).alias("n"))
 
 
+def pair_table(df: DataFrame, x: str, hue: str, hue_values: Sequence | None = None,
+               missing_values: Sequence[str] = ()) -> DataFrame:
+    """Wide cross table: one row per ``x``, one count column per ``hue`` value (0 when absent).
+
+    Listing ``hue_values`` saves the extra pass that finds them; it also fixes the
+    column order. Rows with either value missing are dropped, as in :func:`pair_counts`.
+    """
+    kept = df.where(col(x).isNotNull() & col(hue).isNotNull())
+    if missing_values:
+        kept = kept.where(~col(x).isin(*missing_values) & ~col(hue).isin(*missing_values))
+    grouped = kept.groupBy(col(x))
+    pivoted = grouped.pivot(hue, list(hue_values)) if hue_values is not None else grouped.pivot(hue)
+    wide = pivoted.agg(F.count(F.lit(1)))
+    return wide.fillna(0, subset=[c for c in wide.columns if c != x])
+
+
 def _ranked_top(totals: DataFrame, order: list[Column], k: int) -> DataFrame:
     """First ``k`` rows by ``order`` with a 1-based ``rank``; the window sees only k rows."""
     top = totals.orderBy(*order).limit(k)

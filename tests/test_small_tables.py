@@ -178,3 +178,38 @@ def test_word_lists_can_drop_stop_words(spark):
     df = spark.createDataFrame([(1, "The fire is NEAR the river", 1)], "id long, text string, y int")
     row = labelled_tokens(df, "id", "text", "y", stop_words=["the", "is"]).first()
     assert row.tokens == ["fire", "near", "river"] and row.label == 1
+
+
+def test_wide_cross_table(spark):
+    from tablescope.operators.distributions import pair_table
+    # Made-up survey answers with a missing value and the NA marker.
+    df = spark.createDataFrame([("early", "happy"), ("early", "sad"), ("late", "happy"), ("late", None),
+                                ("NA", "happy"), ("early", "happy")], "wake string, mood string")
+    got = {r.wake: (r.happy, r.sad) for r in pair_table(df, "wake", "mood", ["happy", "sad"], ["NA"]).collect()}
+    assert got == {"early": (2, 1), "late": (1, 0)}
+
+
+def test_quoted_csv_keeps_line_breaks_and_reads_na_as_null(spark):
+    import os
+    from tablescope.sources.csv import read_csv_quoted
+    folder = workspace.fresh_dir(spark, "quoted-csv")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up labelled messages: a quoted comma, a doubled quote, a line break, NA.
+    with open(os.path.join(folder, "msgs.csv"), "w") as fh:
+        fh.write('text,target\n"fire, near the river",1\n"she said ""run""",0\n"two\nlines",1\nNA,0\n')
+    rows = read_csv_quoted(spark, folder, "text string, target int").collect()
+    assert [(r.text, r.target) for r in rows] == [("fire, near the river", 1), ('she said "run"', 0),
+                                                 ("two\nlines", 1), (None, 0)]
+
+
+def test_folder_reader_takes_csv_and_txt_in_any_case(spark):
+    import os
+    from tablescope.sources.csv import read_csv_folder
+    folder = workspace.fresh_dir(spark, "csv-folder")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up files: two data files with odd extension case, and files that must be skipped.
+    for name, body in (("a.csv", "k,v\n1,x\n"), ("b.TXT", "k,v\n2,y\n"), ("c.json", '{"k": 3}\n'),
+                       ("d.csv.bak", "k,v\n4,z\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(body)
+    assert sorted((r.k, r.v) for r in read_csv_folder(spark, folder).collect()) == [(1, "x"), (2, "y")]
