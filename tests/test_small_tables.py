@@ -213,3 +213,19 @@ def test_folder_reader_takes_csv_and_txt_in_any_case(spark):
         with open(os.path.join(folder, name), "w") as fh:
             fh.write(body)
     assert sorted((r.k, r.v) for r in read_csv_folder(spark, folder).collect()) == [(1, "x"), (2, "y")]
+
+
+def test_typed_csv_turns_unparseable_fields_into_null(spark):
+    import os
+    from tablescope.plans.ingest import typed_ratings
+    folder = workspace.fresh_dir(spark, "ratings-typed")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up rating files, one with a bad number.
+    with open(os.path.join(folder, "r1.csv"), "w") as fh:
+        fh.write("user_id,movie_id,rating\n1,10,4.5\n2,abc,3.0\n")
+    with open(os.path.join(folder, "r2.csv"), "w") as fh:
+        fh.write("user_id,movie_id,rating\n1,10,4.5\n")
+    df = typed_ratings(spark, folder)
+    assert dict(df.dtypes) == {"user_id": "int", "movie_id": "int", "rating": "double"}
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted([(1, 10, 4.5), (2, None, 3.0), (1, 10, 4.5)],
+                                                                 key=repr)
