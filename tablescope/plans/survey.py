@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import columns, distributions, profile
+from tablescope.operators import columns, profile
 from tablescope.sources.tables import read_table
 
 # The one-way questions, and the questions crossed against wake time.
@@ -34,20 +34,22 @@ def survey_report(df: DataFrame) -> DataFrame:
 
     ``(question, answer, hue_question, hue_answer, n)``; hue columns are null in
     one-way rows. Null and ``NA`` answers are missing; multi-select answers are
-    whole strings.
+    whole strings. Every respondent row becomes its answered cells in one
+    projection, so all tables come from one scan and one grouped count.
     """
-    one_way = distributions.value_counts(df, ONE_WAY, NO_ANSWER).select(
-        F.col("col_name").alias("question"), F.col("value").alias("answer"),
-        F.lit(None).cast("string").alias("hue_question"), F.lit(None).cast("string").alias("hue_answer"), "n")
-    crossed = []
-    for hue in CROSSED:
-        crossed.append(distributions.pair_counts(df, "wake_time", hue, NO_ANSWER).select(
-            F.lit("wake_time").alias("question"), F.col("wake_time").alias("answer"),
-            F.lit(hue).alias("hue_question"), F.col(hue).alias("hue_answer"), "n"))
-    out = one_way
-    for c in crossed:
-        out = out.unionByName(c)
-    return out
+    def answered(c: str):
+        return columns.col(c).isNotNull() & ~columns.col(c).isin(*NO_ANSWER)
+
+    null = F.lit(None).cast("string")
+    cells = [F.when(answered(q), F.struct(F.lit(q).alias("question"), columns.col(q).alias("answer"),
+                                          null.alias("hue_question"), null.alias("hue_answer")))
+             for q in ONE_WAY]
+    cells += [F.when(answered("wake_time") & answered(h),
+                     F.struct(F.lit("wake_time").alias("question"), columns.col("wake_time").alias("answer"),
+                              F.lit(h).alias("hue_question"), columns.col(h).alias("hue_answer")))
+              for h in CROSSED]
+    exploded = df.select(F.explode(F.array(*cells)).alias("_c")).where(F.col("_c").isNotNull()).select("_c.*")
+    return exploded.groupBy("question", "answer", "hue_question", "hue_answer").agg(F.count(F.lit(1)).alias("n"))
 
 
 def survey_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
