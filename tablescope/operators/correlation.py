@@ -1,8 +1,8 @@
 """How numeric columns relate: Pearson correlation and variance inflation.
 
-All pair statistics come from one aggregate of plain sums over one scan (O(p^2)
-sums for p columns), after shifting each column by its mean so that the
-centred sums do not suffer cancellation. Only the p x p result reaches the driver, where the
+Pair statistics come from two small passes: one aggregate of each pair's means
+over its complete rows, then one aggregate of sums of the centred values (O(p^2)
+plain sums for p columns), an exact two-pass computation without cancellation. Only the p x p result reaches the driver, where the
 variance inflation factors are solved.
 """
 
@@ -36,22 +36,28 @@ def _pair_rows(one: DataFrame, cols: Sequence[str], with_n: bool) -> DataFrame:
     return out.withColumnsRenamed({"col_name_a": "col_a", "col_name_b": "col_b"})
 
 
-def _shifted(v: DataFrame, p: int) -> DataFrame:
-    """Subtract each column's mean so sums of squares do not cancel.
+def _pair_means(v: DataFrame, pairs: Sequence[tuple[int, int]]) -> dict:
+    """Means of both columns of each pair over the rows where both are present.
 
-    The p means come from one small aggregate and enter the main pass as literals,
-    so that pass stays a single scan.
+    One small aggregate (two numbers per pair); the main pass subtracts them as
+    literals, so it is an exact two-pass computation in a single further scan.
     """
-    row = v.agg(*[F.avg(f"_v{i}").alias(f"_m{i}") for i in range(p)]).first()
-    return v.select(*[(F.col(f"_v{i}") - F.lit(float(row[f"_m{i}"] or 0.0))).alias(f"_v{i}") for i in range(p)])
-
-
-def _corr_aggs(pairs: Sequence[tuple[int, int]]) -> list:
-    """Plain sums per pair over the rows where both values are present (codegen-friendly)."""
     aggs = []
     for i, j in pairs:
         x, y = F.col(f"_v{i}"), F.col(f"_v{j}")
         both = x.isNotNull() & y.isNotNull()
+        aggs += [F.avg(F.when(both, x)).alias(f"_mx{i}_{j}"), F.avg(F.when(both, y)).alias(f"_my{i}_{j}")]
+    row = v.agg(*aggs).first()
+    return {(i, j): (row[f"_mx{i}_{j}"] or 0.0, row[f"_my{i}_{j}"] or 0.0) for i, j in pairs}
+
+
+def _corr_aggs(pairs: Sequence[tuple[int, int]], means: dict) -> list:
+    """Centred sums per pair over the rows where both values are present (codegen-friendly)."""
+    aggs = []
+    for i, j in pairs:
+        mx, my = means[(i, j)]
+        x, y = F.col(f"_v{i}") - F.lit(float(mx)), F.col(f"_v{j}") - F.lit(float(my))
+        both = F.col(f"_v{i}").isNotNull() & F.col(f"_v{j}").isNotNull()
         aggs.append(F.count_if(both).alias(f"_n{i}_{j}"))
         aggs.append(F.sum(F.when(both, x)).alias(f"_sx{i}_{j}"))
         aggs.append(F.sum(F.when(both, x * x)).alias(f"_sxx{i}_{j}"))
@@ -70,8 +76,15 @@ def _corr_value(i: int, j: int):
         return F.when((n >= 2) & (cxx > 0), F.lit(1.0))
     sy, syy, sxy = F.col(f"_sy{i}_{j}"), F.col(f"_syy{i}_{j}"), F.col(f"_sxy{i}_{j}")
     cyy, cxy = syy - sy * sy / n, sxy - sx * sy / n
-    value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / F.sqrt(cxx * cyy)))
-    return F.when((n >= 2) & (cxx > 0) & (cyy > 0), value)
+    ok = (n >= 2) & (cxx > 0) & (cyy > 0)
+    value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cxy / (F.sqrt(cxx) * F.sqrt(cyy))))
+    return F.when(ok, value)
+
+
+def _pair_stats(v: DataFrame, cols: Sequence[str]) -> DataFrame:
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    one = v.agg(*_corr_aggs(pairs, _pair_means(v, pairs)))
+    return one.select("*", *[_corr_value(i, j).alias(f"_c{i}_{j}") for i, j in pairs])
 
 
 def corr_pairwise(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -82,10 +95,7 @@ def corr_pairwise(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame
     diagonal is exactly 1 and the matrix exactly symmetric otherwise.
     """
     cols = numeric_columns(df) if cols is None else list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    one = _shifted(_present(df, cols), len(cols)).agg(*_corr_aggs(pairs))
-    one = one.select("*", *[_corr_value(i, j).alias(f"_c{i}_{j}") for i, j in pairs])
-    return _pair_rows(one, cols, with_n=True)
+    return _pair_rows(_pair_stats(_present(df, cols), cols), cols, with_n=True)
 
 
 def _complete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -99,10 +109,7 @@ def _complete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson matrix ``(col_a, col_b, corr)`` over the rows where all columns are present."""
     cols = numeric_columns(df) if cols is None else list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    one = _shifted(_complete(df, cols), len(cols)).agg(*_corr_aggs(pairs))
-    one = one.select("*", *[_corr_value(i, j).alias(f"_c{i}_{j}") for i, j in pairs])
-    return _pair_rows(one, cols, with_n=False)
+    return _pair_rows(_pair_stats(_complete(df, cols), cols), cols, with_n=False)
 
 
 def gram_matrix(df: DataFrame, cols: Sequence[str], center: bool) -> tuple[np.ndarray, int]:

@@ -144,10 +144,38 @@ def missing_totals(by_bin: DataFrame) -> DataFrame:
     return by_bin.groupBy("col_name").agg(F.sum("n_missing").cast("long").alias("n_missing"))
 
 
-def _sample_skewness(n: Column, m2: Column, g: Column) -> Column:
-    """Adjusted Fisher-Pearson skewness from the population skewness ``g``."""
-    adj = g * F.sqrt(n * (n - 1)) / (n - 2)
-    return F.when((n >= 3) & (m2 > 0), adj)
+def _sample_skewness(n: Column, m2: Column, m3: Column) -> Column:
+    """Adjusted Fisher-Pearson skewness from population central moments; null when undefined."""
+    ok = (n >= 3) & (m2 > 0)
+    g = F.when(ok, m3 / F.pow(m2, 1.5))
+    return F.when(ok, g * F.sqrt(n * (n - 1)) / (n - 2))
+
+
+def _central_moments(cells: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per ``col_name``: n, mean, m2 and m3 (population central moments) of present values.
+
+    Values are shifted by their column's mean (one small aggregate, one number per
+    column) before the sums, so a constant column gives exactly zero spread.
+    """
+    means = {r["col_name"]: r["m"] for r in cells.groupBy("col_name").agg(F.avg("value").alias("m")).collect()}
+    shift = None
+    for c in cols:
+        m = means.get(c)
+        if m is None:
+            continue
+        shift = F.when(F.col("col_name") == c, F.lit(float(m))) if shift is None else \
+            shift.when(F.col("col_name") == c, F.lit(float(m)))
+    d = F.col("value") - (shift.otherwise(F.lit(0.0)) if shift is not None else F.lit(0.0))
+    sums = cells.select("col_name", "value", d.alias("_d")).groupBy("col_name").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.sum("_d").alias("_s1"), F.sum(F.col("_d") * F.col("_d")).alias("_s2"),
+        F.sum(F.col("_d") * F.col("_d") * F.col("_d")).alias("_s3"))
+    n = F.col("n").cast("double")
+    d1, d2, d3 = F.col("_s1") / n, F.col("_s2") / n, F.col("_s3") / n
+    has = F.col("n") > 0
+    return sums.select("col_name", "n", "mean",
+                       F.when(has, F.greatest(F.lit(0.0), d2 - d1 * d1)).alias("m2"),
+                       F.when(has, d3 - 3 * d1 * d2 + 2 * d1 * d1 * d1).alias("m3"))
 
 
 def skewness(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -159,9 +187,8 @@ def skewness(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     cols = numeric_columns(df) if cols is None else list(cols)
     values = long_values(df, cols)
     order = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "col_name string, _pos int")
-    stats = values.groupBy("col_name").agg(
-        F.count("value").alias("n"), F.var_pop("value").alias("m2"), F.skewness("value").alias("g"))
-    out = stats.select("col_name", "n", _sample_skewness(F.col("n"), F.col("m2"), F.col("g")).alias("skewness"))
+    stats = _central_moments(values, cols)
+    out = stats.select("col_name", "n", _sample_skewness(F.col("n"), F.col("m2"), F.col("m3")).alias("skewness"))
     return (F.broadcast(order).join(out, "col_name", "left")
             .select("col_name", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "skewness", "_pos")
             .orderBy("_pos").drop("_pos"))
@@ -183,8 +210,8 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None, k: float =
         (F.count(F.lit(1)) - F.count("value")).alias("n_missing"),
         F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-        F.var_pop("value").alias("m2"), F.skewness("value").alias("g"),
-    )
+    ).join(_central_moments(cells.where(F.col("value").isNotNull()), cols).select("col_name", "m2", "m3"),
+           "col_name", "left")
     present = cells.where(F.col("value").isNotNull())
     q = discrete_quantiles(present, ["col_name"], small_groups=True).select("col_name", "q1", "median", "q3")
     iqr = F.col("q3") - F.col("q1")
@@ -202,6 +229,6 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None, k: float =
         "mean", "stddev", "min_value", "q1", "median", "q3", "max_value", "iqr",
         "lower_fence", "upper_fence",
         F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"),
-        _sample_skewness(F.col("n"), F.col("m2"), F.col("g")).alias("skewness"),
+        _sample_skewness(F.col("n"), F.col("m2"), F.col("m3")).alias("skewness"),
         "_pos",
     ).orderBy("_pos").drop("_pos")
