@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import mixing
+from tablescope.llm import id_planes, mixing, near_prints, trie_bpe
 from tablescope.sources.tables import read_table
+from tablescope.workspace import fresh_dir
+
+
+def word_tokenizer() -> str:
+    """The definition of the word-end BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -14,3 +23,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text decoded from them."""
+    return trie_bpe.token_digests(read_table(spark, tables_dir, "documents"), word_tokenizer())
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids to byte-plane files, read them back and give each document's place and checksum."""
+    files = id_planes.write_token_files(read_table(spark, tables_dir, "documents"), word_tokenizer(),
+                                        fresh_dir(spark, "token-files"), end_id=2)
+    return id_planes.read_token_files(files).select(
+        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id in its group of near copies."""
+    groups = near_prints.near_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

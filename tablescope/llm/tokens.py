@@ -58,8 +58,8 @@ def pack(ids: list[int]) -> bytes:
 
 
 @lru_cache(maxsize=2)
-def tokenizer_of(file: str, definition: str):
-    """The tokenizer that a definition describes, built once per worker. ``file`` only names it."""
+def tokenizer_of(definition: str):
+    """The tokenizer that a definition describes, built once per worker."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
@@ -67,9 +67,9 @@ def tokenizer_of(file: str, definition: str):
 
 
 @lru_cache(maxsize=2)
-def library_encoder(file: str, definition: str) -> ChunkEncoder:
+def library_encoder(definition: str) -> ChunkEncoder:
     """Encodes with the tokenizers library, without adding special tokens, truncating or padding."""
-    tokenizer = tokenizer_of(file, definition)
+    tokenizer = tokenizer_of(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 

@@ -16,11 +16,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablescope.llm.tokens import ChunkEncoder, pack, tokenizer_of
+from tablescope.llm.tokens import ChunkEncoder, pack, slices, tokenizer_of
 
 NEVER = 1 << 60
 # The most pairs of tokens whose fit is remembered, about 100 MB.
@@ -101,13 +106,13 @@ class TrieEncoder:
 
 
 @lru_cache(maxsize=2)
-def trie_encoder(file: str, definition: str) -> ChunkEncoder:
+def trie_encoder(definition: str) -> ChunkEncoder:
     """Packed ids of texts by the trie, for a tokenizer definition in the tokenizers library's format.
 
     The library normalises each distinct chunk and cuts it into words; special tokens are
     cut out first.
     """
-    tokenizer, model = tokenizer_of(file, definition), json.loads(definition)
+    tokenizer, model = tokenizer_of(definition), json.loads(definition)
     trie = TrieEncoder(model["model"]["vocab"], map(tuple, model["model"]["merges"]), model["model"]["end_of_word_suffix"])
     special = {t["content"]: t["id"] for t in model["added_tokens"]}
 
@@ -153,3 +158,42 @@ class Decoder:
 
     def __call__(self, ids: bytes) -> str:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encoded(docs: DataFrame, definition: str) -> DataFrame:
+    """Packed ids of every text: the columns of ``docs`` and ``token_ids``, little-endian unsigned 32-bit.
+
+    A null or blank text has no ids. A column that is already called ``token_ids`` is replaced.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = trie_encoder(definition)
+        for batch in batches:
+            for first, texts in slices(batch.column("text")):
+                part = batch.slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(encoder(texts), pa.binary())],
+                                                 [*part.schema.names, "token_ids"])
+
+    docs = docs.drop("token_ids")
+    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField("token_ids", T.BinaryType())]))
+
+
+def token_digests(docs: DataFrame, definition: str) -> DataFrame:
+    """Encode every text, decode its ids, and give digests of both: one row per row of ``docs``.
+
+    ``n_tokens``, ``ids_sha256`` of the packed ids and ``decoded_sha256`` of the decoded text in UTF-8.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = trie_encoder(definition)
+        decode = Decoder(tokenizer_of(definition).get_vocab(with_added_tokens=True))
+        for batch in batches:
+            for first, texts in slices(batch.column("text")):
+                ids = encoder(texts)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").slice(first, len(texts)),
+                    pa.array([len(i) // 4 for i in ids], pa.int64()),
+                    pa.array([sha256(i).hexdigest() for i in ids]),
+                    pa.array([sha256(decode(i).encode()).hexdigest() for i in ids])],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
