@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import id_planes, mixing, near_prints, trie_bpe
+from tablescope.llm import bit_slices, fingerprints, id_planes, line_runs, mixing, near_prints, trie_bpe, warc
 from tablescope.sources.tables import read_table
 from tablescope.workspace import fresh_dir
 
@@ -18,6 +18,40 @@ def word_tokenizer() -> str:
         return f.read()
 
 
+def hex_print(fingerprint: str) -> Column:
+    """A 64-bit fingerprint as 16 lower-case hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, equal payloads once, read the archives back and list each page's record."""
+    folder = fresh_dir(spark, "archives")
+    warc.write_pages(read_table(spark, tables_dir, "pages"), folder)
+
+    def page(record_id: str) -> Column:
+        return F.expr(f"try_cast(regexp_extract({record_id}, '<urn:page:(-?[0-9]+)>', 1) as bigint)")
+
+    return warc.read_archives(spark, folder, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    return bit_slices.top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how like they are to an edited copy and to the next document."""
+    prints = fingerprints.edited_fingerprints(read_table(spark, tables_dir, "documents"))
+    return prints.withColumns({c: hex_print(c) for c in ("fingerprint", "edited_fingerprint")})
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, with runs of lines deleted that stand in an earlier document or line."""
+    return line_runs.without_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all documents takes of each, sources weighing 5, 2 and 1 in turn."""
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))
@@ -41,4 +75,4 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near copies."""
     groups = near_prints.near_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, distance=4)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", hex_print("fingerprint"))
