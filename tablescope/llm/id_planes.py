@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -133,26 +134,31 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     return stored(ordered.mapInArrow(write, "part int, number int, file string, ids long"))
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
-    """The documents of a list of files: ``doc_id``, ``start`` (ids of all documents before it), packed ``ids``."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                rows, held = [], 0
-                for doc_id, start, ids in read_planes(row["file"]):
-                    rows.append((doc_id, row["before"] + start, ids))
-                    held += len(ids)
-                    if held >= BATCH_BYTES:
-                        yield as_batch(rows)
-                        rows, held = [], 0
-                yield as_batch(rows)
+def read_token_files(files: DataFrame, with_ids: bool = True) -> DataFrame:
+    """The documents of a list of files.
+
+    Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32`` of the
+    packed ids, and the packed ``ids``, which ``with_ids=False`` leaves null.
+    """
+    names = ["doc_id", "start", "n_tokens", "ids_crc32", "ids"]
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        doc_ids, starts, ids = zip(*rows) if rows else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(starts, pa.int64()),
-                                           pa.array(ids, pa.binary())], ["doc_id", "start", "ids"])
+        kinds = [pa.int64()] * 4 + [pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            rows, held = [], 0
+            for doc_id, start, ids in read_planes(row["file"]):
+                rows.append((doc_id, row["before"] + start, len(ids) // 4, crc32(ids), ids if with_ids else None))
+                held += len(ids) if with_ids else 100
+                if held >= BATCH_BYTES:
+                    yield as_batch(rows)
+                    rows, held = [], 0
+            yield as_batch(rows)
 
     # One row per file, so the running total is small work for one task.
     before = F.sum("ids").over(Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
-    return placed.repartition(max(1, files.count())).mapInArrow(read, "doc_id long, start long, ids binary")
+    return placed.repartition(max(1, files.count())).mapInArrow(
+        read, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")

@@ -68,8 +68,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to byte-plane files, read them back and give each document's place and checksum."""
     files = id_planes.write_token_files(read_table(spark, tables_dir, "documents"), word_tokenizer(),
                                         fresh_dir(spark, "token-files"), end_id=2)
-    return id_planes.read_token_files(files).select(
-        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return id_planes.read_token_files(files, with_ids=False).drop("ids")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

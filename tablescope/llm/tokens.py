@@ -7,16 +7,19 @@ joined bytes of its chunks.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 
-# The most chunks that a worker remembers, about 150 MB; beyond it the memory starts afresh.
-REMEMBERED = 600_000
+# The most chunks that a worker remembers, about 80 MB; beyond it, only those of the last texts stay.
+REMEMBERED = 400_000
+CHUNKS_PER_CALL = 1000
 # Texts are encoded in slices of about so many bytes.
 SLICE_BYTES = 2_000_000
 # A text with special tokens keeps its case, as those are matched before lower-casing.
@@ -72,10 +75,31 @@ def library_encoder(definition: str) -> ChunkEncoder:
     tokenizer = tokenizer_of(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    if suffix := json.loads(definition)["model"].get("end_of_word_suffix"):
+        ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def one_by_one(chunks: list[str]) -> Iterator[bytes]:
+        return (pack(e.ids) for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+
+    def together(words: list[str]) -> Iterator[bytes]:
+        """Ids of plain words from one text that holds them all: each ends with a token that ends words."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(ends_word[ids]) + 1) * 4
+        if len(ends) != len(words):
+            return one_by_one(words)
+        data, ends = ids.tobytes(), ends.tolist()
+        return (data[a:b] for a, b in zip([0, *ends], ends))
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(chunks), 10_000):
-            for e in tokenizer.encode_batch_fast(chunks[i:i + 10_000], add_special_tokens=False):
-                yield pack(e.ids)
+        plain = [c for c in chunks if c.isalpha() and c == c.lower() and is_normalized("NFC", c)]
+        known = {}
+        for i in range(0, len(plain), CHUNKS_PER_CALL):
+            known.update(zip(plain[i:i + CHUNKS_PER_CALL], together(plain[i:i + CHUNKS_PER_CALL])))
+        rest = [c for c in chunks if c not in known]
+        for i in range(0, len(rest), CHUNKS_PER_CALL):
+            known.update(zip(rest[i:i + CHUNKS_PER_CALL], one_by_one(rest[i:i + CHUNKS_PER_CALL])))
+        return map(known.__getitem__, chunks)
 
     return ChunkEncoder(encode)

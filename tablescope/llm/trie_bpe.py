@@ -25,12 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.tokens import ChunkEncoder, pack, slices, tokenizer_of
+from tablescope.llm.tokens import CHUNKS_PER_CALL, ChunkEncoder, pack, slices, tokenizer_of
 
 NEVER = 1 << 60
 # The most pairs of tokens whose fit is remembered, about 100 MB.
 REMEMBERED_PAIRS = 1_000_000
-CHUNKS_PER_CALL = 1000
 
 
 class TrieEncoder:
@@ -137,7 +136,7 @@ def trie_encoder(definition: str) -> ChunkEncoder:
         return [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(chunk))]
 
     def encode(chunks: list[str]) -> Iterator[bytes]:
-        odd = {c: pieces(c) for c in chunks if len(c.split()) != 1 or any(s in c for s in special)}
+        odd = {c: pieces(c) for c in chunks if c.split() != [c] or any(s in c for s in special)}
         plain = words([c for c in chunks if c not in odd])
         cut = [odd[c] if c in odd else next(plain) for c in chunks]
         ids = trie.encode(w for w in chain.from_iterable(cut) if isinstance(w, str))
