@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import bit_slices, fingerprints, id_planes, line_runs, mixing, near_prints, trie_bpe, warc
+from tablescope.llm import bit_slices, fingerprints, id_planes, language, line_runs, mixing, near_prints, trie_bpe, warc
 from tablescope.sources.tables import read_table
 from tablescope.workspace import fresh_dir
 
@@ -52,6 +52,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     return line_runs.without_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 
+def held_out(doc_id: str, folds: int) -> Column:
+    """Whether a document is kept for testing: the CRC-32 of its id as text leaves remainder 1."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds == 1
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those with a known one."""
+    docs = read_table(spark, tables_dir, "documents")
+    labeller = language.learn_languages(docs.filter(~held_out("doc_id", 3)))
+    return language.with_languages(docs, labeller).withColumn("held_out", held_out("doc_id", 3))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all documents takes of each, sources weighing 5, 2 and 1 in turn."""
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))
