@@ -32,7 +32,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without runs of lines that stand in an earlier one; those left without any text go."""
     cleaned = line_runs.without_repeated_lines(docs)
     kept = cleaned.filter("lines_deleted = 0 or text <> ''")
-    return kept.withColumn("n_chars", F.length("text").cast("int")).select(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

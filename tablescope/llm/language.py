@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.llm.sequences import side_by_side, windows
 from tablescope.llm.tokens import slices
 
 UNKNOWN = "und"
@@ -88,13 +89,7 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray,
     ``scores`` holds the words of one sequence after another. All sequences are walked side by side,
     from the longest to the shortest, so the ones still running at a step are the first ones.
     """
-    order = np.argsort(-lengths, kind="stable")
-    running = np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0) + 1), side="right")
-    offsets = np.concatenate([[0], np.cumsum(running)])
-    rank = np.empty(len(lengths), "i8")
-    rank[order] = np.arange(len(lengths))
-    step = np.arange(len(scores)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    where = offsets[step] + np.repeat(rank, lengths)
+    offsets, running, where = side_by_side(lengths)
     word = np.empty_like(scores)
     word[where] = np.exp(scores - scores.max(axis=1, keepdims=True))
     move = np.exp(transitions).astype(scores.dtype)
@@ -198,12 +193,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Labeller
     labeller = Labeller(languages)
     if not languages:
         return labeller
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample / counts[k]))])
-    place = F.pmod(F.xxhash64(F.lit(1), "text"), F.greatest(F.length("text") - WINDOW_LETTERS, F.lit(0)) + 1)
-    drawn = (known.filter(draw < share[F.col("lang")])
-             .select("lang", F.substring("text", (place + 1).cast("int"), F.lit(WINDOW_LETTERS)).alias("text"))
-             .distinct().limit(2 * sample * len(languages)).collect())
+    drawn = windows(known, share[F.col("lang")], WINDOW_LETTERS).limit(2 * sample * len(languages)).collect()
     drawn = sorted(drawn, key=lambda r: (r["lang"], r["text"]))
     random = np.random.default_rng(0).permutation(len(drawn))
     labeller.fit([drawn[i]["text"].lower().encode() for i in random],

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import bit_slices, fingerprints, id_planes, language, line_runs, mixing, near_prints, trie_bpe, warc
+from tablescope.llm import bit_slices, fingerprints, id_planes, language, line_runs, mixing, near_prints, recurrent, trie_bpe, warc
 from tablescope.sources.tables import read_table
 from tablescope.workspace import fresh_dir
 
@@ -64,6 +64,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.with_languages(docs, labeller).withColumn("held_out", held_out("doc_id", 3))
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of four fifths of them, beside word frequencies."""
+    docs = read_table(spark, tables_dir, "documents")
+    return recurrent.score_documents(docs, ~held_out("doc_id", 5)).withColumn("held_out", held_out("doc_id", 5))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all documents takes of each, sources weighing 5, 2 and 1 in turn."""
     plan = mixing.mix_plan(read_table(spark, tables_dir, "documents"))
