@@ -50,5 +50,4 @@ def english_stop_words() -> tuple[str, ...]:
 def terms(c: Column, stop_words: Sequence[str] | None = None, min_length: int = 2) -> Column:
     """TF-IDF terms: :func:`words` of at least ``min_length`` letters, stop words removed."""
     stop = english_stop_words() if stop_words is None else tuple(stop_words)
-    stop_arr = F.array(*[F.lit(w) for w in stop]) if stop else F.array().cast("array<string>")
-    return F.filter(words(c), lambda w: (F.length(w) >= min_length) & ~F.array_contains(stop_arr, w))
+    return F.filter(words(c), lambda w: (F.length(w) >= min_length) & ~w.isin(*stop))

@@ -15,18 +15,7 @@ from pyspark.sql import functions as F
 from tablescope.operators.columns import col
 from tablescope.operators.joins import join_model
 from tablescope.operators.text import doc_term_pairs
-
-# Classes are a label set, so their list is small; guard against a key column by mistake.
-MAX_CLASSES = 10000
-
-
-def class_values(docs: DataFrame, label: str = "label") -> list:
-    """Distinct labels, sorted; a classifier's label set is small by nature."""
-    vals = [r[0] for r in docs.select(col(label)).where(col(label).isNotNull()).distinct()
-            .limit(MAX_CLASSES + 1).collect()]
-    if len(vals) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
-    return sorted(vals)
+from tablescope.workspace import stored
 
 
 def nb_fit(docs: DataFrame, id_col: str, tokens: str = "tokens", label: str = "label",
@@ -38,19 +27,15 @@ def nb_fit(docs: DataFrame, id_col: str, tokens: str = "tokens", label: str = "l
     """
     pairs = docs.where(col(label).isNotNull()).select(
         col(id_col), col(label).alias("_label"), F.explode(F.array_distinct(col(tokens))).alias("term"))
-    counts = docs.where(col(label).isNotNull()).groupBy(col(label).alias("_label")) \
-        .agg(F.count(F.lit(1)).alias("_nc")).limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes in {label!r}")
-    # One row per class: held on the driver and inlined.
-    per_class = docs.sparkSession.createDataFrame(counts, f"_label {dict(docs.dtypes)[label]}, _nc long")
-    n_total, n_classes = sum(r["_nc"] for r in counts), len(counts)
+    per_class = stored(docs.where(col(label).isNotNull()).groupBy(col(label).alias("_label"))
+                       .agg(F.count(F.lit(1)).alias("_nc")))
+    n_total, n_classes = per_class.agg(F.coalesce(F.sum("_nc"), F.lit(0)), F.count(F.lit(1))).first()
     df_tc = pairs.groupBy("_label", "term").agg(F.count(F.lit(1)).alias("n_docs"))
     vocab = df_tc.groupBy("term").agg(F.sum("n_docs").alias("_df")).where(F.col("_df") >= min_df).select("term")
-    classes = sorted(r["_label"] for r in counts)
-    grid = vocab.select("term", F.explode(F.array(*[F.lit(c) for c in classes])).alias("_label"))
-    # One row per class: tiny, so broadcast.
-    lik = grid.join(df_tc, ["_label", "term"], "left").join(F.broadcast(per_class), "_label").select(
+    # The model has a row for every class and term, so the classes come along as one array.
+    classes = per_class.select(F.collect_list("_label")).scalar()
+    grid = vocab.select("term", F.explode(classes).alias("_label"))
+    lik = grid.join(df_tc, ["_label", "term"], "left").join(per_class, "_label").select(
         F.col("_label").alias("label"), "term",
         F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"),
         ((F.coalesce("n_docs", F.lit(0)) + smoothing) / (F.col("_nc") + 2 * smoothing)).alias("prob"))
@@ -68,7 +53,6 @@ def nb_predict(model: DataFrame, docs: DataFrame, id_col: str, tokens: str = "to
     score_c = ln prior_c + sum_vocab ln(1 - p_cw) + sum_present ln(p_cw / (1 - p_cw)).
     Unknown words are ignored; a document with no vocabulary word still gets a
     class. Scores within ``rel_tol`` relative are tied and go to the larger label.
-    Pass a stored model: it is counted once to pick the join strategy.
     """
     lik = model.where(F.col("term").isNotNull())
     base = model.where(F.col("term").isNull()).select("label", F.log("prob").alias("_lp")).join(
@@ -79,7 +63,7 @@ def nb_predict(model: DataFrame, docs: DataFrame, id_col: str, tokens: str = "to
     present = join_model(doc_term_pairs(docs, id_col, tokens), log_ratio, "term") \
         .groupBy(col(id_col), "label").agg(F.sum("_lr").alias("_sum"))
     every = docs.select(col(id_col), F.explode(classes).alias("label"))
-    scores = every.join(F.broadcast(base), "label").join(present, [id_col, "label"], "left").select(
+    scores = every.join(base, "label").join(present, [id_col, "label"], "left").select(
         col(id_col), "label", (F.col("_base") + F.coalesce("_sum", F.lit(0.0))).alias("score"))
     best = scores.groupBy(col(id_col)).agg(
         F.max("score").alias("_best"), F.collect_list(F.struct("score", "label")).alias("_all"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablescope.operators.columns import col, present_double
 from tablescope.operators.joins import join_model
 from tablescope.operators.quantiles import DEFAULT_SAMPLE_FRACTION, interpolated_quantiles
+from tablescope.workspace import stored
 
 
 def category_label(c: Column, missing: str = "None") -> Column:
@@ -139,9 +140,9 @@ def _box_fences(rows: DataFrame, k: float, sample_fraction: float) -> DataFrame:
     """Per-group quartiles and fences, stored once (one row per group)."""
     q = interpolated_quantiles(rows, ["_x"], sample_fraction=sample_fraction)
     iqr = F.col("q3") - F.col("q1")
-    return q.select("_x", "n", "q1", "median", "q3",
-                    (F.col("q1") - F.lit(k) * iqr).alias("_lo"),
-                    (F.col("q3") + F.lit(k) * iqr).alias("_hi")).checkpoint()
+    return stored(q.select("_x", "n", "q1", "median", "q3",
+                           (F.col("q1") - F.lit(k) * iqr).alias("_lo"),
+                           (F.col("q3") + F.lit(k) * iqr).alias("_hi")))
 
 
 def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5,
@@ -154,7 +155,6 @@ def box_stats(df: DataFrame, x: str, y: str, k: float = 1.5,
     """
     rows = _box_rows(df, x, y)
     fences = _box_fences(rows, k, sample_fraction)
-    # A hot group's rows are spread by the salted join when the fences cannot be broadcast.
     whiskers = join_model(rows, fences.select("_x", "_lo", "_hi"), "_x").groupBy("_x").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("_wlo"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("_whi"),

@@ -1,11 +1,11 @@
 """Joining a large table to a model-sized table that has few rows per key.
 
-Document terms meet per-term model rows (likelihoods, IDF weights, centroid
-weights). A common term can hold a large share of all document terms, so a plain
-shuffle join would send that share to one task. The small side is broadcast when
-its row count is under a limit; beyond it, the large side is salted by a hash of
-each row and the small side is copied once per salt value, so a hot key is split
-over ``salts`` tasks.
+Document terms meet per-term model rows (likelihoods, IDF weights, centroid weights), and
+rows meet the figures of their group. A common term or a large shop can hold a large share of
+all rows, so a plain shuffle join would send that share to one task. Here each task's rows of
+the large side go to one of ``salts`` copies of the small side, so a hot key is spread over as
+many tasks, also if all its rows are equal. Where the small side turns out to be tiny, adaptive
+execution broadcasts it instead.
 """
 
 from __future__ import annotations
@@ -15,24 +15,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.operators.columns import col
-
-# Rows of a model table that may be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-DEFAULT_SALTS = 32
+DEFAULT_SALTS = 16
 
 
 def join_model(big: DataFrame, small: DataFrame, keys: Sequence[str] | str, how: str = "inner",
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+               salts: int = DEFAULT_SALTS) -> DataFrame:
     """``big.join(small, keys, how)`` that stays balanced when a key is hot.
 
-    ``small`` should be materialised (a stored or checkpointed table): its rows are
-    counted once to choose the strategy. ``how`` is ``inner``, ``left`` or ``left_semi``.
+    ``how`` is ``inner``, ``left`` or ``left_semi``. The salt is the number of the row's
+    partition, which stays the same if a lost task runs again.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if small.count() <= max_broadcast_rows:
-        return big.join(F.broadcast(small), keys, how)
-    salt = F.pmod(F.xxhash64(*[col(c) for c in big.columns]), F.lit(salts)).cast("int")
-    salted_big = big.withColumn("_salt", salt)
+    salted = big.withColumn("_salt", F.spark_partition_id() % salts)
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col, long_values, numeric_columns
 from tablescope.operators.joins import join_model
+from tablescope.workspace import stored
 
 DEFAULT_SAMPLE_FRACTION = 0.01
-# Bracket half-widths to choose from, in quantile units.
-_OFFSETS = (1e-5, 3e-5, 1e-4, 3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0.3)
+# Bracket half-widths to choose from, in quantile units; the least is wider than the sketch's error of 1e-4.
+_OFFSETS = (3e-4, 1e-3, 3e-3, 1e-2, 3e-2, 0.1, 0.3)
 _MIN_SAMPLE = 200
 
 
@@ -81,8 +82,9 @@ def order_statistics(
     number of groups is bounded (e.g. one per column), so per-group tables are
     broadcast; otherwise adaptive execution picks the join. Small per-group tables
     are checkpointed to the cluster's checkpoint folder, so this call runs jobs.
-    When a bracket holds more than ``max_window_rows`` distinct values, its
-    candidates are first narrowed to the one value bucket holding the target.
+    The distinct values still in question for a target, from its bracket or from the
+    fallback, are counted; while they are more than ``max_window_rows``, they are cut into
+    buckets and only the one that holds the target stays.
     """
     keys = list(keys)
     kcols = [col(k) for k in keys]
@@ -102,7 +104,7 @@ def order_statistics(
         bounds = values.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
     else:
         # One row per sampled group: materialised once.
-        bounds = bounds.checkpoint()
+        bounds = stored(bounds)
 
     v = F.col("value")
 
@@ -121,10 +123,10 @@ def order_statistics(
     # bracket is kept with its count. Groups missing from the sample are unbounded.
     joined = values.join(F.broadcast(bounds), keys, "left") if small_groups else \
         join_model(values, bounds, keys, "left")
-    summary = joined.groupBy(*kcols, F.when(in_any, v).alias("value")).agg(
+    summary = stored(joined.groupBy(*kcols, F.when(in_any, v).alias("value")).agg(
         F.count(F.lit(1)).alias("cnt"),
         *[F.count_if(below(i)).alias(f"_b{i}") for i in idx],
-    ).checkpoint()
+    ))
 
     with_bounds = summary.join(F.broadcast(bounds) if small_groups else bounds, keys, "left")
     checks = with_bounds.groupBy(*kcols).agg(
@@ -138,7 +140,7 @@ def order_statistics(
     ok = F.lit(True)
     for i in idx:
         ok = ok & (F.col(f"_base{i}") < F.col(f"_r{i}")) & (F.col(f"_base{i}") + F.col(f"_in{i}") >= F.col(f"_r{i}"))
-    checks = checks.withColumn("_ok", ok).checkpoint()
+    checks = stored(checks.withColumn("_ok", ok))
 
     tags = F.array(*[F.lit(i) for i in idx])
     pick = lambda prefix: F.element_at(F.array(*[F.col(f"{prefix}{i}") for i in idx]), F.col("_t") + 1)
@@ -155,7 +157,7 @@ def order_statistics(
     failed = checks.where(~F.col("_ok")).select(*kcols, *[f"_r{i}" for i in idx])
     if not failed.isEmpty():
         # Exact fallback for groups whose bracket missed: every distinct value.
-        failed = failed.checkpoint()
+        failed = stored(failed)
         fallback = (
             join_model(values, failed.select(*kcols), keys, "left_semi")
             .groupBy(*kcols, "value").agg(F.count(F.lit(1)).alias("cnt"))
@@ -164,9 +166,12 @@ def order_statistics(
                     F.lit(0).cast("long").alias("_base"), pick("_r").alias("_r"))
         )
         cand = cand.unionByName(fallback)
-    largest = checks.agg(F.max(F.greatest(*[F.col(f"_in{i}") for i in idx]))).first()[0] or 0
-    if largest > max_window_rows:
-        cand = _narrow_to_bucket(cand, kcols, keys, buckets=max(2, int(largest // max_window_rows) * 4))
+    while True:
+        cand = stored(cand)
+        largest = cand.groupBy(*kcols, "_t").count().agg(F.max("count")).first()[0] or 0
+        if largest <= max_window_rows:
+            break
+        cand = _narrow_to_bucket(cand, kcols, keys, buckets=min(10_000, 4 * int(largest // max_window_rows)))
     w = Window.partitionBy(*kcols, "_t").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     hits = (
         cand.withColumn("_cum", F.col("_base") + F.sum("cnt").over(w))

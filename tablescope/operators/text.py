@@ -56,7 +56,7 @@ def word_frequencies(docs: DataFrame, tokens: str = "tokens", k: int = 200) -> D
 
 def presence_features(docs: DataFrame, vocab: DataFrame, id_col: str, tokens: str = "tokens") -> DataFrame:
     """``(id, term)`` once for each vocabulary term a document contains."""
-    return doc_term_pairs(docs, id_col, tokens).join(vocab.select("term"), "term", "left_semi") \
+    return join_model(doc_term_pairs(docs, id_col, tokens), vocab.select("term"), "term", "left_semi") \
         .select(col(id_col), "term")
 
 
@@ -76,7 +76,6 @@ def tfidf_transform(model: DataFrame, docs: DataFrame, id_col: str, tokens: str
     """``(id, term, weight)``: count x idf, scaled to unit length per document.
 
     Terms missing from the model are ignored; documents with no known term give no rows.
-    Pass a stored model: it is counted once to pick the join strategy.
     """
     counts = docs.select(col(id_col), F.explode(col(tokens)).alias("term")) \
         .groupBy(col(id_col), "term").agg(F.count(F.lit(1)).alias("_count"))

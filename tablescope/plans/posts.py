@@ -116,7 +116,7 @@ def _stored_model(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
 
 def held_out_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted class of each test-split message, beside its label."""
-    model = fit_danger_model(spark, tables_dir).checkpoint()
+    model = workspace.stored(fit_danger_model(spark, tables_dir))
     test = _split_docs(spark, tables_dir).where(F.col("split") == "test")
     pred = classify.nb_predict(model, test, "post_id")
     return test.select("post_id", "label").join(pred, "post_id")
@@ -161,12 +161,12 @@ def post_tfidf_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stored_tfidf_model(spark: SparkSession, tables_dir: str, docs: DataFrame | None = None) -> DataFrame:
     """The IDF model computed once (one row per term) and reused by every branch of a job."""
     docs = _terms(posts(spark, tables_dir)) if docs is None else docs
-    return text.tfidf_fit(docs, "post_id").checkpoint()
+    return workspace.stored(text.tfidf_fit(docs, "post_id"))
 
 
 def _stored_post_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms of every labelled message, extracted once per job."""
-    return _terms(posts(spark, tables_dir)).checkpoint()
+    return workspace.stored(_terms(posts(spark, tables_dir)))
 
 
 def unlabelled_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def _label_centroids(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, D
     model = _stored_tfidf_model(spark, tables_dir, docs)
     weights = text.tfidf_transform(model, docs, "post_id")
     centroids = cluster.mean_centroids(weights, p.select("post_id", "target"), "post_id", "target")
-    return centroids.checkpoint(), model
+    return workspace.stored(centroids), model
 
 
 def label_centroid_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,13 +13,14 @@ from tablescope import workspace
 from tablescope.plans.posts import fit_danger_model
 from tablescope.sources.csv import write_result
 from tablescope.streaming import scoring, totals
+from tablescope.streaming.sinks import ANY_AGE
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet file(s) of table ``name`` in ``tables_dir``."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(tables_dir))
+    """Stream the Parquet file of table ``name`` in ``tables_dir``, or all files if the table is a folder."""
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return (spark.readStream.schema(spark.read.parquet(table).schema).option("maxFileAge", ANY_AGE)
+            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files_per_trigger).parquet(table))
 
 
 def streaming_shop_month_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

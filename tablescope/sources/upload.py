@@ -34,7 +34,8 @@ def _relative_name(path: Column, base: str) -> Column:
     if base.startswith("file:"):
         base = base[len("file:"):].lstrip("/")
         base = "/" + base
-    return F.regexp_extract(path, r"\Q" + base + r"\E/(.*)$", 1)
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # the listing encodes paths
+    return F.substr(decoded, F.locate(base + "/", decoded) + len(base) + 1)
 
 
 def read_lines(spark: SparkSession, folder: str, glob: str | None = CSV_OR_TXT,
@@ -65,7 +66,7 @@ def number_lines(raw: DataFrame, base: str) -> DataFrame:
     split's first line number.
     """
     rows = raw.select(_relative_name(F.col("file_path"), base).alias("file_name"), "_blk",
-                      F.regexp_replace("value", "\r$", "").alias("line"),
+                      F.regexp_replace("value", r"\r\z", "").alias("line"),
                       F.monotonically_increasing_id().alias("_id"))
     splits = rows.groupBy("file_name", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = F.sum("_n").over(Window.partitionBy("file_name").orderBy("_blk")
@@ -89,10 +90,34 @@ def csv_fields(text: Column, n: int) -> Column:
     return F.from_csv(text, schema, opts)
 
 
+# Where a CSV reader stands after a part of a record: at the start of a field, in an unquoted field,
+# inside quotes, or after a quote that may close them. BEGIN and RESUME stand before the first part.
+FIELD, PLAIN, QUOTED, CLOSED, BEGIN, RESUME = range(6)
+
+
+def _read_parts(text: Column, begin: int) -> Column:
+    """Read a record as its parts between quote characters: struct of the final ``state`` and the ``commas`` that separate.
+
+    A quote opens a quoted field only at the start of a field; elsewhere in an unquoted field it
+    is an ordinary character. Two quotes inside quotes are one.
+    """
+    def read(seen: Column, part: Column) -> Column:
+        state = seen["state"]
+        after_quote = (F.when(state.isin(FIELD, CLOSED, RESUME), QUOTED).when(state == QUOTED, CLOSED)
+                       .when(state == BEGIN, FIELD).otherwise(PLAIN))
+        outside = after_quote != QUOTED
+        commas = F.length(part) - F.length(F.replace(part, F.lit(","), F.lit("")))
+        return F.struct(
+            F.when((part == "") | ~outside, after_quote).when(part.endswith(","), FIELD).otherwise(PLAIN).alias("state"),
+            (seen["commas"] + F.when(outside, commas).otherwise(0)).alias("commas"))
+
+    start = F.struct(F.lit(begin).alias("state"), F.lit(0).alias("commas"))
+    return F.aggregate(F.split(text, '"', -1), start, read)
+
+
 def csv_field_count(text: Column) -> Column:
-    """Number of CSV fields: commas outside double-quoted sections, plus one."""
-    unquoted = F.regexp_replace(text, r'"(?:[^"]|"")*"', "Q")
-    return F.size(F.split(unquoted, ",", -1))
+    """Number of CSV fields: commas outside quoted sections, plus one."""
+    return _read_parts(text, BEGIN)["commas"] + 1
 
 
 def csv_field(f: Column, count: Column, i: int) -> Column:
@@ -185,40 +210,50 @@ def read_raw_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str]
     return parsed.select("file_name", "line_no", *out)
 
 
-def _running_sum(df: DataFrame, value: str, name: str, inclusive: bool) -> DataFrame:
-    """Running sum of ``value`` in line order within each file, in two levels.
+def _running(df: DataFrame, name: str, within: Column, of_split: Column, before) -> DataFrame:
+    """Add ``name``, carried along each file in two levels, so that no window spans a file.
 
-    Within each split a window runs over that split's lines only; the totals of a
-    file's earlier splits (one row per split) are added. No window spans a file.
+    ``within`` runs over the lines of a split. ``of_split`` sums a split up in one value, and
+    ``before`` turns a window over a file's earlier splits (one row each) into what they leave.
     """
-    upto = 0 if inclusive else -1
-    inner = F.coalesce(F.sum(value).over(Window.partitionBy("file_name", "_blk").orderBy("line_no")
-                                         .rowsBetween(Window.unboundedPreceding, upto)), F.lit(0))
-    local = df.select("*", inner.alias("_local"))
-    totals = df.groupBy("file_name", "_blk").agg(F.sum(value).alias("_tot"))
-    prior = totals.select("file_name", "_blk", F.coalesce(
-        F.sum("_tot").over(Window.partitionBy("file_name").orderBy("_blk")
-                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_prior"))
-    return local.join(prior, ["file_name", "_blk"]).withColumn(name, F.col("_prior") + F.col("_local")) \
-        .drop("_local", "_prior")
+    local = df.withColumn("_local", within)
+    totals = df.groupBy("file_name", "_blk").agg(of_split.alias("_total"))
+    earlier = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    return local.join(totals.select("file_name", "_blk", before(earlier).alias(name)), ["file_name", "_blk"])
 
 
 def post_records(lines: DataFrame) -> DataFrame:
     """Group the numbered lines of labelled-message files into CSV records.
 
-    A line break inside double quotes continues the record: a record ends at the
-    first line where its count of quote characters is even. Returns
-    ``(file_name, line_no, record, balanced)`` with the first line's number.
+    A line break inside a quoted field continues the record. Whether a line ends inside quotes
+    depends on whether it starts there, so both cases are read for every line. Either both end
+    alike, and the line settles the matter, or the line keeps or swaps the case it starts in.
+    The state after a line is that of the last line that settled it, swapped as often as lines
+    since then swap. Returns ``(file_name, line_no, record, balanced)`` with the first line's number.
     """
-    q = (F.size(F.split("line", '"', -1)) - 1).alias("_q")
-    marked = _running_sum(lines.select("*", q), "_q", "_cumq", inclusive=True)
-    with_ends = marked.select("*", (F.col("_cumq") % 2 == 0).cast("int").alias("_end"))
-    rec = _running_sum(with_ends, "_end", "_rec", inclusive=False)
-    return rec.groupBy("file_name", "_rec").agg(
+    fresh, resumed = (_read_parts(F.col("line"), begin)["state"] == QUOTED for begin in (BEGIN, RESUME))
+    read = lines.select("*", fresh.alias("_fresh"), resumed.alias("_resumed"))
+    swaps = (F.col("_fresh") & ~F.col("_resumed")).cast("int")
+    read = read.withColumn("_swap", swaps)
+    split = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    read = _running(read, "_swaps", F.sum("_swap").over(split), F.sum("_swap"),
+                    lambda w: F.coalesce(F.sum("_total").over(w), F.lit(0)))
+    read = read.withColumn("_swaps", F.col("_swaps") + F.col("_local")).drop("_local")
+    settled = F.when(F.col("_fresh") == F.col("_resumed"), (F.col("_fresh").cast("int") + F.col("_swaps")) % 2)
+    read = read.withColumn("_settled", settled)
+    read = _running(read, "_left", F.last("_settled", True).over(split),
+                    F.max_by("_settled", F.when(F.col("_settled").isNotNull(), F.col("line_no"))),
+                    lambda w: F.last("_total", True).over(w))
+    inside = (F.coalesce("_local", "_left", F.lit(0)) + F.col("_swaps")) % 2
+    ended = read.select("file_name", "_blk", "line_no", "line", inside.alias("_inside"), (1 - inside).alias("_end"))
+    ended = _running(ended, "_records", F.sum("_end").over(split), F.sum("_end"),
+                     lambda w: F.coalesce(F.sum("_total").over(w), F.lit(0)))
+    record = F.col("_records") + F.col("_local") - F.col("_end")
+    return ended.withColumn("_rec", record).groupBy("file_name", "_rec").agg(
         F.min("line_no").alias("line_no"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                  lambda s: s["line"]), "\n").alias("record"),
-        (F.max("_cumq") % 2 == 0).alias("balanced"),
+        (F.max("_end") == 1).alias("balanced"),
     ).drop("_rec")
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+# File streams take files with modification times this far behind the newest one, which is all of them.
+ANY_AGE = "36500d"
+
 
 def batch_path(out_dir: str, batch_id: int) -> str:
     return f"{out_dir.rstrip('/')}/batch_id={batch_id}"
@@ -29,8 +32,10 @@ def has_batches(spark: SparkSession, out_dir: str) -> bool:
     """Whether any batch has been written under ``out_dir`` yet."""
     try:
         spark.read.parquet(out_dir).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True
 
 

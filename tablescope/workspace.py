@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,3 +44,9 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in root:
         os.makedirs(os.path.join(root, "tablescope"), exist_ok=True)
     return f"{root}/tablescope/{name}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut from its lineage, by a checkpoint in the shared folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()

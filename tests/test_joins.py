@@ -1,8 +1,9 @@
-"""The model join gives the same rows whether it broadcasts or salts."""
+"""The model join gives the rows of a plain join, and spreads equal rows of a hot key."""
 
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.operators.joins import join_model
 
@@ -15,6 +16,19 @@ def test_salted_join_equals_plain_join(spark, how):
     big = spark.createDataFrame(docs, "doc long, term string")
     small = spark.createDataFrame(model, "term string, cls int, w double")
     plain = Counter(tuple(r) for r in big.join(small, "term", how).collect())
-    salted = Counter(tuple(r) for r in join_model(big, small, "term", how, max_broadcast_rows=0, salts=5).collect())
-    broadcast = Counter(tuple(r) for r in join_model(big, small, "term", how).collect())
-    assert salted == plain == broadcast
+    for partitions in (1, 7):
+        salted = join_model(big.repartition(partitions), small, "term", how, salts=5)
+        assert Counter(tuple(r) for r in salted.collect()) == plain
+
+
+def test_equal_rows_of_one_key_are_spread(spark):
+    big = spark.range(0, 8000, 1, 8).select(F.lit("hot").alias("term"))
+    small = spark.createDataFrame([("hot", 1.0)], "term string, w double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = join_model(big, small, "term").groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(r["count"] for r in sizes) == 8000 and max(r["count"] for r in sizes) <= 4000
