@@ -1,69 +1,74 @@
 """K-means over TF-IDF vectors, centroid summaries and nearest-centroid assignment.
 
-Fitting uses MLlib's k-means on sparse vectors built with built-in feature
-transformers (counts, IDF scaling, unit norm), so the iterations run on the JVM.
-Centroids are returned in long form ``(cluster, term, weight)``; scoring new
-documents against them is a join on term, never a dense matrix.
+Documents and centroids are tables in long form, ``(id, term, weight)`` and ``(cluster, term,
+weight)``. Comparing them is a join on term, never a dense matrix over the vocabulary.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col
 from tablescope.operators.joins import join_model
+from tablescope.workspace import stored
 
+# Scores of unit vectors that differ by less count as equal.
+SAME_DISTANCE = 1e-9
 
-def tfidf_vectors(model: DataFrame, docs: DataFrame, id_col: str, tokens: str = "tokens"):
-    """Unit-length TF-IDF sparse vectors ``(id, features)`` and the term of each index.
 
-    Unknown terms are dropped; a document with no known term is the zero vector.
-    The vocabulary (one idf per term) is model-sized and goes to the driver once.
+def _nearest(weights: DataFrame, members: DataFrame, centroids: DataFrame, id_col: str, k: int) -> DataFrame:
+    """``members`` with the ``cluster`` of the nearest centroid; near-equal distances go to the smaller one.
+
+    |x - c|^2 falls with x.c - |c|^2 / 2, so a document needs only its terms' products.
     """
-    vocab = model.select("term", "idf").orderBy("term").collect()
-    terms = [r["term"] for r in vocab]
-    idf = [float(r["idf"]) for r in vocab]
-    docs = docs.select(col(id_col), col(tokens).alias("_t"))
-    cv = CountVectorizer(inputCol="_t", outputCol="_tf", vocabSize=max(len(terms), 1), minDF=1.0, minTF=1.0)
-    cv_model = cv.fit(model.select(F.array("term").alias("_t")))
-    index = {t: i for i, t in enumerate(cv_model.vocabulary)}
-    scale = [0.0] * len(index)
-    for t, v in zip(terms, idf):
-        scale[index[t]] = v
-    counts = cv_model.transform(docs)
-    weighted = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="_tf", outputCol="_w").transform(counts)
-    unit = Normalizer(p=2.0, inputCol="_w", outputCol="features").transform(weighted)
-    return unit.select(col(id_col), "features"), list(cv_model.vocabulary)
-
-
-def kmeans_fit(vectors: DataFrame, vocabulary: list[str], id_col: str, k: int = 2, max_iter: int = 100,
-               seed: int = 42) -> DataFrame:
-    """Euclidean k-means; returns converged centroids ``(cluster, term, weight)``, non-zero weights only.
-
-    Runs until no centroid moves (tolerance 0) or ``max_iter`` rounds. Clusters
-    are renumbered by their smallest member id, so cluster 0 holds the smallest id.
+    by_term = centroids.groupBy("term").agg(*[
+        F.sum(F.when(F.col("cluster") == i, F.col("weight")).otherwise(0.0)).alias(f"_c{i}") for i in range(k)])
+    norms = centroids.agg(*[F.coalesce(F.sum(F.when(F.col("cluster") == i, F.col("weight") * F.col("weight"))), F.lit(0.0))
+                            .alias(f"_n{i}") for i in range(k)]).first()
+    products = join_model(weights, by_term, "term").groupBy(col(id_col)).agg(*[
+        F.sum(F.col("weight") * F.col(f"_c{i}")).alias(f"_d{i}") for i in range(k)])
+    scores = F.array(*[F.coalesce(F.col(f"_d{i}"), F.lit(0.0)) - norms[i] / 2 for i in range(k)])
+    best = F.array_position(F.transform(scores, lambda s: s >= F.array_max(scores) - SAME_DISTANCE), F.lit(True))
+    return members.join(products, id_col, "left").select(*map(col, members.columns), (best - 1).cast("int").alias("cluster"))
+
+
+def kmeans_fit(weights: DataFrame, members: DataFrame, id_col: str, k: int = 2, max_iter: int = 100, seed: int = 42,
+               tries: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Euclidean k-means on TF-IDF weights: converged centroids and the cluster of every member.
+
+    ``weights`` is ``(id, term, weight)`` and ``members`` has every document's id, those
+    without terms included. Documents and centroids stay in long form, and each round is a join
+    on term and two sums, so nothing grows on the driver. A run starts from ``k`` documents picked by
+    hash of ``seed`` and id, and ends when no document changes its cluster. If a cluster runs empty or
+    ``max_iter`` rounds aren't enough, another start is tried. Clusters are numbered by their
+    smallest id. Returns ``(cluster, term, weight)`` and ``(id, cluster)``.
     """
-    vectors = vectors.persist()
-    try:
-        km = KMeans(k=k, maxIter=max_iter, seed=seed, tol=0.0, featuresCol="features", predictionCol="_c")
-        fitted = km.fit(vectors)
-        first_ids = fitted.transform(vectors).groupBy("_c").agg(F.min(col(id_col)).alias("_first")).collect()
-    finally:
-        vectors.unpersist()
-    order = {r["_c"]: rank for rank, r in enumerate(sorted(first_ids, key=lambda r: r["_first"]))}
-    rows = []
-    for c, center in enumerate(fitted.clusterCenters()):
-        if c not in order:
-            continue
-        for i, w in enumerate(center):
-            if w != 0.0:
-                rows.append((order[c], vocabulary[i], float(w)))
-    spark = vectors.sparkSession
-    return spark.createDataFrame(rows, "cluster int, term string, weight double")
+    weights, members = stored(weights), stored(members.select(col(id_col)))
+    for start in range(tries):
+        drawn = weights.select(col(id_col)).distinct().orderBy(F.xxhash64(F.lit(seed), F.lit(start), col(id_col)), col(id_col)).limit(k)
+        first = stored(drawn.select(col(id_col), (F.row_number().over(Window.orderBy(col(id_col))) - 1).alias("cluster")))
+        centroids = weights.join(first, id_col).select("cluster", "term", "weight")
+        before = members.withColumn("cluster", F.lit(-1))
+        for _ in range(max_iter):
+            now = _nearest(weights, before.withColumnRenamed("cluster", "_was"), centroids, id_col, k)
+            now = stored(now.withColumn("_moved", F.col("cluster") != F.col("_was")).drop("_was"))
+            moved, found = now.agg(F.count_if("_moved"), F.count_distinct("cluster")).first()
+            now = now.drop("_moved")
+            if found < k:
+                break
+            if not moved:
+                return _by_first_member(centroids, now, id_col)
+            centroids, before = stored(mean_centroids(weights, now, id_col, "cluster")), now
+    raise ValueError(f"no start of {tries} led to {k} clusters that hold still")
+
+
+def _by_first_member(centroids: DataFrame, assigned: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """Number clusters by their smallest id."""
+    first = assigned.groupBy("cluster").agg(F.min(col(id_col)).alias("_first"))
+    number = stored(first.select("cluster", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int").alias("_number")))
+    return tuple(df.join(number, "cluster").withColumn("cluster", F.col("_number")).select(*df.columns)
+                 for df in (centroids.where("weight <> 0"), assigned))
 
 
 def mean_centroids(weights: DataFrame, members: DataFrame, id_col: str, group: str) -> DataFrame:

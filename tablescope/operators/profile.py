@@ -127,15 +127,23 @@ def null_density(df: DataFrame, key: str, bins: int = 50, cols: Sequence[str] |
     """Where missing values sit along a numeric key: ``(bin, col_name, n_rows, n_missing)``.
 
     The key's range is cut into ``bins`` equal-width bins (its extremes come from
-    one small aggregate); each (bin, column) pair with rows appears. Rows with a
-    null key fall in bin 0.
+    one small aggregate); each (bin, column) pair with rows appears. Rows whose
+    key is null or NaN fall in bin 0. Integer keys are binned without rounding.
     """
     cols = [c for c in df.columns if c != key] if cols is None else list(cols)
-    ends = df.agg(F.min(col(key)).alias("lo"), F.max(col(key)).alias("hi")).first()
-    lo, hi = F.lit(ends["lo"]), F.lit(ends["hi"])
-    width_bin = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.width_bucket(col(key), lo, hi, F.lit(bins)), F.lit(bins)))
-    binned = df.withColumn("bin", F.coalesce(width_bin, F.lit(0)).cast("int"))
+    whole = isinstance(df.schema[key].dataType, T.IntegralType)
+    present = F.when(~is_missing(df, key), col(key).cast("decimal(20,0)" if whole else "double"))
+    ends = df.agg(F.min(present).alias("lo"), F.max(present).alias("hi")).first()
+    keyed = df.withColumn("_key", present)
+    if ends["lo"] is None:
+        place = F.lit(0)
+    elif ends["lo"] == ends["hi"]:
+        place = F.lit(1)
+    else:
+        span = ends["hi"] - ends["lo"]
+        place = F.least(F.lit(bins), 1 + (F.floor((F.col("_key") - F.lit(ends["lo"])) * bins / F.lit(span)) if not whole else
+                                          F.expr(f"(_key - {ends['lo']}) * {bins} div {span}")))
+    binned = keyed.withColumn("bin", F.when(F.col("_key").isNull(), 0).otherwise(place).cast("int")).drop("_key")
     return missing_by_bin(binned, "bin", cols)
 
 

@@ -200,10 +200,26 @@ def nearest_label_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_post_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two k-means centroids of the labelled messages' TF-IDF vectors, converged."""
+    return _post_clusters(spark, tables_dir)[0]
+
+
+def _post_clusters(spark: SparkSession, tables_dir: str, *seeds: int) -> tuple[DataFrame, ...]:
+    """Centroids of the first seed, each labelled message's cluster for every seed, and the IDF model."""
     docs = _stored_post_terms(spark, tables_dir)
     model = _stored_tfidf_model(spark, tables_dir, docs)
-    vectors, vocab = cluster.tfidf_vectors(model, docs, "post_id")
-    return cluster.kmeans_fit(vectors, vocab, "post_id", k=2, max_iter=100, seed=42)
+    weights = workspace.stored(text.tfidf_transform(model, docs, "post_id"))
+    fits = [cluster.kmeans_fit(weights, docs, "post_id", k=2, max_iter=100, seed=s) for s in seeds or (42,)]
+    return fits[0][0], *[assigned for _, assigned in fits], model
+
+
+def cluster_assignment_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each labelled message's cluster in two k-means runs from different starts, and the share that agrees."""
+    _, a, b, _ = _post_clusters(spark, tables_dir, 42, 43)
+    both = workspace.stored(a.withColumnRenamed("cluster", "cluster_a").join(b.withColumnRenamed("cluster", "cluster_b"), "post_id"))
+    same = both.agg((F.count_if(F.col("cluster_a") == F.col("cluster_b")) / F.count(F.lit(1))).alias("share")).first()["share"]
+    swap = same is not None and same < 0.5  # the second run's clusters may be the same under the other numbers
+    return both.select("post_id", "cluster_a", (1 - F.col("cluster_b") if swap else F.col("cluster_b")).alias("cluster_b"),
+                       F.lit(1 - same if swap else same).cast("double").alias("share"))
 
 
 def posts_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -213,10 +229,26 @@ def posts_clustering_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     each unlabelled message ``(post_id, cluster, distance)``.
     """
     out = out_dir or workspace.fresh_dir(spark, "clustering")
-    write_result(fit_post_clusters(spark, tables_dir), f"{out}/centroids")
+    fitted, _, model = _post_clusters(spark, tables_dir)
+    write_result(fitted, f"{out}/centroids")
     centroids = spark.read.parquet(f"{out}/centroids")
     write_result(cluster.cluster_top_terms(centroids, 10), f"{out}/top_terms")
-    model = _stored_tfidf_model(spark, tables_dir)
     u = unlabelled(spark, tables_dir)
     weights = text.tfidf_transform(model, _terms(u), "post_id")
     return cluster.assign_cluster(centroids, weights, u, "post_id")
+
+
+def place_name(location):
+    """A free-text location's first part in lower case, letters and digits only; null if nothing remains."""
+    plain = F.lower(F.regexp_replace(F.substring_index(location, ",", 1), r"[^\p{L}\p{M}\p{Nd}]+", " "))
+    return F.nullif(F.trim(plain), F.lit(""))
+
+
+def emergency_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unlabelled messages per place, and how many of them report an emergency by the trained classifier."""
+    messages = unlabelled(spark, tables_dir)
+    scored = score_unlabelled(workspace.stored(fit_danger_model(spark, tables_dir)), messages)
+    dangerous = F.count_if(F.col("prediction") == 1)
+    return (messages.select("post_id", place_name(F.col("location")).alias("place")).join(scored, "post_id")
+            .groupBy("place").agg(F.count(F.lit(1)).alias("n_posts"), dangerous.alias("n_dangerous"),
+                                  (dangerous / F.count(F.lit(1))).alias("share")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import columns, profile
+from tablescope.operators import association, columns, profile
 from tablescope.sources.tables import read_table
 
 # The one-way questions, and the questions crossed against wake time.
@@ -55,3 +55,15 @@ def survey_report(df: DataFrame) -> DataFrame:
 def survey_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency tables of the lifestyle questions and wake time against satisfaction."""
     return survey_report(survey(spark, tables_dir))
+
+
+def survey_null_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing answers of every column in 50 equal ranges of respondent_id."""
+    df = survey(spark, tables_dir)
+    return profile.null_density(df, "respondent_id", 50, df.columns)
+
+
+def survey_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chi-squared and Cramér's V of every pair of survey questions."""
+    df = survey(spark, tables_dir)
+    return association.association(df, df.columns[1:], NO_ANSWER)
