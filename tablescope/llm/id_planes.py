@@ -28,9 +28,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescope.llm.ranges import stored
 from tablescope.llm.storage import opened
-from tablescope.llm.tokens import library_encoder, pack, slices
+from tablescope.llm.tokens import ENCODED_AT_ONCE, library_encoder, pack, slices
+from tablescope.workspace import stored
 
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
@@ -113,7 +113,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         part, run = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for first, texts in slices(batch.column("text")):
+            for first, texts in slices(batch.column("text"), ENCODED_AT_ONCE):
                 for i, ids in enumerate(encoder(texts), first):
                     writer = writer or PlaneWriter(f"{folder}/part-{part:06d}-{len(done):04d}-{run}.planes", block_ids)
                     writer.add(doc_ids[i], ids + pack([end_id]))

@@ -11,19 +11,23 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # The most chunks that a worker remembers, about 80 MB; beyond it, only those of the last texts stay.
 REMEMBERED = 400_000
 CHUNKS_PER_CALL = 1000
 # Texts are encoded in slices of about so many bytes.
 SLICE_BYTES = 2_000_000
+# Larger slices repeat more of their words, which are then looked up once.
+ENCODED_AT_ONCE = 6_000_000
 # A text with special tokens keeps its case, as those are matched before lower-casing.
-SPECIAL = b"<|"
+SPECIAL = "<|"
+PUNCTUATION = ".,;:!?"
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
@@ -39,21 +43,49 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, list
         yield first, part
 
 
+def plain_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with columns called c0, c1..., as functions over Arrow batches don't take names with dots."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+
+
 class ChunkEncoder:
     """Packed ids of texts; ``encode`` gives those of chunks that are new."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], remembered: int = REMEMBERED):
         self.encode, self.remembered = encode, remembered
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        cut = [(t if SPECIAL in t else t.lower()).split() for t in texts]
-        seen = set(chain.from_iterable(cut))
-        if len(self.known) + len(seen) > self.remembered:
-            self.known = {c: self.known[c] for c in seen if c in self.known}
-        new = [c for c in seen if c not in self.known]
-        self.known.update(zip(new, self.encode([c.decode() for c in new])))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        raw = pa.array(texts, pa.string())
+        cased = pc.match_substring(raw, SPECIAL)
+        cut = pc.ascii_split_whitespace(pc.if_else(cased, raw, pc.ascii_lower(raw)))
+        chunks = cut.flatten().dictionary_encode()
+        found = self.learn(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        # Gather the ids of all chunks in text order from one table of the distinct chunks' ids.
+        table, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], "i8")
+        at = chunks.indices.to_numpy()
+        size = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        starts = (np.cumsum(sizes) - sizes)[at] - ends[:-1]
+        ids = table[np.repeat(starts, size) + np.arange(ends[-1])].tobytes()
+        borders = (ends[cut.offsets.to_numpy()] * 4).tolist()
+        return [ids[a:b] for a, b in zip(borders, borders[1:])]
+
+    def learn(self, chunks: list[str]) -> list[bytes]:
+        """Packed ids of distinct chunks. Punctuation after a letter or digit always starts a new token."""
+        found = list(map(self.known.get, chunks))
+        missing = [c for c, ids in zip(chunks, found) if ids is None]
+        if len(self.known) + len(missing) > self.remembered:
+            self.known = {c: ids for c, ids in zip(chunks, found) if ids is not None}
+        known = self.known
+        ended = {c: word for c in missing if (word := c.rstrip(PUNCTUATION)) != c
+                 and normalize("NFC", word[-1:].lower()).isalnum() and SPECIAL not in c}
+        new = dict.fromkeys(c for c in missing if c not in ended)
+        for c, word in ended.items():
+            new |= {w: None for w in (word, c[len(word):]) if w not in known}
+        known.update(zip(new, self.encode(list(new))))
+        known.update({c: known[word] + known[c[len(word):]] for c, word in ended.items()})
+        return [known[c] if ids is None else ids for c, ids in zip(chunks, found)]
 
 
 def pack(ids: list[int]) -> bytes:

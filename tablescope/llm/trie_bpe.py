@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.tokens import CHUNKS_PER_CALL, ChunkEncoder, pack, slices, tokenizer_of
+from tablescope.llm.tokens import CHUNKS_PER_CALL, ENCODED_AT_ONCE, ChunkEncoder, pack, plain_names, slices, tokenizer_of
 
 NEVER = 1 << 60
-# The most pairs of tokens whose fit is remembered, about 100 MB.
-REMEMBERED_PAIRS = 1_000_000
+# The most pairs of tokens whose fit is remembered, about 50 MB.
+REMEMBERED_PAIRS = 400_000
 
 
 class TrieEncoder:
@@ -164,16 +164,19 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
 
     A null or blank text has no ids. A column that is already called ``token_ids`` is replaced.
     """
+    docs = docs.drop("token_ids")
+    text, plain = docs.columns.index("text"), plain_names(docs)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = trie_encoder(definition)
         for batch in batches:
-            for first, texts in slices(batch.column("text")):
+            for first, texts in slices(batch.column(text), ENCODED_AT_ONCE):
                 part = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(encoder(texts), pa.binary())],
                                                  [*part.schema.names, "token_ids"])
 
-    docs = docs.drop("token_ids")
-    return docs.mapInArrow(encode, T.StructType([*docs.schema, T.StructField("token_ids", T.BinaryType())]))
+    schema = T.StructType([*plain.schema, T.StructField("token_ids", T.BinaryType())])
+    return plain.mapInArrow(encode, schema).toDF(*docs.columns, "token_ids")
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
@@ -185,7 +188,7 @@ def token_digests(docs: DataFrame, definition: str) -> DataFrame:
         encoder = trie_encoder(definition)
         decode = Decoder(tokenizer_of(definition).get_vocab(with_added_tokens=True))
         for batch in batches:
-            for first, texts in slices(batch.column("text")):
+            for first, texts in slices(batch.column("text"), ENCODED_AT_ONCE):
                 ids = encoder(texts)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(first, len(texts)),
