@@ -30,17 +30,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.ranges import stored
 from tablescope.llm.sequences import side_by_side, windows
 from tablescope.llm.tokens import slices
+from tablescope.workspace import stored
 
 CLASSES, CLASS_WORDS = 64, 128
 HEAD = CLASSES * CLASS_WORDS
-TAILS = 64
+TAILS = 32
 END = HEAD + TAILS
 # Counts of so many frequent words go to every task (about 10 MB); those of the others are joined.
 CARRIED = 1 << 17
-STATE = 32
+STATE = 24
 # Learning: documents, letters of each, texts read side by side, steps between updates, passes.
 SAMPLE_DOCUMENTS, WINDOW_LETTERS, TEXTS, STEPS, PASSES, RATE = 3000, 3000, 64, 32, 1, 0.1
 SLICE_BYTES = 1 << 23
@@ -68,6 +68,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word binary, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
+def frequent_words(counts: DataFrame) -> list:
+    """The most frequent words with their uses, at most ``CARRIED``, from the most used down.
+
+    A histogram of uses, in steps of 4%, finds how many uses a word must have.
+    """
+    step = F.floor(F.log2("uses") * 16)
+    room, least = CARRIED, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["step"]
+    if least is None:
+        return []
+    return sorted(counts.filter(step >= least).collect(), key=lambda r: (-r["uses"], r["word"]))
+
+
 def tail_class(word: Column) -> Column:
     """Class of a word outside the head, by its last two bytes."""
     return F.crc32(F.substring(word, -2, 2)) % TAILS
@@ -109,8 +126,9 @@ class Network:
         w = self.weights
         group = np.where(targets < HEAD, targets // CLASS_WORDS, targets - HEAD + CLASSES)
         at = np.arange(len(targets))
-        logits = states @ w["classes"] + w["class_bias"]
-        shares, found = _softmax(logits, group)
+        logits = states @ w["classes"]
+        logits += w["class_bias"]
+        shares, found = _softmax(logits, group, learn)
         gradients, back = {}, None
         if learn:
             shares[at, group] -= 1
@@ -122,7 +140,9 @@ class Network:
         for k in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[k]:cuts[k + 1]]
             word = targets[rows] % CLASS_WORDS
-            shares, more = _softmax(states[rows] @ w["words"][k] + w["word_bias"][k], word)
+            logits = states[rows] @ w["words"][k]
+            logits += w["word_bias"][k]
+            shares, more = _softmax(logits, word, learn)
             found[rows] += more
             if learn:
                 shares[np.arange(len(rows)), word] -= 1
@@ -184,13 +204,15 @@ class Network:
         return np.add.reduceat(found[where], np.cumsum(lengths) - lengths)
 
 
-def _softmax(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities, and the log-probability of the targets."""
-    logits = logits - logits.max(axis=1, keepdims=True)
+def _softmax(logits: np.ndarray, targets: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of the targets, and to learn from, the probabilities of all. Overwrites ``logits``."""
+    logits -= logits.max(axis=1, keepdims=True)
     chosen = logits[np.arange(len(targets)), targets]
-    shares = np.exp(logits)
+    shares = np.exp(logits, out=logits)
     total = shares.sum(axis=1)
-    return shares / total[:, None], (chosen - np.log(total)).astype("f8")
+    if learn:
+        shares /= total[:, None]
+    return shares, (chosen - np.log(total)).astype("f8")
 
 
 class Words:
@@ -218,7 +240,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     learned = docs.filter(F.coalesce(training, F.lit(False)))
     counts = stored(word_counts(learned))
     texts = learned.count()
-    top = counts.orderBy(F.col("uses").desc(), "word").limit(CARRIED).collect()
+    top = frequent_words(counts)
     frequent, uses = [bytes(r["word"]) for r in top], np.array([r["uses"] for r in top], "i8")
     total = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("uses"), F.count(F.lit(1)).alias("words")).first()
     all_tokens, distinct = total["uses"] + texts, total["words"] + (texts > 0)
