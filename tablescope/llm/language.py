@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.llm.sequences import side_by_side, windows
-from tablescope.llm.tokens import slices
+from tablescope.llm.tokens import plain_names, slices
 
 UNKNOWN = "und"
 BITS = 17
@@ -33,7 +33,7 @@ BITS = 17
 MIX = np.array([2654435761, 2246822519, 3266489917, 668265263], "u8")
 POWERS = np.cumprod(np.full(64, 1099511628211, "u8"))
 # Texts are labelled in slices of about so many bytes. Large slices walk more texts side by side.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 # Training: documents per language, letters of each, words per sequence, sequences per step, and steps.
 SAMPLE_DOCUMENTS = 600
 WINDOW_LETTERS = 2000
@@ -167,7 +167,7 @@ class Labeller:
     def shares(self, texts: list[bytes]) -> np.ndarray:
         """Mean probability of each language over the words of each text; 0 for texts without words."""
         held = [(w.text + i, self.scores(w)) for i, w in
-                ((i, features(texts[i:i + 500])) for i in range(0, len(texts), 500))]
+                ((i, features(texts[i:i + 200])) for i in range(0, len(texts), 200))]
         text, scores = (np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, "i8"), np.zeros((0, 1), "f4"))
         lengths = np.bincount(text, minlength=len(texts))
         found = marginals(scores, lengths, self.transitions)[0]
@@ -232,10 +232,12 @@ def with_languages(docs: DataFrame, labeller: Labeller) -> DataFrame:
 
 def in_known_language(docs: DataFrame, labeller: Labeller, least_score: float) -> DataFrame:
     """The rows of ``docs`` whose language has at least ``least_score``; all columns come through."""
+    text, plain = docs.columns.index("text"), plain_names(docs)
+
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in slices(batch.column("text"), SLICE_BYTES):
+            for first, texts in slices(batch.column(text), SLICE_BYTES):
                 best, score = _labelled(labeller, texts)
                 yield batch.slice(first, len(texts)).filter(pa.array((best >= 0) & (score >= least_score)))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
