@@ -20,7 +20,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.ranges import numbered, stored
+from tablescope.llm.ranges import numbered
+from tablescope.workspace import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 # Two 32-bit counters in one long.

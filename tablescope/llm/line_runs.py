@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.llm.mixing import word_count
-from tablescope.llm.ranges import numbered, stored
+from tablescope.llm.ranges import numbered
+from tablescope.operators.columns import col, quote
+from tablescope.workspace import stored
 
 DOCUMENT = ["doc_id", "text_key"]
 
@@ -95,12 +97,12 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """
     gone = repeated_lines(docs, min_words).select(
         F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), F.col("gone").alias("gone_lines"))
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    row = docs.select(F.struct(*map(col, docs.columns)).alias("row"))
     found = row.join(gone, F.col("row.doc_id").cast("long").eqNullSafe(F.col("gone_id"))
                      & (F.xxhash64("row.text") == F.col("gone_key")), "left")
     kept = F.array_join(F.filter(F.split("row.text", "\n"),
                                  lambda x, i: ~F.array_contains("gone_lines", i)), "\n")
     text = F.when(F.col("gone_lines").isNull(), F.col("row.text")).when(kept.rlike(r"\S"), kept).otherwise("")
-    return found.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`")
+    return found.select(*[text.alias(c) if c == "text" else F.col(f"row.{quote(c)}")
                           for c in docs.columns if c != "lines_deleted"],
                         F.coalesce(F.array_size("gone_lines"), F.lit(0)).alias("lines_deleted"))

@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.ranges import numbered, stored
+from tablescope.llm.ranges import numbered
+from tablescope.operators.columns import col
+from tablescope.workspace import stored
 
 # Up to so many sources are sent to every executor (about 10 MB); beyond it they are shuffled.
 BROADCAST_SOURCES = 100_000
@@ -76,7 +78,7 @@ def mix_plan(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1), share: float =
         "doc_id", F.col("source").alias("from"), word_count(F.col("text")).alias("size"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 11)
          / F.lit(float(1 << 53))).alias("draw"),
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+        F.struct(*map(col, docs.columns)).alias("row"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     copies = F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")
     return (drawn.join(targets, F.col("from").eqNullSafe(F.col("source")))

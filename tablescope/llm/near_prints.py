@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.llm.components import components
-from tablescope.llm.ranges import stored
 from tablescope.llm.tokens import slices
+from tablescope.workspace import stored
 
 SEED = 42
 # Shingles hashed and counted at a time, which bounds the memory that a very long text takes.
@@ -153,9 +153,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4, bloc
 def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest ``doc_id``.
 
-    Rows with the same ``doc_id`` stay or go together. Rows without one stay if nothing with one is near.
+    Rows with the same ``doc_id`` stay or go together. Rows without one can't be told apart, so all stay.
     """
-    groups = near_groups(docs, **options)
-    gone = groups.filter("component_id is not null and (doc_id is null or doc_id <> component_id)")
-    gone = gone.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    gone = near_groups(docs, **options).filter("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
