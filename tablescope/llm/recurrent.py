@@ -36,11 +36,11 @@ from tablescope.workspace import stored
 
 CLASSES, CLASS_WORDS = 64, 128
 HEAD = CLASSES * CLASS_WORDS
-TAILS = 32
+TAILS = 64
 END = HEAD + TAILS
 # Counts of so many frequent words go to every task (about 10 MB); those of the others are joined.
 CARRIED = 1 << 17
-STATE = 24
+STATE = 32
 # Learning: documents, letters of each, texts read side by side, steps between updates, passes.
 SAMPLE_DOCUMENTS, WINDOW_LETTERS, TEXTS, STEPS, PASSES, RATE = 3000, 3000, 64, 32, 1, 0.1
 SLICE_BYTES = 1 << 23

@@ -91,6 +91,11 @@ def test_network_gives_probabilities():
     assert np.allclose(both, [network.score(long[:301], np.array([301]))[0], network.score(long[301:], np.array([2]))[0]], rtol=1e-5)
 
 
+def test_network_keeps_its_size():
+    """Every score depends on it, so scores of different runs can only be compared if it stays."""
+    assert (recurrent.STATE, recurrent.TAILS, recurrent.HEAD) == (32, 64, 8192)
+
+
 def test_likelihoods_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (None, "a b"), (2, "zz " * 30_000), (2, "a")], "doc_id long, text string")
     rows = recurrent.score_documents(docs, F.col("doc_id") == 2).collect()
