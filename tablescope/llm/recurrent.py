@@ -11,8 +11,10 @@ first the class of the next word, then the word within its class.
   all words never seen.
 
 So every count in the training corpus bears on the scores, however many words there are, while the
-network stays small. Its weights are learned by truncated backpropagation from a bounded number of
-bounded text windows. Scoring carries the state from window to window, over texts of any length.
+network stays small. Its weights are learned from all training texts by truncated backpropagation:
+in each of a few rounds, every task goes through its share of the texts, starting from the same
+weights, and the weights that the tasks arrive at are averaged. Scoring carries the state on over
+texts of any length.
 
 Words are runs of characters other than ASCII white space, with A to Z in lower case. A null text
 is empty and has only its end.
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.sequences import side_by_side, windows
+from tablescope.llm.sequences import side_by_side
 from tablescope.llm.tokens import slices
 from tablescope.workspace import stored
 
@@ -41,8 +43,11 @@ END = HEAD + TAILS
 # Counts of so many frequent words go to every task (about 10 MB); those of the others are joined.
 CARRIED = 1 << 17
 STATE = 32
-# Learning: documents, letters of each, texts read side by side, steps between updates, passes.
-SAMPLE_DOCUMENTS, WINDOW_LETTERS, TEXTS, STEPS, PASSES, RATE = 3000, 3000, 64, 32, 1, 0.1
+# Learning: streams of text read side by side in each round, steps between updates, and rate. Every
+# round takes another part of the texts. Fewer streams mean more updates, which count most at first.
+STREAMS, STEPS, RATE = (64, 128, 256), 32, 0.1
+# Weights are averaged in pieces of so many numbers.
+PIECE = 1 << 12
 SLICE_BYTES = 1 << 23
 # Words counted before a task hands on its counts.
 COUNTED = 500_000
@@ -94,6 +99,10 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+# Weights that share one learning rate along an axis, which makes them cheaper to learn and to average.
+SHARED = {"inputs": 1, "words": 1}
+
+
 @dataclass
 class Network:
     """Weights of the recurrent network; the tables of inputs already hold their products with the gates."""
@@ -101,6 +110,7 @@ class Network:
     class_uses: np.ndarray  # training tokens per output class: heads, tails, end
     word_uses: np.ndarray  # head class x word
     weights: dict[str, np.ndarray] = field(default_factory=dict)
+    squares: dict[str, np.ndarray] = field(default_factory=dict)  # of past gradients; one per word for its vectors
 
     def __post_init__(self) -> None:
         random = np.random.default_rng(0)
@@ -112,6 +122,18 @@ class Network:
             "inputs": normal(END, 3 * STATE), "gates": normal(STATE, 3 * STATE),
             "classes": normal(STATE, len(self.class_uses)), "class_bias": np.log(self.class_uses + 0.5).astype("f4"),
             "words": normal(CLASSES, STATE, CLASS_WORDS), "word_bias": np.log(self.word_uses + 0.5).astype("f4")}
+        self.squares = {k: np.full_like(v.mean(axis=SHARED[k], keepdims=True) if k in SHARED else v, 1e-4)
+                        for k, v in self.weights.items()}
+
+    def numbers(self) -> np.ndarray:
+        """All that is learned, as one row of numbers."""
+        return np.concatenate([v.ravel() for part in (self.weights, self.squares) for v in part.values()])
+
+    def take(self, numbers: np.ndarray) -> None:
+        """Go on from what ``numbers`` gave."""
+        for part in (self.weights, self.squares):
+            for name, old in part.items():
+                part[name], numbers = numbers[:old.size].reshape(old.shape).astype("f4"), numbers[old.size:]
 
     def step(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state, and what backpropagation needs: update and reset gates, candidate, its recurrent part."""
@@ -152,10 +174,9 @@ class Network:
 
     def learn(self, streams: np.ndarray) -> None:
         """Truncated backpropagation: ``streams`` is step x text; the state is carried on, and cleared after an end."""
-        squares = {k: np.full_like(v, 1e-4) for k, v in self.weights.items()}
         state = np.zeros((streams.shape[1], STATE), "f4")
         gates = self.weights["gates"]
-        for start in range(0, len(streams) - 1, STEPS):
+        for start in range(0, len(streams), STEPS):
             part = streams[start:start + STEPS]
             states, kept = [], []
             for tokens in part:
@@ -178,12 +199,21 @@ class Network:
                 through = np.concatenate([d_update, d_reset, d_new * reset], axis=1)
                 gradients["gates"] += states[t].T @ through
                 carry = carry * update + through @ gates.T + out[t]
-            gradients["inputs"] = np.zeros_like(self.weights["inputs"])
-            np.add.at(gradients["inputs"], np.minimum(part, END - 1).ravel(), given.reshape(-1, 3 * STATE))
+            # Only the rows of words that were read change.
+            read = np.minimum(part, END - 1).ravel()
+            order = np.argsort(read, kind="stable")
+            rows, starts = np.unique(read[order], return_index=True)
+            inputs = np.add.reduceat(given.reshape(-1, 3 * STATE)[order], starts, axis=0)
+            self.update("inputs", inputs / streams.shape[1], rows)
             for name, gradient in gradients.items():
-                gradient = np.clip(gradient / streams.shape[1], -1, 1)
-                squares[name] += gradient * gradient
-                self.weights[name] -= RATE * gradient / np.sqrt(squares[name])
+                self.update(name, gradient / streams.shape[1])
+
+    def update(self, name: str, gradient: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
+        np.clip(gradient, -1, 1, out=gradient)
+        square = gradient * gradient
+        self.squares[name][rows] += square.mean(axis=SHARED[name], keepdims=True) if name in SHARED else square
+        gradient *= RATE / np.sqrt(self.squares[name][rows])
+        self.weights[name][rows] -= gradient
 
     def score(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log-probability of each text; ``tokens`` holds one text after another, each with its end."""
@@ -258,7 +288,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     network, words = Network(np.concatenate([head.sum(axis=1), tail_uses, [texts]]), head), Words(frequent)
     network.weights["word_bias"][head == 0] = -30 if len(frequent) else 0  # places that no word fills
     if texts:
-        network.learn(streams(learned, texts, words))
+        learn_together(network, learned, words)
     log_weights, log_uses, log_end = np.log10(weights), np.log10(uses + 0.5), np.log10(texts + 0.5)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,16 +321,41 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("score") + logs).alias("score"))
 
 
-def streams(docs: DataFrame, texts: int, words: Words) -> np.ndarray:
-    """Tokens to learn from: windows of about ``SAMPLE_DOCUMENTS`` texts, joined to ``TEXTS`` streams side by side."""
-    drawn = windows(docs.withColumn("lang", F.lit("")), F.lit(SAMPLE_DOCUMENTS / texts), WINDOW_LETTERS)
-    drawn = sorted(drawn.limit(2 * SAMPLE_DOCUMENTS).collect())
-    random = np.random.default_rng(0)
-    parts = []
-    for _ in range(PASSES):
-        for i in random.permutation(len(drawn)):
-            tokens = words.tokens(drawn[i]["text"].encode().lower().split())[0]
-            parts.append(tokens if drawn[i]["ends"] else tokens[:-1])
-    tokens = np.concatenate(parts or [np.array([END])])
-    tokens = np.resize(tokens, max(len(tokens), 2 * TEXTS) // TEXTS * TEXTS)
-    return np.ascontiguousarray(tokens.reshape(TEXTS, -1).T)
+def learn_together(network: Network, docs: DataFrame, words: Words) -> None:
+    """Teach ``network`` all texts of ``docs``, each in one of the rounds."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learned = 0
+        for batch in batches:
+            for _, texts in slices(batch.column("text"), SLICE_BYTES):
+                tokens = np.concatenate([words.tokens(t.lower().split())[0] for t in texts])
+                network.learn(streams(tokens, width))
+                learned += len(tokens)
+        if learned:
+            numbers = network.numbers()
+            yield as_batch({i: numbers[i * PIECE:(i + 1) * PIECE] for i in range(pieces)}, dict.fromkeys(range(pieces), learned))
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        weights: Counter[int] = Counter()
+        for row in (r for b in batches for r in b.to_pylist()):
+            sums[row["piece"]] = sums.get(row["piece"], 0) + np.frombuffer(row["numbers"], "f4").astype("f8") * row["tokens"]
+            weights[row["piece"]] += row["tokens"]
+        yield as_batch({i: total / weights[i] for i, total in sums.items()}, weights)
+
+    def as_batch(numbers: dict[int, np.ndarray], tokens: dict[int, int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([
+            pa.array(list(numbers), pa.int32()), pa.array([tokens[i] for i in numbers], pa.int64()),
+            pa.array([n.astype("f4").tobytes() for n in numbers.values()], pa.binary())], ["piece", "tokens", "numbers"])
+
+    pieces, kinds = -(-len(network.numbers()) // PIECE), "piece int, tokens long, numbers binary"
+    for part, width in enumerate(STREAMS):
+        # By row and not by text alone, so that copies of one text are dealt to all rounds.
+        mine = docs.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(len(STREAMS))) == part).select("text")
+        found = mine.mapInArrow(learn, kinds).repartition("piece").mapInArrow(average, kinds).collect()
+        if found:
+            network.take(np.concatenate([np.frombuffer(r["numbers"], "f4") for r in sorted(found)]))
+
+
+def streams(tokens: np.ndarray, width: int) -> np.ndarray:
+    """``tokens`` cut into ``width`` streams side by side, as step x stream; the last is filled up from the start."""
+    return np.ascontiguousarray(np.resize(tokens, (width, -(-len(tokens) // width))).T)

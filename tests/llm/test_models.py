@@ -96,6 +96,17 @@ def test_network_keeps_its_size():
     assert (recurrent.STATE, recurrent.TAILS, recurrent.HEAD) == (32, 64, 8192)
 
 
+def test_network_learns_from_whole_texts(spark):
+    vocabulary, random = [f"word{i}" for i in range(5000)], np.random.default_rng(3)
+    docs = spark.createDataFrame([(i, " ".join(random.permutation(vocabulary).tolist())) for i in range(5)], "doc_id long, text string")
+    ones = np.ones((recurrent.CLASSES, recurrent.CLASS_WORDS))
+    network = recurrent.Network(np.ones(recurrent.CLASSES + recurrent.TAILS + 1), ones)
+    before = network.weights["inputs"].copy()
+    recurrent.learn_together(network, docs.repartition(3), recurrent.Words([w.encode() for w in vocabulary]))
+    changed = (network.weights["inputs"] != before).any(axis=1)
+    assert changed[:5000].all() and np.isfinite(network.numbers()).all()
+
+
 def test_likelihoods_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (None, "a b"), (2, "zz " * 30_000), (2, "a")], "doc_id long, text string")
     rows = recurrent.score_documents(docs, F.col("doc_id") == 2).collect()
