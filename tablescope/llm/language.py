@@ -183,12 +183,13 @@ class Labeller:
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Labeller:
-    """Learn from ``text`` and ``lang`` of ``docs``, from about ``sample`` documents per language.
+    """Learn from ``text`` and ``lang`` of ``docs``, from about ``sample`` different texts per language.
 
     Rows where either is null are left out.
     """
     known = docs.filter("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    texts = known.select("lang", F.xxhash64("text").alias("text")).distinct()  # copies are drawn as one
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     languages = sorted(counts)
     labeller = Labeller(languages)
     if not languages:

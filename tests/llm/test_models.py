@@ -55,6 +55,17 @@ def test_languages_of_held_out_and_mixed_texts(spark, data_dir):
     assert [k for _, k in words[:5]] == ["en"] * 5 and [k for _, k in words[-5:]] == ["de"] * 5
 
 
+def test_languages_with_many_copies_of_one_text(spark):
+    random = np.random.default_rng(4)
+    # Made-up words: only a text that was learned from tells their language.
+    words = ["".join(w) for w in random.choice(list("abcdefghijklmnop"), (80, 9))]
+    rows = [(i, f"{w} " * 20, "xx" if i % 2 else "yy") for i, w in enumerate(words)]
+    copies = [(100 + i, "same text", "xx" if i % 2 else "yy") for i in range(8000)]
+    labeller = language.learn_languages(spark.createDataFrame(rows + copies, "doc_id long, text string, lang string"), sample=100)
+    got = [labeller.label_words(text)[0][1] == lang for _, text, lang in rows]
+    assert sum(got) >= 76
+
+
 def test_languages_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None, "xx"), (2, "12 !", "xx"), (None, "ab " * 40_000, "xx"), (2, "", None)],
                                  "doc_id long, text string, lang string")
