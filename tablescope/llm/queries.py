@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm import bit_slices, fingerprints, id_planes, language, line_runs, mixing, near_prints, recurrent, trie_bpe, warc
+from tablescope.llm import (bit_slices, fingerprints, id_planes, language, line_runs, main_text, mixing, near_prints, periodic_runs,
+                            recurrent, subvector_means, trie_bpe, warc)
 from tablescope.sources.tables import read_table
 from tablescope.workspace import fresh_dir
 
@@ -93,3 +94,30 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near copies."""
     groups = near_prints.near_groups(read_table(spark, tables_dir, "documents"), shingle_words=4, distance=4)
     return groups.withColumn("fingerprint", hex_print("fingerprint"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    texts = main_text.extracted(read_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings in 16 clusters after three rounds of exact k-means."""
+    return subvector_means.cluster_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, its longest run, and digests of all runs and of the text without repeats."""
+    # The longest run; of equally long ones, that which starts first, then that of the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"),
+                                                                 (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return (periodic_runs.with_runs(docs)
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest.alias("longest"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+                    (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
