@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.llm.sequences import side_by_side, windows
-from tablescope.llm.tokens import plain_names, slices
+from tablescope.llm.tokens import PIECE_BYTES, leaving_no_memory, pieces, plain_names, slices
 
 UNKNOWN = "und"
 BITS = 17
@@ -111,6 +111,27 @@ def marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray,
     return both[where], moves
 
 
+def chain(scores: np.ndarray, transitions: np.ndarray, before: np.ndarray | None, after: np.ndarray | None = None,
+          back: bool = False):
+    """The state after a stretch of one text's words, or with ``back``, its probabilities and the message to the word before.
+
+    ``before`` is the state of the word before the stretch, and ``after`` the message from the word after it.
+    """
+    word, move = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(transitions).astype(scores.dtype)
+    ahead = np.empty_like(word)
+    for i, w in enumerate(word):
+        now = w if before is None else (before @ move) * w
+        ahead[i] = before = now / now.sum()
+    if not back:
+        return before
+    message = np.ones(word.shape[1], word.dtype) if after is None else after
+    for i in range(len(word) - 1, -1, -1):
+        ahead[i] *= message
+        message = (message * word[i]) @ move.T
+        message /= message.sum()
+    return ahead / ahead.sum(axis=1, keepdims=True), message
+
+
 class Labeller:
     """Labels words and texts with one of ``languages``."""
 
@@ -165,15 +186,41 @@ class Labeller:
         values += RATE * gradient / np.sqrt(squares)
 
     def shares(self, texts: list[bytes]) -> np.ndarray:
-        """Mean probability of each language over the words of each text; 0 for texts without words."""
+        """Mean probability of each language over the words of each text, and last, that of each word's own language.
+
+        All are 0 for texts without words.
+        """
+        if long := {i for i, t in enumerate(texts) if len(t) > 2 * PIECE_BYTES}:
+            out = self.shares([b"" if i in long else t for i, t in enumerate(texts)])
+            for i in long:
+                out[i] = self.long_shares(texts[i])
+            return out
         held = [(w.text + i, self.scores(w)) for i, w in
                 ((i, features(texts[i:i + 200])) for i in range(0, len(texts), 200))]
         text, scores = (np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, "i8"), np.zeros((0, 1), "f4"))
         lengths = np.bincount(text, minlength=len(texts))
         found = marginals(scores, lengths, self.transitions)[0]
-        sums = np.stack([np.bincount(text, found[:, j], len(texts)) for j in range(len(self.languages))], axis=1)
+        sums = np.stack([np.bincount(text, p, len(texts)) for p in (*found.T, found.max(axis=1, initial=0))], axis=1)
         return sums / np.maximum(lengths, 1)[:, None]
 
+    def long_shares(self, text: bytes) -> np.ndarray:
+        """The same for one long text, whose words are never all in memory.
+
+        The way forward keeps only the state before each piece. The way back works out each piece's
+        states once more, from the last piece to the first.
+        """
+        before = [None]
+        for piece in pieces(text):
+            scores = self.scores(features([piece]))
+            before.append(chain(scores, self.transitions, before[-1]) if len(scores) else before[-1])
+        sums, n, after = np.zeros(len(self.languages) + 1), 0, None
+        for place, piece in reversed(list(enumerate(pieces(text)))):
+            scores = self.scores(features([piece]))
+            if len(scores):
+                found, after = chain(scores, self.transitions, before[place], after, back=True)
+                sums, n = sums + np.append(found.sum(axis=0, dtype="f8"), found.max(axis=1).sum(dtype="f8")), n + len(scores)
+        return sums / max(n, 1)
+
     def label_words(self, text: str) -> list[tuple[str, str]]:
         """Each word of a text, lower-cased, with its language."""
         data = text.lower().encode()
@@ -203,14 +250,15 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Labeller
     return labeller
 
 
-def _labelled(labeller: Labeller, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each text's language, or -1, and its score."""
+def _labelled(labeller: Labeller, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each text's language, or -1, its score, and how sure the languages of its words are on average."""
     lowered = [t.decode().lower() for t in texts]
     fit = np.array([bool(labeller.languages) and any(map(str.isalpha, t)) for t in lowered], bool)
     if not fit.any():
-        return np.full(len(texts), -1), np.zeros(len(texts))
+        return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
     shares = labeller.shares([t.encode() for t in lowered])
-    return np.where(fit, shares.argmax(axis=1), -1), np.where(fit, np.minimum(shares.max(axis=1), 1.0), 0.0)
+    best, sure = shares[:, :-1].argmax(axis=1), np.where(fit, shares[:, -1], 0.0)
+    return np.where(fit, best, -1), np.where(fit, np.minimum(shares[np.arange(len(texts)), best], 1.0), 0.0), sure
 
 
 def with_languages(docs: DataFrame, labeller: Labeller) -> DataFrame:
@@ -223,22 +271,25 @@ def with_languages(docs: DataFrame, labeller: Labeller) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch.column("text"), SLICE_BYTES):
-                best, score = _labelled(labeller, texts)
+                best, score, _ = _labelled(labeller, texts)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(texts)),
                                                   pa.array([names[k] for k in best.tolist()], pa.string()),
                                                   pa.array(score)], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(label, "doc_id long, lang_pred string, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(leaving_no_memory(label), "doc_id long, lang_pred string, score double")
+
 
+def in_known_languages(docs: DataFrame, labeller: Labeller, least_sure: float) -> DataFrame:
+    """The rows of ``docs`` whose words' languages have a mean probability of ``least_sure``; all columns come through.
 
-def in_known_language(docs: DataFrame, labeller: Labeller, least_score: float) -> DataFrame:
-    """The rows of ``docs`` whose language has at least ``least_score``; all columns come through."""
+    A text may mix languages, as long as the language of each word is clear.
+    """
     text, plain = docs.columns.index("text"), plain_names(docs)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in slices(batch.column(text), SLICE_BYTES):
-                best, score = _labelled(labeller, texts)
-                yield batch.slice(first, len(texts)).filter(pa.array((best >= 0) & (score >= least_score)))
+                best, _, sure = _labelled(labeller, texts)
+                yield batch.slice(first, len(texts)).filter(pa.array((best >= 0) & (sure >= least_sure)))
 
-    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)
+    return plain.mapInArrow(leaving_no_memory(keep), plain.schema).toDF(*docs.columns)

@@ -7,8 +7,10 @@ joined bytes of its chunks.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from unicodedata import is_normalized, normalize
@@ -28,6 +30,9 @@ ENCODED_AT_ONCE = 6_000_000
 # A text with special tokens keeps its case, as those are matched before lower-casing.
 SPECIAL = "<|"
 PUNCTUATION = ".,;:!?"
+# Long texts are worked on in pieces of about so many bytes.
+PIECE_BYTES = 1 << 20
+WHITE_SPACE = re.compile(rb"[\x09-\x0d ]")
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
@@ -43,6 +48,36 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, list
         yield first, part
 
 
+def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
+    """A text in pieces of about ``size`` bytes, cut at white space."""
+    start = 0
+    while len(text) - start > size:
+        gap = WHITE_SPACE.search(text, start + size)
+        end = gap.start() if gap else len(text)
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def leaving_no_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                      *caches: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work``, after which the worker clears ``caches`` and gives free memory back.
+
+    Spark keeps Python workers for later tasks, whose stages would otherwise run beside what this one left.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            for cached in caches:
+                cached.cache_clear()
+            pa.default_memory_pool().release_unused()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU C library has it
+                trim(0)
+
+    return run
+
+
 def plain_names(docs: DataFrame) -> DataFrame:
     """``docs`` with columns called c0, c1..., as functions over Arrow batches don't take names with dots."""
     return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])

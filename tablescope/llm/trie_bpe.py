@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.tokens import CHUNKS_PER_CALL, ENCODED_AT_ONCE, ChunkEncoder, pack, plain_names, slices, tokenizer_of
+from tablescope.llm.tokens import (CHUNKS_PER_CALL, ENCODED_AT_ONCE, ChunkEncoder, leaving_no_memory, pack, plain_names, slices,
+                                   tokenizer_of)
 
 NEVER = 1 << 60
 # The most pairs of tokens whose fit is remembered, about 50 MB.
@@ -66,18 +67,18 @@ class TrieEncoder:
             for a, a_used in self.edge(first, 1) for b, b_used in self.edge(second, 0))
         return known
 
-    def last_token(self, path: str, states: list[str], end: str) -> str:
-        """The last token of the encoding of ``path``, given those of all shorter prefixes."""
-        size, vocabulary, fits = len(path), self.vocabulary, self.fits
+    def last_token(self, path: str, size: int, states: list[str], end: str) -> str:
+        """The last token of the encoding of the first ``size`` letters of ``path``, given those of all shorter prefixes."""
+        vocabulary, fits = self.vocabulary, self.fits
         for start in range(max(0, size - (self.last_longest if end else self.inner_longest)), size):
-            token = path[start:] + end
+            token = path[start:size] + end
             if token in vocabulary:
                 if not start:
                     return token
                 known = fits.get((states[start], token))
                 if known or known is None and self.fit(states[start], token):
                     return token
-        raise ValueError(f"no token of the vocabulary ends {path!r}")
+        raise ValueError(f"no token of the vocabulary ends {path[:size]!r}")
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Ids of each distinct word."""
@@ -92,9 +93,9 @@ class TrieEncoder:
                 shared += 1
             del states[shared + 1:]
             for n in range(shared + 1, len(stem) + 1):
-                states.append(self.last_token(stem[:n], states, ""))
+                states.append(self.last_token(stem, n, states, ""))
             path = stem
-            token = self.last_token(word, states, self.word_end)
+            token = self.last_token(word, len(word), states, self.word_end)
             ids, left = [self.vocabulary[token]], len(word) - len(token) + len(self.word_end)
             while left:
                 token = states[left]
@@ -176,7 +177,7 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
                                                  [*part.schema.names, "token_ids"])
 
     schema = T.StructType([*plain.schema, T.StructField("token_ids", T.BinaryType())])
-    return plain.mapInArrow(encode, schema).toDF(*docs.columns, "token_ids")
+    return plain.mapInArrow(leaving_no_memory(encode, trie_encoder), schema).toDF(*docs.columns, "token_ids")
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:
@@ -198,4 +199,4 @@ def token_digests(docs: DataFrame, definition: str) -> DataFrame:
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        leaving_no_memory(digest, trie_encoder), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -36,8 +36,6 @@ MAGIC = b"WARC/1.0\r\n"
 END = "\r\n\r\n"
 RANGE_BYTES = 1 << 26
 BATCH_BYTES = 8_000_000
-# A candidate whose header lines go on for longer is taken for payload.
-LONGEST_HEADER = 1 << 20
 # RFC 4648 base32 digits, in order of their value.
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD = ("file string, offset long, type string, record_id string, refers_to string, target_uri string, "
@@ -91,8 +89,7 @@ def header(f: BinaryIO, offset: int) -> tuple[dict[bytes, bytes], int] | None:
     if f.read(len(MAGIC)) != MAGIC:
         return None
     fields, size = {}, len(MAGIC)
-    while size < LONGEST_HEADER:
-        line = f.readline(LONGEST_HEADER)
+    while line := f.readline():  # however long; lines of a payload end before the next place that looks like a record
         size += len(line)
         if line == b"\r\n":
             return (fields, offset + size) if fields.get(b"content-length", b"").isdigit() else None

@@ -40,3 +40,10 @@ def test_small_payloads_missing_ids_and_no_pages(spark, tmp_path):
                      ("<urn:page:>", "revisit"), ("<urn:page:>", "revisit")]
     warc.write_pages(pages.limit(0), f"{tmp_path}/b")
     assert warc.read_archives(spark, f"{tmp_path}/b").count() == 0
+
+
+def test_header_lines_of_any_length(spark, tmp_path):
+    pages = [(i, "http://x/" + "y" * (3_000_000 if i == 2 else 5), f"page {i}") for i in range(8)]
+    warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/w")
+    got = warc.read_archives(spark, f"{tmp_path}/w", 1 << 20).collect()
+    assert sorted((r.record_id, r.target_uri) for r in got) == [(f"<urn:page:{i}>", url) for i, url, _ in pages]

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablescope.llm import bit_slices, language, recurrent
+from tablescope.llm import bit_slices, language, recurrent, tokens
 from tablescope.sources.tables import read_table
 
 
@@ -33,6 +33,19 @@ def test_search_of_odd_vectors(spark):
     assert bit_slices.top_products(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_with_components_of_any_size(spark):
+    random = np.random.default_rng(5)
+    table = random.normal(size=(120, 3)) * np.where(np.arange(120) % 4, 1.0, 10.0 ** random.integers(2, 200, 120))[:, None]
+    table[7] = [262_144.0, 0.0, 0.0]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in bit_slices.top_products(vectors.repartition(2), F.col("vec_id") % 5 == 0, k=4).collect())
+    whole, want = [[int(x) * 256 if abs(x) > 2**52 else math.floor(x * 256) for x in v] for v in table.tolist()], []
+    for q in range(0, 120, 5):
+        scores = [(-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in enumerate(whole) if i != q]
+        want += [(q, rank, i, -s if abs(s) < 2**63 else None) for rank, (s, i) in enumerate(sorted(scores)[:4], 1)]
+    assert got == want
+
+
 def test_forward_backward_equals_all_paths():
     random = np.random.default_rng(2)
     scores, moves = random.normal(size=(7, 2)), random.normal(size=(2, 2))
@@ -72,7 +85,7 @@ def test_languages_of_odd_texts(spark):
     labeller = language.learn_languages(docs)
     got = sorted((r.doc_id or 0, r.lang_pred, round(r.score, 3)) for r in language.with_languages(docs, labeller).collect())
     assert got == [(0, "xx", 1.0), (1, "und", 0.0), (2, "und", 0.0), (2, "und", 0.0)]
-    assert language.in_known_language(docs, labeller, 0.5).collect()[0].lang == "xx"
+    assert language.in_known_languages(docs, labeller, 0.5).collect()[0].lang == "xx"
     none = language.learn_languages(docs.limit(0))
     assert {r.lang_pred for r in language.with_languages(docs, none).collect()} == {"und"}
 
@@ -125,3 +138,13 @@ def test_likelihoods_of_odd_texts(spark):
     assert all(np.isfinite(r.score) for r in rows)
     untrained = recurrent.score_documents(docs, F.lit(False)).collect()
     assert {r.n_known for r in untrained} == {0} and all(np.isfinite(r.score) for r in untrained)
+
+
+def test_long_texts_are_labelled_in_pieces(spark, data_dir, monkeypatch):
+    docs = read_table(spark, f"{data_dir}/sf0.001", "documents")
+    labeller = language.learn_languages(docs)
+    texts = [r.text.lower().encode() for r in docs.filter("length(text) > 3000").limit(8).collect()]
+    whole = labeller.shares(texts)
+    monkeypatch.setattr(language, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(language, "pieces", lambda text: tokens.pieces(text, 1000))
+    assert len(texts) == 8 and np.allclose(labeller.shares(texts), whole, atol=1e-5)

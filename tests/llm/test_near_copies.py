@@ -80,7 +80,7 @@ def test_groups_of_odd_documents(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in near_prints.near_groups(docs).collect())
     assert got == [(0, 0), (0, 3), (3, 3), (3, 3), (5, 5), (7, 3), (8, 8), (9, 8)]
     kept = near_prints.without_near_copies(docs.withColumn("component_id", F.lit("mine"))).collect()
-    assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 3, 3, 5, 8]
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 3, 5, 8]
     assert near_prints.near_groups(docs.limit(0)).count() == 0
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 
 import pytest
@@ -75,3 +76,10 @@ def test_token_files_round_trip(spark, tmp_path, definition, file_ids):
 def test_token_files_of_no_documents(spark, tmp_path, definition):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert id_planes.read_token_files(id_planes.write_token_files(docs, definition, f"{tmp_path}/x", 2)).count() == 0
+
+
+def test_one_very_long_word(definition):
+    source = random.Random(2)
+    word = "".join(source.choice("abcdeiou") for _ in range(200_000))
+    whole = pack(tokenizer_of(definition).encode(word, add_special_tokens=False).ids)
+    assert trie_bpe.trie_encoder(definition)([word.encode()]) == [whole]
