@@ -15,24 +15,25 @@ from pyspark.sql import functions as F
 
 from tablescope.llm import language, line_runs, mixing, near_prints, trie_bpe
 from tablescope.llm.queries import held_out, word_tokenizer
+from tablescope.operators.columns import quote
 from tablescope.sources.tables import read_table
 from tablescope.workspace import fresh_dir
 
-# A document stays if its language holds at least this share of its words' probability.
-LEAST_LANGUAGE_SCORE = 0.5
+# A document stays if the languages of its words are at least so sure on average.
+LEAST_SURE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents whose words have a clear language each; several in one text are fine."""
     labeller = language.learn_languages(docs.filter(~held_out("doc_id", 3)))
-    return language.in_known_language(docs, labeller, LEAST_LANGUAGE_SCORE)
+    return language.in_known_languages(docs, labeller, LEAST_SURE)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without runs of lines that stand in an earlier one; those left without any text go."""
     cleaned = line_runs.without_repeated_lines(docs)
     kept = cleaned.filter("lines_deleted = 0 or text <> ''")
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*map(quote, docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
