@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablescope import workspace
 from tablescope.functions.dates import parse_date
-from tablescope.operators import profile
+from tablescope.operators import asof, profile
 from tablescope.operators.joins import join_model
 from tablescope.operators.quantiles import discrete_quantiles
 from tablescope.plans.sales import sales
@@ -73,3 +73,31 @@ def demand_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None
                            units(12).alias("units_year_ago"), ((units(0) + units(1) + units(2)) / 3).alias("units_mean_3"))
     write_result(demand, f"{out}/demand")
     return spark.read.parquet(f"{out}/demand")
+
+
+def last_known_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale with its item's median price on the latest earlier day that has one, and that day."""
+    rows = sales(spark, tables_dir)
+    dated = rows.withColumn("sale_date", parse_date(F.col("date")))
+    usable = F.coalesce(~F.isnan("item_price") & (F.col("item_price") >= 0), F.lit(False))
+    daily = discrete_quantiles(dated.filter(usable & F.col("sale_date").isNotNull())
+                               .select("item_id", "sale_date", F.col("item_price").alias("value")),
+                               ["item_id", "sale_date"], [0.5], ["price"]).select("item_id", "sale_date", "price")
+    found = asof.latest_before(dated, daily, ["item_id"], "sale_date", ["price"])
+    return found.select(*rows.columns, F.col("last_sale_date").alias("last_date"), "last_price")
+
+
+def price_anomaly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales with a negative or infinite price, or one ten times the item's median that month or a tenth of it.
+
+    Such prices are mostly typing errors and would spoil a chart.
+    """
+    rows, keys = sales(spark, tables_dir), ["item_id", "date_block_num"]
+    price = F.col("item_price")
+    positive = price.isNotNull() & ~F.isnan(price) & (price > 0) & (price < float("inf"))
+    medians = discrete_quantiles(rows.filter(positive).select(*keys, price.alias("value")), keys, [0.5], ["median_price"])
+    priced = join_model(rows, workspace.stored(medians.select(*keys, "median_price")), keys, "left")
+    ratio = F.col("ratio")
+    odd = (price < 0) | (price == float("inf")) | (ratio >= 10) | (ratio <= 0.1)
+    return (priced.withColumn("ratio", price / F.col("median_price")).filter(~F.isnan(price) & F.coalesce(odd, F.lit(False)))
+            .select(*rows.columns, "median_price", "ratio"))

@@ -45,3 +45,30 @@ select g.shop_id, g.item_id, g.date_block_num, coalesce(u.units, 0) as units,
 from g left join u on g.shop_id is not distinct from u.shop_id and g.item_id = u.item_id and g.date_block_num = u.date_block_num
 window w as (partition by g.shop_id, g.item_id order by g.date_block_num)
 """
+
+LAST_KNOWN_PRICE_SQL = r"""
+with d as (
+  select *, case when regexp_full_match(date, '[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}')
+                 then try_strptime(date, '%d.%m.%Y')::date end as sale_date from daily_sales),
+p as (
+  select item_id, sale_date, item_price,
+         row_number() over (partition by item_id, sale_date order by item_price) as i,
+         count(*) over (partition by item_id, sale_date) as n
+  from d where sale_date is not null and not isnan(item_price) and item_price >= 0),
+m as (select item_id, sale_date, item_price from p where i = (n + 1) // 2)
+select d.* exclude (sale_date), m.sale_date as last_date, m.item_price as last_price
+from d asof left join m on d.item_id = m.item_id and d.sale_date > m.sale_date
+"""
+
+PRICE_ANOMALIES_SQL = """
+with p as (
+  select item_id, date_block_num, item_price,
+         row_number() over (partition by item_id, date_block_num order by item_price) as i,
+         count(*) over (partition by item_id, date_block_num) as n
+  from daily_sales where item_price > 0 and isfinite(item_price)),
+m as (select item_id, date_block_num, item_price as median_price from p where i = (n + 1) // 2)
+select s.*, median_price, item_price / median_price as ratio
+from daily_sales s left join m using (item_id, date_block_num)
+where not isnan(item_price) and (item_price < 0 or isinf(item_price) or item_price / median_price >= 10
+                                 or item_price / median_price <= 0.1)
+"""

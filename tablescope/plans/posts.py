@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablescope import workspace
 from tablescope.functions.labels import label_name
 from tablescope.functions.text import clean_text, tokenize, words
-from tablescope.operators import classify, cluster, distributions, prepare, text
+from tablescope.operators import classify, cluster, distributions, prepare, spelling, text
+from tablescope.operators.joins import join_model
 from tablescope.sources.csv import write_result
 from tablescope.sources.tables import read_table
 
@@ -252,3 +253,31 @@ def emergency_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (messages.select("post_id", place_name(F.col("location")).alias("place")).join(scored, "post_id")
             .groupBy("place").agg(F.count(F.lit(1)).alias("n_posts"), dangerous.alias("n_dangerous"),
                                   (dangerous / F.count(F.lit(1))).alias("share")))
+
+
+def place_spelling_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place of labelled and unlabelled messages with its number of messages and the place it may be a misspelling of."""
+    place = place_name(F.col("location")).alias("name")
+    places = posts(spark, tables_dir).select(place).union(unlabelled(spark, tables_dir).select(place))
+    counted = workspace.stored(places.filter("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("n")))
+    return spelling.likely_names(counted).select(F.col("name").alias("place"), F.col("n").alias("n_posts"),
+                                                 F.col("likely").alias("likely_place"))
+
+
+def duplicate_posts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Messages whose text, but for case and white space, also occurs under another label.
+
+    Saves ``<out>/summary``: how many messages have a repeated text, how many of these are contradicted, and the share.
+    """
+    out = out_dir or workspace.fresh_dir(spark, "duplicate-posts")
+    rows = posts(spark, tables_dir).select("post_id", "target", "text", F.concat_ws(" ", tokenize(F.lower("text"))).alias("same"))
+    counts = rows.groupBy("same", "target").agg(F.count(F.lit(1)).alias("n"), F.min("post_id").alias("first"))
+    # One entry per label.
+    texts = workspace.stored(counts.groupBy("same").agg(F.collect_list(F.struct("target", "n")).alias("labels"), F.sum("n").alias("total"),
+                                                        F.min("first").alias("first_post_id")).filter("total > 1"))
+    contradicted = F.coalesce(F.sum(F.when(F.size("labels") > 1, F.col("total"))), F.lit(0))
+    write_result(texts.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("n_repeated"), contradicted.alias("n_contradicted"))
+                 .withColumn("share", F.try_divide("n_contradicted", "n_repeated")), f"{out}/summary")
+    n_same = F.filter("labels", lambda x: x["target"].eqNullSafe(F.col("target")))[0]["n"]
+    return (join_model(rows, texts.filter(F.size("labels") > 1), "same")
+            .select("post_id", "target", "text", "first_post_id", n_same.alias("n_same"), (F.col("total") - n_same).alias("n_other")))

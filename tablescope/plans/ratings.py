@@ -37,7 +37,7 @@ def movie_recommendation_job(spark: SparkSession, tables_dir: str, out_dir: str
         F.col("user_id").alias("user"), F.col("movie_id").alias("item"), "rating",
         (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % 100 < 30).alias("held_out"))
     pairs = workspace.stored(pairs)
-    model = recommend.deviations(pairs.filter("not held_out"))
+    model = recommend.fit(pairs.filter("not held_out"))
     write_result(recommend.recommend(model, pairs).withColumnsRenamed({"user": "user_id", "item": "movie_id"}),
                  f"{out}/recommendations")
     return recommend.predict(model, pairs.filter("held_out")).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablescope import workspace
 from tablescope.plans.posts import fit_danger_model
 from tablescope.sources.csv import write_result
-from tablescope.streaming import scoring, totals
+from tablescope.streaming import scoring, sessions, totals
 from tablescope.streaming.sinks import ANY_AGE
 
 
@@ -41,3 +41,11 @@ def streaming_posts_scoring(spark: SparkSession, tables_dir: str, out_dir: str |
     q = scoring.start_scoring(spark, source, model, f"{out}/scored", f"{out}/checkpoint")
     q.awaitTermination()
     return scoring.scored_so_far(spark, f"{out}/scored")
+
+
+def streaming_user_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions of all users, events less than 30 minutes apart, after the event stream has caught up."""
+    out = out_dir or workspace.fresh_dir(spark, "user-sessions")
+    q = sessions.start_user_sessions(spark, table_stream(spark, tables_dir, "events"), f"{out}/sessions", f"{out}/checkpoint")
+    q.awaitTermination()
+    return sessions.current_user_sessions(spark, f"{out}/sessions")

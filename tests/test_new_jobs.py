@@ -15,6 +15,8 @@ from tests.oracle import assert_same_rows, duckdb_over
 CASES = [(history.item_price_history, history_sql.PRICE_HISTORY_SQL),
          (history.sales_cleaning_job, history_sql.CLEANED_SALES_SQL),
          (history.demand_history_job, history_sql.DEMAND_HISTORY_SQL),
+         (history.last_known_price_job, history_sql.LAST_KNOWN_PRICE_SQL),
+         (history.price_anomaly_job, history_sql.PRICE_ANOMALIES_SQL),
          (survey.survey_null_density, survey_sql.NULL_DENSITY_SQL)]
 
 
@@ -73,7 +75,7 @@ def test_predicted_ratings_beat_the_mean(spark, data_dir, tmp_path):
 
 def test_recommended_items_are_the_best_unrated(spark):
     rated = spark.createDataFrame([(u, i, float(i)) for u in (1, 2) for i in range(5)] + [(3, 4, 4.0)], "user int, item int, rating double")
-    got = {(r.user, r["rank"]): r.item for r in recommend.recommend(recommend.deviations(rated), rated, 2).collect()}
+    got = {(r.user, r["rank"]): r.item for r in recommend.recommend(recommend.fit(rated), rated, 2).collect()}
     assert got == {(3, 1): 3, (3, 2): 2}
 
 
