@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablescope import workspace
 from tablescope.functions.dates import parse_date
-from tablescope.operators import asof, profile
+from tablescope.operators import asof, dependencies, levels, profile, running
 from tablescope.operators.joins import join_model
 from tablescope.operators.quantiles import discrete_quantiles
 from tablescope.plans.sales import sales
@@ -101,3 +101,28 @@ def price_anomaly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     odd = (price < 0) | (price == float("inf")) | (ratio >= 10) | (ratio <= 0.1)
     return (priced.withColumn("ratio", price / F.col("median_price")).filter(~F.isnan(price) & F.coalesce(odd, F.lit(False)))
             .select(*rows.columns, "median_price", "ratio"))
+
+
+def price_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which an item's monthly median price moved to a new lasting level, with the levels."""
+    prices = item_price_history(spark, tables_dir).filter((F.col("price") > 0) & (F.col("price") < float("inf")))
+    found = levels.level_changes(prices, "item_id", "date_block_num", "price")
+    return found.withColumnsRenamed({"n_entries": "n_months", "changes": "change_months"})
+
+
+def column_dependencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of sales columns that identify a row or determine another column, but for 1% of the distinct rows."""
+    return dependencies.column_dependencies(sales(spark, tables_dir))
+
+
+def running_profile_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile of the sales columns after each month, from summaries saved in ``<out>/state``.
+
+    The last month is taken up on its own, as a monthly run would do it.
+    """
+    out = out_dir or workspace.fresh_dir(spark, "running-profile")
+    rows, columns, month = sales(spark, tables_dir), ["shop_id", "item_id", "item_price", "item_cnt_day"], F.col("date_block_num")
+    last = rows.agg(F.max(month)).first()[0]
+    for part in ((month < last, month == last) if last is not None else (F.lit(False),)):
+        running.take_up(rows.filter(part), "date_block_num", columns, f"{out}/state")
+    return running.profiles(spark, f"{out}/state").withColumnRenamed("period", "date_block_num")

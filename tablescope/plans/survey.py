@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.operators import association, columns, profile
+from tablescope.operators import association, columns, itemsets, profile
 from tablescope.sources.tables import read_table
 
 # The one-way questions, and the questions crossed against wake time.
@@ -67,3 +67,9 @@ def survey_association(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chi-squared and Cramér's V of every pair of survey questions."""
     df = survey(spark, tables_dir)
     return association.association(df, df.columns[1:], NO_ANSWER)
+
+
+def frequent_answer_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of answers that at least 2% of respondents share, and how they compare with chance."""
+    answers = survey(spark, tables_dir)
+    return itemsets.frequent_answers(answers, [c for c in answers.columns if c != "respondent_id"], NO_ANSWER)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablescope.operators.columns import col
 from tablescope.sources.upload import CSV_OR_TXT
 
 # Keep text exactly as written: no trimming on either side.
@@ -13,13 +15,44 @@ _EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 _NEVER_TEXT = "\u0000\u0001"
 
 
+# What every value of a column must look like, from the narrowest type on. Numbers beyond 64 bits are doubles.
+_TYPE_PATTERNS = {
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?(NaN|Infinity|[Ii]nf)",
+    "boolean": "(?i:true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?",
+}
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """One headed comma-separated file (or folder of them), types inferred from the values.
 
-    Inference is an extra pass over the data; prefer :func:`read_csv_typed` with a
-    declared schema for large inputs.
+    A column is int, bigint, double, boolean, date, timestamp or string: the first that all its non-empty values are
+    written as. Times without a date and months without a day stay text. Empty fields are null. Inference is an extra pass
+    over the data; prefer :func:`read_csv_typed` with a declared schema for large inputs.
     """
-    return spark.read.options(header="true", inferSchema="true", **_EXACT_TEXT).csv(path)
+    text = spark.read.options(header="true", escape='"', **_EXACT_TEXT).csv(path)
+    if not text.columns:
+        return text
+
+    def fits(c: str, kind: str) -> Column:
+        """Whether a value is written as the type and has a place in it."""
+        value = col(c)
+        well = value.rlike(f"^({_TYPE_PATTERNS['bigint' if kind == 'int' else kind]})$")
+        return F.every(value.isNull() | well & (F.lit(True) if kind == "double" else value.try_cast(kind).isNotNull()))
+
+    kinds = ["int", *_TYPE_PATTERNS]
+    judged = text.agg(*[F.array(F.count(col(c)) > 0, *[fits(c, kind) for kind in kinds]) for c in text.columns]).first()
+    chosen = {c: next((k for k, fit in zip(kinds, fit_ if filled else []) if fit), "string")
+              for c, (filled, *fit_) in zip(text.columns, judged)}
+    return text.select(*[_typed(col(c), chosen[c]).alias(c) for c in text.columns])
+
+
+def _typed(value: Column, kind: str) -> Column:
+    if kind != "double":
+        return value.cast(kind)
+    return F.regexp_replace(value, "(?i)inf$", "Infinity").cast("double")
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:

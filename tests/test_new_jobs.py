@@ -113,3 +113,12 @@ def test_whiskers_and_tied_tops_by_hand(spark):
     sold = spark.createDataFrame([("s", "a", 5.0), ("s", "b", 2.0), ("s", "b", 3.0), ("s", "c", 4.0)], "shop string, item string, n double")
     top = distributions.top_n_per_group(sold, "shop", "item", "n", 1).collect()
     assert sorted((r.item, r["rank"]) for r in top) == [("a", 1), ("b", 1)]
+
+
+def test_inference_takes_no_time_or_month_for_a_date(spark, tmp_path):
+    (tmp_path / "x.csv").write_text('time,month,at,far,quoted,after,none,bad\n09:30,2013-01,2020-01-02T03:04:05,99999999999999999999,'
+                                    '"a ""b"" c, d",1,,2020-02-30\n10:00,2013-02,2020-01-02,1,x,2,,2020-01-01\n')
+    df = read_csv(spark, str(tmp_path / "x.csv"))
+    assert [t for _, t in df.dtypes] == ["string", "string", "timestamp", "double", "string", "int", "string", "string"]
+    first = df.first()
+    assert (first.time, first.month, first.quoted, first.after, first.none) == ("09:30", "2013-01", 'a "b" c, d', 1, None)
