@@ -1,11 +1,16 @@
 """K-means over TF-IDF vectors, centroid summaries and nearest-centroid assignment.
 
 Documents and centroids are tables in long form, ``(id, term, weight)`` and ``(cluster, term,
-weight)``. Comparing them is a join on term, never a dense matrix over the vocabulary.
+weight)``. While k-means runs, documents stay where they are, each with all its terms in one row, and only centroids and
+the sums of each task's documents move. Centroids too large for that are compared by a join on term.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from tablescope.workspace import stored
 
 # Scores of unit vectors that differ by less count as equal.
 SAME_DISTANCE = 1e-9
+# Centroids with up to so many weights together (32 MB) travel to the tasks.
+CARRIED_WEIGHTS = 1 << 22
 
 
 def _nearest(weights: DataFrame, members: DataFrame, centroids: DataFrame, id_col: str, k: int) -> DataFrame:
@@ -38,15 +45,20 @@ def kmeans_fit(weights: DataFrame, members: DataFrame, id_col: str, k: int = 2,
     """Euclidean k-means on TF-IDF weights: converged centroids and the cluster of every member.
 
     ``weights`` is ``(id, term, weight)`` and ``members`` has every document's id, those
-    without terms included. Documents and centroids stay in long form, and each round is a join
-    on term and two sums, so nothing grows on the driver. A run starts from ``k`` documents picked by
+    without terms included. A run starts from ``k`` documents picked by
     hash of ``seed`` and id, and ends when no document changes its cluster. If a cluster runs empty or
     ``max_iter`` rounds aren't enough, another start is tried. Clusters are numbered by their
     smallest id. Returns ``(cluster, term, weight)`` and ``(id, cluster)``.
     """
     weights, members = stored(weights), stored(members.select(col(id_col)))
+    terms = stored(weights.select("term").distinct())
+    packed = PackedDocuments(weights, members, terms, id_col, k) if terms.count() * k <= CARRIED_WEIGHTS else None
     for start in range(tries):
         drawn = weights.select(col(id_col)).distinct().orderBy(F.xxhash64(F.lit(seed), F.lit(start), col(id_col)), col(id_col)).limit(k)
+        if packed:
+            if (found := packed.converged(drawn, max_iter)) is not None:
+                return _by_first_member(packed.as_table(found), packed.assigned(found), id_col)
+            continue
         first = stored(drawn.select(col(id_col), (F.row_number().over(Window.orderBy(col(id_col))) - 1).alias("cluster")))
         centroids = weights.join(first, id_col).select("cluster", "term", "weight")
         before = members.withColumn("cluster", F.lit(-1))
@@ -63,6 +75,96 @@ def kmeans_fit(weights: DataFrame, members: DataFrame, id_col: str, k: int = 2,
     raise ValueError(f"no start of {tries} led to {k} clusters that hold still")
 
 
+class PackedDocuments:
+    """One row per document with terms, whose terms are numbers into dense centroids."""
+
+    def __init__(self, weights: DataFrame, members: DataFrame, terms: DataFrame, id_col: str, k: int):
+        self.id_col, self.k, self.members = id_col, k, members
+        self.terms = stored(terms.withColumn("number", F.row_number().over(Window.orderBy("term")) - 1))
+        self.size = self.terms.count()
+        self.rows = stored(weights.join(self.terms, "term").groupBy(col(id_col).alias("id")).agg(
+            F.collect_list("number").alias("numbers"), F.collect_list("weight").alias("weights")))
+        self.without_terms = members.count() - self.rows.count()
+
+    def converged(self, drawn: DataFrame, max_iter: int) -> np.ndarray | None:
+        """Centroids at the means of their documents, from the ``drawn`` documents on; None if one runs empty or they don't settle."""
+        first = self.rows.join(drawn.select(col(self.id_col).alias("id")), "id").orderBy("id").collect()
+        now, before = np.zeros((self.k, self.size)), None
+        if len(first) < self.k:
+            return None
+        for i, row in enumerate(first):
+            now[i, row["numbers"]] = row["weights"]
+        for _ in range(max_iter):
+            sums, sizes, moved = self.sums(now, before)
+            if not sizes.all():
+                return None
+            if before is not None and not moved:
+                return now
+            now, before = sums / sizes[:, None], now
+        return None
+
+    def sums(self, centroids: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
+        """The sum and number of each cluster's documents, and how many were in another cluster ``before``."""
+        k, size = self.k, self.size
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(k * size + k + 1)
+            for batch in batches:
+                if batch.num_rows:
+                    cluster = nearest(batch, centroids)
+                    lengths, numbers, weights = _entries(batch)
+                    total[:k * size] += np.bincount(np.repeat(cluster, lengths) * size + numbers, weights, k * size)
+                    total[k * size:-1] += np.bincount(cluster, minlength=k)
+                    total[-1] += 0 if before is None else (cluster != nearest(batch, before)).sum()
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "total"])
+
+        found = self.rows.mapInArrow(add, "at bigint, total double").groupBy("at").agg(F.sum("total").alias("total")).toArrow()
+        total = np.zeros(k * size + k + 1)
+        total[found.column("at").to_numpy()] = found.column("total").to_numpy()
+        sizes = total[k * size:-1]
+        sizes[self.of_zero(centroids)] += self.without_terms
+        return total[:k * size].reshape(k, size), sizes, int(total[-1])
+
+    @staticmethod
+    def of_zero(centroids: np.ndarray) -> int:
+        """The cluster of documents without terms."""
+        return int(_first_best(-(centroids ** 2).sum(axis=1)[None] / 2)[0])
+
+    def assigned(self, centroids: np.ndarray) -> DataFrame:
+        """Every member's cluster."""
+        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nearest(batch, centroids), pa.int32())], ["id", "cluster"])
+
+        found = self.rows.mapInArrow(assign, f"id {self.rows.schema['id'].dataType.simpleString()}, cluster int")
+        return stored(self.members.join(found.withColumnRenamed("id", self.id_col), self.id_col, "left").select(
+            col(self.id_col), F.coalesce("cluster", F.lit(self.of_zero(centroids))).alias("cluster")))
+
+    def as_table(self, centroids: np.ndarray) -> DataFrame:
+        """``(cluster, term, weight)`` of the weights that aren't zero."""
+        cluster, number = np.nonzero(centroids)
+        table = pa.table({"cluster": pa.array(cluster, pa.int32()), "number": pa.array(number, pa.int32()), "weight": centroids[cluster, number]})
+        return self.terms.sparkSession.createDataFrame(table).join(self.terms, "number").select("cluster", "term", "weight")
+
+
+def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    numbers = batch.column("numbers")
+    return numbers.value_lengths().to_numpy(), numbers.flatten().to_numpy(), batch.column("weights").flatten().to_numpy()
+
+
+def _first_best(scores: np.ndarray) -> np.ndarray:
+    return (scores >= scores.max(axis=1, keepdims=True) - SAME_DISTANCE).argmax(axis=1)
+
+
+def nearest(batch: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:
+    """The nearest centroid of packed documents; near-equal distances go to the smaller one."""
+    lengths, numbers, weights = _entries(batch)
+    products = np.add.reduceat(centroids[:, numbers] * weights, np.cumsum(lengths) - lengths, axis=1)
+    return _first_best(products.T - (centroids ** 2).sum(axis=1) / 2)
+
+
 def _by_first_member(centroids: DataFrame, assigned: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
     """Number clusters by their smallest id."""
     first = assigned.groupBy("cluster").agg(F.min(col(id_col)).alias("_first"))

@@ -1,8 +1,9 @@
 """Which columns identify a row and which determine others, found level by level in the lattice of column sets.
 
-For every set of columns of a level, rows are counted per combination of values, all sets in one aggregate. The
-counts of a set say how far it is from a key, and, summed up without one of its columns, how far the others are from
-determining that column. What a smaller set identifies or determines is not looked at again.
+For every set of columns of a level, the different combinations of values are counted, all sets in one aggregate. That
+says how far a set is from a key. It also rules out most dependencies: each combination that a column adds to those of
+the others takes at least one exception. Only for what is left, rows are counted per combination. What a smaller
+set identifies or determines is not looked at again.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def column_dependencies(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
     def settled(known, columns: frozenset[int]) -> bool:
         return any(smaller <= columns for smaller in known)
 
+    distinct: dict[frozenset[int], int] = {frozenset(): min(total, 1)}
     if total - 1 <= tolerance * total:
         keys[frozenset()] = max(total - 1, 0)
     for level in range(1, size + 1):
@@ -40,13 +42,16 @@ def column_dependencies(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
         sets = [s for s in sets if open_[s] or not settled(keys, s)]
         if not sets or not total:
             break
-        counted = stored(_counts(rows, names, sets))
-        distinct = {r["set"]: r["n"] for r in counted.groupBy("set").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for i, s in enumerate(sets):
-            if not settled(keys, s) and total - distinct[i] <= tolerance * total:
-                keys[s] = total - distinct[i]
-        wanted = [F.struct(F.lit(i).alias("set"), F.lit(c).alias("dependent")) for i, s in enumerate(sets) for c in open_[s]]
-        if wanted:
+        for i, n in _counts(rows, names, sets).groupBy("set").agg(F.count(F.lit(1))).collect():
+            distinct[sets[i]] = n
+        for s in sets:
+            if not settled(keys, s) and total - distinct[s] <= tolerance * total:
+                keys[s] = total - distinct[s]
+        left = [(s, c) for s in sets for c in open_[s] if distinct[s] - distinct.get(s - {c}, total) <= tolerance * total]
+        if left:
+            sets = list(dict.fromkeys(s for s, _ in left))
+            wanted = [F.struct(F.lit(sets.index(s)).alias("set"), F.lit(c).alias("dependent")) for s, c in left]
+            counted = _counts(rows, names, sets)
             for i, c, kept in _most_agreeing(counted, names, wanted).collect():
                 if total - kept <= tolerance * total:
                     found[sets[i] - {c}, c] = total - kept

@@ -230,6 +230,8 @@ def post_records(lines: DataFrame) -> DataFrame:
     alike, and the line settles the matter, or the line keeps or swaps the case it starts in.
     The state after a line is that of the last line that settled it, swapped as often as lines
     since then swap. Returns ``(file_name, line_no, record, balanced)`` with the first line's number.
+
+    A quote that never closes takes in the rest of its file; each of these lines is a row of its own, not ``balanced``.
     """
     fresh, resumed = (_read_parts(F.col("line"), begin)["state"] == QUOTED for begin in (BEGIN, RESUME))
     read = lines.select("*", fresh.alias("_fresh"), resumed.alias("_resumed"))
@@ -249,12 +251,15 @@ def post_records(lines: DataFrame) -> DataFrame:
     ended = _running(ended, "_records", F.sum("_end").over(split), F.sum("_end"),
                      lambda w: F.coalesce(F.sum("_total").over(w), F.lit(0)))
     record = F.col("_records") + F.col("_local") - F.col("_end")
-    return ended.withColumn("_rec", record).groupBy("file_name", "_rec").agg(
+    closed = ended.groupBy("file_name").agg(F.sum("_end").alias("_closed"))
+    ended = ended.withColumn("_rec", record).join(closed, "file_name")
+    unclosed_line = F.when(F.col("_rec") >= F.col("_closed"), F.col("line_no")).alias("_unclosed")
+    return ended.groupBy("file_name", "_rec", unclosed_line).agg(
         F.min("line_no").alias("line_no"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))),
                                  lambda s: s["line"]), "\n").alias("record"),
         (F.max("_end") == 1).alias("balanced"),
-    ).drop("_rec")
+    ).drop("_rec", "_unclosed")
 
 
 def parse_posts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

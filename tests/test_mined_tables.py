@@ -8,7 +8,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.operators import dependencies, itemsets, levels, running
+from tablescope.operators import cluster, dependencies, itemsets, levels, running
 from tablescope.plans import history, sales, survey
 from tablescope.sources.tables import read_table
 
@@ -124,3 +124,16 @@ def test_short_running_profiles_are_exact(spark, tmp_path):
     assert got == {1: (0, 1, 0, None, None, None, None, None), 2: (7, 1, 7, 0.0, 1.0, 3.0, 5.0, 6.0)}
     with pytest.raises(ValueError):
         running.take_up(rows.filter("m = 2"), "m", ["v"], f"{tmp_path}/s")
+
+
+def test_clusters_are_the_same_with_joined_centroids(spark, monkeypatch):
+    source = random.Random(1)
+    weights = spark.createDataFrame([(d, f"t{t}", source.random() + 2 * (d % 2 == t % 2)) for d in range(40) for t in source.sample(range(12), 4)],
+                                    "id long, term string, weight double")
+    members = spark.range(43)  # three without terms
+    found = []
+    for carried in (cluster.CARRIED_WEIGHTS, 0):
+        monkeypatch.setattr(cluster, "CARRIED_WEIGHTS", carried)
+        centroids, assigned = cluster.kmeans_fit(weights, members, "id", k=2)
+        found.append(({(r.cluster, r.term): pytest.approx(r.weight) for r in centroids.collect()}, {r.id: r.cluster for r in assigned.collect()}))
+    assert found[0] == found[1] and len(found[0][1]) == 43

@@ -86,3 +86,12 @@ def test_streamed_totals_of_a_folder_equal_those_of_a_file(spark, data_dir, tmp_
     from_file = streams.streaming_shop_month_totals(spark, f"{data_dir}/sf0.001").collect()
     from_folder = streams.streaming_shop_month_totals(spark, f"{tmp_path}/folder").collect()
     assert sorted(map(str, from_file)) == sorted(map(str, from_folder)) and from_file
+
+
+def test_unclosed_quote_leaves_lines_apart(spark):
+    # Made up: a message file whose third record opens a quote that never closes.
+    text = ["id,keyword,location,text,target", '1,,,"two', 'lines",1', '2,,,"never closed,0', "3,,,x,1", "4,,,y,0"]
+    lines = spark.createDataFrame([("f", i // 3, i + 1, x) for i, x in enumerate(text)], "file_name string, _blk int, line_no int, line string")
+    rows, rest = upload.parse_posts(lines)
+    assert [(r.line_no, r.text) for r in rows.collect()] == [(2, "two\nlines")]
+    assert sorted((r.line_no, r.record, r.reason) for r in rest.collect()) == [(i + 1, text[i], "unterminated quote") for i in (3, 4, 5)]
