@@ -36,8 +36,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Every non-blank line: document, ``place`` among its non-blank lines, ``line`` (from 0), two hashes, ``words``."""
     trimmed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(
         i.alias("line"), F.btrim(x, F.lit(" \t\r\f\u000b")).alias("content")))
+    # The text's hash comes first, or it would be worked out again for every line.
     held = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
-                       F.posexplode(F.filter(trimmed, lambda x: x["content"] != "")).alias("place", "it"))
+                       F.filter(trimmed, lambda x: x["content"] != "").alias("held"))
+    held = held.select(*DOCUMENT, F.posexplode("held").alias("place", "it"))
     return held.select(*DOCUMENT, "place", "it.line", F.xxhash64("it.content").alias("hash"),
                        F.xxhash64(F.lit(1), "it.content").alias("hash2"), word_count(F.col("it.content")).alias("words"))
 
@@ -95,14 +97,19 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     Other columns come through whatever their names; one called ``lines_deleted`` is replaced.
     """
+    # Whether each line goes, up to the last that does, so that a line is looked up by its number.
+    none, each = F.lit(-1), F.array_sort("gone")
+    marks = F.flatten(F.zip_with(F.concat(F.array(none), F.slice(each, 1, F.size("gone") - 1)), each, lambda before, line:
+                                 F.concat(F.array_repeat(F.lit(False), line - before - 1), F.array(F.lit(True)))))
     gone = repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), F.col("gone").alias("gone_lines"))
+        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key"), marks.alias("gone_marks"),
+        F.size("gone").alias("n_gone"))
     row = docs.select(F.struct(*map(col, docs.columns)).alias("row"))
     found = row.join(gone, F.col("row.doc_id").cast("long").eqNullSafe(F.col("gone_id"))
                      & (F.xxhash64("row.text") == F.col("gone_key")), "left")
     kept = F.array_join(F.filter(F.split("row.text", "\n"),
-                                 lambda x, i: ~F.array_contains("gone_lines", i)), "\n")
-    text = F.when(F.col("gone_lines").isNull(), F.col("row.text")).when(kept.rlike(r"\S"), kept).otherwise("")
+                                 lambda x, i: ~F.coalesce(F.get("gone_marks", i), F.lit(False))), "\n")
+    text = F.when(F.col("n_gone").isNull(), F.col("row.text")).when(kept.rlike(r"\S"), kept).otherwise("")
     return found.select(*[text.alias(c) if c == "text" else F.col(f"row.{quote(c)}")
                           for c in docs.columns if c != "lines_deleted"],
-                        F.coalesce(F.array_size("gone_lines"), F.lit(0)).alias("lines_deleted"))
+                        F.coalesce("n_gone", F.lit(0)).alias("lines_deleted"))

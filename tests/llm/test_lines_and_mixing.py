@@ -45,6 +45,13 @@ def test_lines_of_odd_documents(spark):
     assert line_runs.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_many_repeated_lines_in_one_text(spark):
+    text = "\n".join(["one two three four five six"] * 20_000)
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\nmine")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines_deleted) for r in line_runs.without_repeated_lines(docs).collect()}
+    assert got == {1: ("one two three four five six", 19_999), 2: ("mine", 20_000)}
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 100, 1.0), (None, 0, 5.0)],
                                   "source string, source_size long, weight double")
