@@ -16,6 +16,8 @@ from tablescope.sources.tables import read_table
 # Classifier settings: add-half smoothing, words in at least five training messages.
 SMOOTHING = 0.5
 MIN_DF = 5
+# Labels are reviewed by models that leave out one of so many parts.
+REVIEW_FOLDS = 5
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,6 +134,20 @@ def posts_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return classify.classification_report(scored)
 
 
+def label_review_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every labelled message scored by a classifier that learned from the other four fifths of them.
+
+    Saves ``<out>/doubtful``: messages whose prediction contradicts their label, with text, the least likely label first.
+    """
+    out = out_dir or workspace.fresh_dir(spark, "label-review")
+    fold = prepare.hash_bucket(F.col("post_id"), buckets=REVIEW_FOLDS)
+    scored = workspace.stored(classify.nb_cross_predict(word_lists(spark, tables_dir), "post_id", fold, REVIEW_FOLDS,
+                                                        smoothing=SMOOTHING, min_df=MIN_DF))
+    doubtful = scored.filter("prediction <> label").join(posts(spark, tables_dir).select("post_id", "text"), "post_id")
+    write_result(doubtful.orderBy("label_prob", "post_id"), f"{out}/doubtful")
+    return scored
+
+
 def score_unlabelled(model: DataFrame, messages: DataFrame) -> DataFrame:
     """``(post_id, prediction, label_name)`` for messages ``(post_id, text)``."""
     docs = messages.select("post_id", words(F.col("text")).alias("tokens"))
