@@ -24,8 +24,10 @@ from tablescope.workspace import stored
 ITEM_DAMPING, USER_DAMPING, DEVIATION_ROUNDS = 5.0, 7.0, 2
 # Factors are held near zero by a fixed weight and one per rating.
 FACTORS, FIXED_WEIGHT, RATING_WEIGHT, FACTOR_ROUNDS = 4, 2.0, 0.2, 3
-# Ids whose factors travel together, ratings in a pack, and users that are scored at once.
-BLOCK_IDS, PACK_RATINGS, USERS_AT_ONCE = 1 << 14, 1 << 16, 512
+# Ids whose factors travel together, ratings in a pack, ratings that a task packs at once, users that are scored at once, and those of a task.
+BLOCK_IDS, PACK_RATINGS, HELD_RATINGS, USERS_AT_ONCE, USERS_PER_TASK = 1 << 14, 1 << 16, 1 << 21, 512, 2048
+# Up to so many blocks of items (50 MB) are sent to every executor.
+SENT_BLOCKS = 64
 
 
 @dataclass
@@ -73,7 +75,8 @@ def _blocks(ids: DataFrame) -> int:
 
 
 def _block(id_: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(id_), F.lit(blocks)).cast("int")
+    # Integers of other widths have other hashes.
+    return F.pmod(F.xxhash64(id_.cast("long")), F.lit(blocks)).cast("int")
 
 
 def _one_row(values: pa.Array) -> pa.ListArray:
@@ -82,18 +85,32 @@ def _one_row(values: pa.Array) -> pa.ListArray:
 
 
 def packed(ratings: DataFrame, known: str, wanted: str) -> tuple[DataFrame, int]:
-    """Ratings in packs of one block of ``known`` ids each, made where the rows are; and the number of blocks."""
+    """Ratings in packs of one block of ``known`` ids each, made where the rows are; and the number of blocks.
+
+    Each pack meets all factors of its block, so a task fills its packs from many batches.
+    """
     blocks = _blocks(ratings.select(known).distinct())
 
+    def packs(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(held).sort_by([("block", "ascending"), ("wanted", "ascending")]).combine_chunks()
+        block, *values = (c.combine_chunks() for c in rows.columns)
+        found, starts = np.unique(block.to_numpy(), return_index=True)
+        for b, start, end in zip(found, starts, [*starts[1:], len(block)]):
+            for i in range(start, end, PACK_RATINGS):
+                part = [v.slice(i, min(PACK_RATINGS, end - i)) for v in values]
+                yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *map(_one_row, part)], ["block", "known", "wanted", "left"])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            block = batch.column(0).to_numpy()
-            for b in np.unique(block):
-                rows = batch.take(pa.array(np.flatnonzero(block == b)))
-                for i in range(0, rows.num_rows, PACK_RATINGS):
-                    part = rows.slice(i, PACK_RATINGS).sort_by("wanted")
-                    yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), *map(_one_row, part.columns[1:])],
-                                                     ["block", "known", "wanted", "left"])
+            if batch.num_rows:
+                held.append(batch)
+                size += batch.num_rows
+            if size >= HELD_RATINGS:
+                yield from packs(held)
+                held, size = [], 0
+        if held:
+            yield from packs(held)
 
     rows = ratings.select(_block(F.col(known), blocks).alias("block"), F.col(known).cast("long").alias("known"),
                           F.col(wanted).cast("long").alias("wanted"), F.col("left").cast("double"))
@@ -188,9 +205,12 @@ def recommend(model: Model, rated: DataFrame, n: int = 10) -> DataFrame:
                                                   pa.array(found[free])], ["user", "item", "prediction"])
 
     mean = model.mean
-    met = (users.mapInArrow(together, f"users array<{row}>")
-           .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(items, "block").select("users", "items"))
-    found = met.mapInArrow(best, "user bigint, item bigint, prediction double")
+    # Users are few bytes but much work, so their number decides how many tasks there are.
+    tasks = rated.select("user").distinct().count() // USERS_PER_TASK + 1
+    packs = (users.repartition(tasks, "user").mapInArrow(together, f"users array<{row}>")
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
+    met = packs.join(F.broadcast(items), "block") if blocks <= SENT_BLOCKS else join_model(packs, items, "block")
+    found = met.select("users", "items").mapInArrow(best, "user bigint, item bigint, prediction double")
     order = Window.partitionBy("user").orderBy(F.col("prediction").desc(), "item")
     types = {c: rated.schema[c].dataType for c in ("user", "item")}
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)

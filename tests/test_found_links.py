@@ -109,3 +109,12 @@ def test_items_without_training_ratings_can_be_recommended(spark, tastes):
     assert {r.item for r in rows if r.user == 1} >= {99} and not [r for r in rows if r.user == 0 and r.item == 99]
     taken = {(r.user, r.item) for r in rated.collect()}
     assert {(r.user, r.item) for r in rows} == {(u, i) for u in range(60) for i in [*range(40), 99]} - taken
+
+
+def test_predictions_do_not_depend_on_the_number_of_blocks(spark, tastes, monkeypatch):
+    def predictions():
+        return {(r.user, r.item): r.prediction for r in recommend.predict(recommend.fit(tastes), tastes).collect()}
+
+    whole = predictions()
+    monkeypatch.setattr(recommend, "BLOCK_IDS", 7)
+    assert predictions() == pytest.approx(whole, abs=1e-9)
