@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 
 # File streams take files with modification times this far behind the newest one, which is all of them.
 ANY_AGE = "36500d"
+# New files that one batch takes together. Every batch has a fixed cost, so their number must not follow that of small files.
+BATCH_BYTES = 1 << 28
 
 
 def batch_path(out_dir: str, batch_id: int) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablescope.sources.upload import CSV_OR_TXT, lines_of_headed_files, number_lines, parse_sales
 from tablescope.sources.upload import SALES_HEADER
-from tablescope.streaming.sinks import ANY_AGE, all_batches, has_batches, write_batch
+from tablescope.streaming.sinks import ANY_AGE, BATCH_BYTES, all_batches, has_batches, write_batch
 
 ROWS_SCHEMA = ("file_name string, line_no int, date string, date_block_num int, shop_id int, item_id int, "
                "item_price double, item_cnt_day double")
@@ -21,11 +21,16 @@ QUARANTINE_SCHEMA = "file_name string, line_no int, line string, reason string"
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Line stream of the .csv/.txt files arriving at any depth of ``folder``, however old, with each line's split offset."""
+    """Line stream of the .csv/.txt files arriving at any depth of ``folder``, however old, with each line's split offset.
+
+    A batch takes up to ``max_files_per_trigger`` files, or about ``BATCH_BYTES`` of them if that is not given.
+    """
     reader = (spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", CSV_OR_TXT)
               .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.load(folder).select("value", F.col("_metadata.file_path").alias("file_path"),
                                       F.col("_metadata.file_block_start").alias("_blk"))
 

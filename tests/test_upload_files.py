@@ -95,3 +95,11 @@ def test_unclosed_quote_leaves_lines_apart(spark):
     rows, rest = upload.parse_posts(lines)
     assert [(r.line_no, r.text) for r in rows.collect()] == [(2, "two\nlines")]
     assert sorted((r.line_no, r.record, r.reason) for r in rest.collect()) == [(i + 1, text[i], "unterminated quote") for i in (3, 4, 5)]
+
+
+def test_small_files_share_batches(spark, tmp_path):
+    for i in range(5):
+        put(f"{tmp_path}/in/{i}.csv", f"{upload.SALES_HEADER}\n02.01.2013,0,{i},3,9.5,1\n")
+    uploads.start_upload_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    assert sorted(r.shop_id for r in uploads.ingested_rows(spark, f"{tmp_path}/out").collect()) == [*range(5)]
+    assert spark.read.parquet(f"{tmp_path}/out/ledger").select("batch_id").distinct().count() == 1
