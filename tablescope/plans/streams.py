@@ -13,14 +13,17 @@ from tablescope import workspace
 from tablescope.plans.posts import fit_danger_model
 from tablescope.sources.csv import write_result
 from tablescope.streaming import scoring, sessions, totals
-from tablescope.streaming.sinks import ANY_AGE
+from tablescope.streaming.sinks import ANY_AGE, BATCH_BYTES
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet file of table ``name`` in ``tables_dir``, or all files if the table is a folder."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet file of table ``name`` in ``tables_dir``, or all files if the table is a folder.
+
+    A batch takes files of about ``max_bytes_per_trigger`` together, one at least.
+    """
     table = f"{tables_dir.rstrip('/')}/{name}.parquet"
     return (spark.readStream.schema(spark.read.parquet(table).schema).option("maxFileAge", ANY_AGE)
-            .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", max_files_per_trigger).parquet(table))
+            .option("recursiveFileLookup", "true").option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(table))
 
 
 def streaming_shop_month_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -219,3 +219,14 @@ def test_large_brackets_are_narrowed_to_one_bucket(spark):
     for g, mask in (("a", np.arange(6000) % 3 == 0), ("b", np.arange(6000) % 3 != 0)):
         s = np.sort(vals[mask])
         assert got[g] == tuple(float(s[math.ceil(p * len(s)) - 1]) for p in (0.25, 0.5, 0.75))
+
+
+@pytest.mark.parametrize("batch_bytes, batches", [(None, 1), (1, 4)])
+def test_stream_batches_follow_bytes_not_files(spark, tmp_path, batch_bytes, batches):
+    rows = spark.range(40).selectExpr("cast(id % 3 as int) shop_id", "0 date_block_num", "cast(id as double) item_cnt_day")
+    rows.repartition(4).write.parquet(f"{tmp_path}/daily_sales.parquet")
+    stream = streams.table_stream(spark, str(tmp_path), "daily_sales", *([batch_bytes] if batch_bytes else []))
+    totals.start_shop_month_totals(spark, stream, f"{tmp_path}/out", f"{tmp_path}/state").awaitTermination()
+    got = {(r.shop_id, r.units, r.n_rows) for r in totals.current_shop_month_totals(spark, f"{tmp_path}/out").collect()}
+    assert got == {(s, float(sum(range(s, 40, 3))), len(range(s, 40, 3))) for s in range(3)}
+    assert spark.read.parquet(f"{tmp_path}/out/updates").select("batch_id").distinct().count() == batches
