@@ -2,12 +2,14 @@
 
 Documents and centroids are tables in long form, ``(id, term, weight)`` and ``(cluster, term,
 weight)``. While k-means runs, documents stay where they are, each with all its terms in one row, and only centroids and
-the sums of each task's documents move. Centroids too large for that are compared by a join on term.
+the sums of each task's documents move. If centroids are too large for that, terms of single documents, which are most of a
+large vocabulary, are left to their documents. If that isn't enough, centroids are compared by a join on term.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -50,103 +52,150 @@ def kmeans_fit(weights: DataFrame, members: DataFrame, id_col: str, k: int = 2,
     ``max_iter`` rounds aren't enough, another start is tried. Clusters are numbered by their
     smallest id. Returns ``(cluster, term, weight)`` and ``(id, cluster)``.
     """
-    weights, members = stored(weights), stored(members.select(col(id_col)))
-    terms = stored(weights.select("term").distinct())
-    packed = PackedDocuments(weights, members, terms, id_col, k) if terms.count() * k <= CARRIED_WEIGHTS else None
-    for start in range(tries):
-        drawn = weights.select(col(id_col)).distinct().orderBy(F.xxhash64(F.lit(seed), F.lit(start), col(id_col)), col(id_col)).limit(k)
-        if packed:
-            if (found := packed.converged(drawn, max_iter)) is not None:
-                return _by_first_member(packed.as_table(found), packed.assigned(found), id_col)
-            continue
-        first = stored(drawn.select(col(id_col), (F.row_number().over(Window.orderBy(col(id_col))) - 1).alias("cluster")))
-        centroids = weights.join(first, id_col).select("cluster", "term", "weight")
-        before = members.withColumn("cluster", F.lit(-1))
-        for _ in range(max_iter):
-            now = _nearest(weights, before.withColumnRenamed("cluster", "_was"), centroids, id_col, k)
-            now = stored(now.withColumn("_moved", F.col("cluster") != F.col("_was")).drop("_was"))
-            moved, found = now.agg(F.count_if("_moved"), F.count_distinct("cluster")).first()
-            now = now.drop("_moved")
-            if found < k:
-                break
-            if not moved:
-                return _by_first_member(centroids, now, id_col)
-            centroids, before = stored(mean_centroids(weights, now, id_col, "cluster")), now
-    raise ValueError(f"no start of {tries} led to {k} clusters that hold still")
+    return KMeans(weights, members, id_col, k).fit(max_iter, seed, tries)
+
+
+class KMeans:
+    """Documents made ready once for any number of runs, each as in :func:`kmeans_fit`."""
+
+    def __init__(self, weights: DataFrame, members: DataFrame, id_col: str, k: int = 2):
+        self.weights, self.members, self.id_col, self.k = stored(weights), stored(members.select(col(id_col))), id_col, k
+        terms = stored(self.weights.groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+        shared, everything = terms.filter("n > 1"), terms.count() * k <= CARRIED_WEIGHTS
+        packs = everything or shared.count() * k <= CARRIED_WEIGHTS
+        self.packed = PackedDocuments(self.weights, self.members, terms if everything else shared, id_col, k) if packs else None
+
+    def fit(self, max_iter: int = 100, seed: int = 42, tries: int = 10) -> tuple[DataFrame, DataFrame]:
+        weights, members, id_col, k, packed = self.weights, self.members, self.id_col, self.k, self.packed
+        ids = packed.rows.select(F.col("id").alias(id_col)) if packed else weights.select(col(id_col)).distinct()
+        for start in range(tries):
+            drawn = ids.orderBy(F.xxhash64(F.lit(seed), F.lit(start), col(id_col)), col(id_col)).limit(k)
+            if packed:
+                if (found := packed.converged(drawn, max_iter)) is not None:
+                    assigned = packed.assigned(found)
+                    return _by_first_member(packed.as_table(found, assigned), assigned, id_col)
+                if not packed.has_own:
+                    continue
+            first = stored(drawn.select(col(id_col), (F.row_number().over(Window.orderBy(col(id_col))) - 1).alias("cluster")))
+            centroids = weights.join(first, id_col).select("cluster", "term", "weight")
+            before = members.withColumn("cluster", F.lit(-1))
+            for _ in range(max_iter):
+                now = _nearest(weights, before.withColumnRenamed("cluster", "_was"), centroids, id_col, k)
+                now = stored(now.withColumn("_moved", F.col("cluster") != F.col("_was")).drop("_was"))
+                moved, found = now.agg(F.count_if("_moved"), F.count_distinct("cluster")).first()
+                now = now.drop("_moved")
+                if found < k:
+                    break
+                if not moved:
+                    return _by_first_member(centroids, now, id_col)
+                centroids, before = stored(mean_centroids(weights, now, id_col, "cluster")), now
+        raise ValueError(f"no start of {tries} led to {k} clusters that hold still")
+
+
+@dataclass
+class Round:
+    """Centroids over numbered terms, and what the terms of single documents add: the size and ``own`` sum of each cluster."""
+
+    centroids: np.ndarray
+    sizes: np.ndarray
+    own: np.ndarray
+
+    def norms(self) -> np.ndarray:
+        return (self.centroids ** 2).sum(axis=1) + self.own / self.sizes ** 2
 
 
 class PackedDocuments:
-    """One row per document with terms, whose terms are numbers into dense centroids."""
+    """One row per document with terms, whose terms are numbers into dense centroids.
+
+    ``terms`` may leave out those of a single document. Such a term weighs w / size in the centroid of its document's cluster and
+    nothing elsewhere, so a document's sum of w * w, ``own``, says all about them. Their effect depends on where the document was
+    before. So the clusters settle without these terms first. Then they take part, and the few rounds that follow are gone through anew
+    in each pass.
+    """
 
     def __init__(self, weights: DataFrame, members: DataFrame, terms: DataFrame, id_col: str, k: int):
-        self.id_col, self.k, self.members = id_col, k, members
-        self.terms = stored(terms.withColumn("number", F.row_number().over(Window.orderBy("term")) - 1))
+        self.id_col, self.k, self.members, self.weights = id_col, k, members, weights
+        self.terms = stored(terms.select("term", (F.row_number().over(Window.orderBy("term")) - 1).alias("number")))
         self.size = self.terms.count()
-        self.rows = stored(weights.join(self.terms, "term").groupBy(col(id_col).alias("id")).agg(
-            F.collect_list("number").alias("numbers"), F.collect_list("weight").alias("weights")))
-        self.without_terms = members.count() - self.rows.count()
-
-    def converged(self, drawn: DataFrame, max_iter: int) -> np.ndarray | None:
-        """Centroids at the means of their documents, from the ``drawn`` documents on; None if one runs empty or they don't settle."""
+        numbered, weight = F.col("number").isNotNull(), F.col("weight")
+        self.rows = stored(weights.join(self.terms, "term", "left").groupBy(col(id_col).alias("id")).agg(
+            F.collect_list("number").alias("numbers"), F.collect_list(F.when(numbered, weight)).alias("weights"),
+            F.sum(F.when(numbered, 0.0).otherwise(weight * weight)).alias("own")))
+        n_rows, own = self.rows.agg(F.count(F.lit(1)), F.sum("own")).first()
+        self.without_terms, self.has_own = members.count() - n_rows, bool(own)
+
+    def converged(self, drawn: DataFrame, max_iter: int) -> list[Round] | None:
+        """Rounds from the ``drawn`` documents on to centroids at the means of their documents; None if one runs empty or they don't settle."""
         first = self.rows.join(drawn.select(col(self.id_col).alias("id")), "id").orderBy("id").collect()
-        now, before = np.zeros((self.k, self.size)), None
         if len(first) < self.k:
             return None
+        start = np.zeros((self.k, self.size))
         for i, row in enumerate(first):
-            now[i, row["numbers"]] = row["weights"]
+            start[i, row["numbers"]] = row["weights"]
+        now, before, settled = [Round(start, np.ones(self.k), np.zeros(self.k))], None, False
         for _ in range(max_iter):
-            sums, sizes, moved = self.sums(now, before)
+            sums, sizes, own, moved = self.sums(now, before)
             if not sizes.all():
                 return None
             if before is not None and not moved:
-                return now
-            now, before = sums / sizes[:, None], now
+                if settled or not self.has_own:
+                    return now
+                settled = True
+            following = Round(sums / sizes[:, None], sizes, own if settled else np.zeros(self.k))
+            now, before = [*now, following] if settled else [following], now
         return None
 
-    def sums(self, centroids: np.ndarray, before: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The sum and number of each cluster's documents, and how many were in another cluster ``before``."""
+    def sums(self, rounds: list[Round], before: list[Round] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """The sum, number and ``own`` of each cluster's documents, and how many were in another cluster ``before``."""
         k, size = self.k, self.size
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(k * size + k + 1)
+            total = np.zeros(k * size + 2 * k + 1)
             for batch in batches:
                 if batch.num_rows:
-                    cluster = nearest(batch, centroids)
+                    cluster = nearest(batch, rounds)
                     lengths, numbers, weights = _entries(batch)
                     total[:k * size] += np.bincount(np.repeat(cluster, lengths) * size + numbers, weights, k * size)
-                    total[k * size:-1] += np.bincount(cluster, minlength=k)
+                    total[k * size:-k - 1] += np.bincount(cluster, minlength=k)
+                    total[-k - 1:-1] += np.bincount(cluster, batch.column("own").to_numpy(), k)
                     total[-1] += 0 if before is None else (cluster != nearest(batch, before)).sum()
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "total"])
 
         found = self.rows.mapInArrow(add, "at bigint, total double").groupBy("at").agg(F.sum("total").alias("total")).toArrow()
-        total = np.zeros(k * size + k + 1)
+        total = np.zeros(k * size + 2 * k + 1)
         total[found.column("at").to_numpy()] = found.column("total").to_numpy()
-        sizes = total[k * size:-1]
-        sizes[self.of_zero(centroids)] += self.without_terms
-        return total[:k * size].reshape(k, size), sizes, int(total[-1])
+        sizes = total[k * size:-k - 1]
+        sizes[self.of_zero(rounds)] += self.without_terms
+        return total[:k * size].reshape(k, size), sizes, total[-k - 1:-1], int(total[-1])
 
     @staticmethod
-    def of_zero(centroids: np.ndarray) -> int:
+    def of_zero(rounds: list[Round]) -> int:
         """The cluster of documents without terms."""
-        return int(_first_best(-(centroids ** 2).sum(axis=1)[None] / 2)[0])
+        return int(_first_best(-rounds[-1].norms()[None] / 2)[0])
 
-    def assigned(self, centroids: np.ndarray) -> DataFrame:
+    def assigned(self, rounds: list[Round]) -> DataFrame:
         """Every member's cluster."""
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nearest(batch, centroids), pa.int32())], ["id", "cluster"])
+                    yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(nearest(batch, rounds), pa.int32())], ["id", "cluster"])
 
         found = self.rows.mapInArrow(assign, f"id {self.rows.schema['id'].dataType.simpleString()}, cluster int")
         return stored(self.members.join(found.withColumnRenamed("id", self.id_col), self.id_col, "left").select(
-            col(self.id_col), F.coalesce("cluster", F.lit(self.of_zero(centroids))).alias("cluster")))
+            col(self.id_col), F.coalesce("cluster", F.lit(self.of_zero(rounds))).alias("cluster")))
 
-    def as_table(self, centroids: np.ndarray) -> DataFrame:
+    def as_table(self, rounds: list[Round], assigned: DataFrame) -> DataFrame:
         """``(cluster, term, weight)`` of the weights that aren't zero."""
+        centroids, sizes = rounds[-1].centroids, rounds[-1].sizes
         cluster, number = np.nonzero(centroids)
         table = pa.table({"cluster": pa.array(cluster, pa.int32()), "number": pa.array(number, pa.int32()), "weight": centroids[cluster, number]})
-        return self.terms.sparkSession.createDataFrame(table).join(self.terms, "number").select("cluster", "term", "weight")
+        shared = self.terms.sparkSession.createDataFrame(table).join(self.terms, "number").select("cluster", "term", "weight")
+        if not self.has_own:
+            return shared
+        size = F.element_at(F.array(*map(F.lit, sizes.tolist())), F.col("cluster") + 1)
+        single = self.weights.join(self.terms, "term", "left_anti").join(assigned, self.id_col)
+        return shared.union(single.select("cluster", "term", F.col("weight") / size))
 
 
 def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,11 +207,17 @@ def _first_best(scores: np.ndarray) -> np.ndarray:
     return (scores >= scores.max(axis=1, keepdims=True) - SAME_DISTANCE).argmax(axis=1)
 
 
-def nearest(batch: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:
-    """The nearest centroid of packed documents; near-equal distances go to the smaller one."""
+def nearest(batch: pa.RecordBatch, rounds: list[Round]) -> np.ndarray:
+    """The nearest centroid of packed documents after all ``rounds``; near-equal distances go to the smaller one."""
     lengths, numbers, weights = _entries(batch)
-    products = np.add.reduceat(centroids[:, numbers] * weights, np.cumsum(lengths) - lengths, axis=1)
-    return _first_best(products.T - (centroids ** 2).sum(axis=1) / 2)
+    row, own, cluster = np.arange(len(lengths)), batch.column("own").to_numpy(), None
+    entry = np.repeat(row, lengths)
+    for step in rounds:
+        scores = np.stack([np.bincount(entry, c[numbers] * weights, len(row)) for c in step.centroids], axis=1) - step.norms() / 2
+        if cluster is not None:
+            scores[row, cluster] += own / step.sizes[cluster]
+        cluster = _first_best(scores)
+    return cluster
 
 
 def _by_first_member(centroids: DataFrame, assigned: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,23 @@ def test_clusters_are_the_same_with_joined_centroids(spark, monkeypatch):
         centroids, assigned = cluster.kmeans_fit(weights, members, "id", k=2)
         found.append(({(r.cluster, r.term): pytest.approx(r.weight) for r in centroids.collect()}, {r.id: r.cluster for r in assigned.collect()}))
     assert found[0] == found[1] and len(found[0][1]) == 43
+
+
+def test_terms_of_single_documents_stay_out_of_travelling_centroids(spark, monkeypatch):
+    source = random.Random(3)
+    rows = [(d, f"t{t}", source.random() + 2 * (d % 2 == t % 2)) for d in range(40) for t in source.sample(range(12), 4)]
+    rows += [(d, f"only{d}-{i}", source.random()) for d in range(41) for i in range(3)]  # the last document has no other terms
+    monkeypatch.setattr(cluster, "CARRIED_WEIGHTS", 24)
+    ready = cluster.KMeans(spark.createDataFrame(rows, "id long, term string, weight double"), spark.range(43), "id")
+    assert ready.packed and ready.packed.has_own
+    centroids, assigned = ready.fit()
+    place = {t: i for i, t in enumerate(sorted({t for _, t, _ in rows}))}
+    vectors, means, of = np.zeros((43, len(place))), np.zeros((2, len(place))), {r.id: r.cluster for r in assigned.collect()}
+    for d, t, w in rows:
+        vectors[d, place[t]] = w
+    for r in centroids.collect():
+        means[r.cluster, place[r.term]] = r.weight
+    of = np.array([of[d] for d in range(43)])
+    assert all(np.allclose(means[c], vectors[of == c].mean(axis=0)) for c in (0, 1))
+    far = np.linalg.norm(vectors[:, None] - means, axis=2)
+    assert (far[np.arange(43), of] <= far.min(axis=1) + 1e-6).all()
