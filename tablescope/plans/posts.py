@@ -224,8 +224,8 @@ def _post_clusters(spark: SparkSession, tables_dir: str, *seeds: int) -> tuple[D
     """Centroids of the first seed, each labelled message's cluster for every seed, and the IDF model."""
     docs = _stored_post_terms(spark, tables_dir)
     model = _stored_tfidf_model(spark, tables_dir, docs)
-    weights = workspace.stored(text.tfidf_transform(model, docs, "post_id"))
-    fits = [cluster.kmeans_fit(weights, docs, "post_id", k=2, max_iter=100, seed=s) for s in seeds or (42,)]
+    ready = cluster.KMeans(text.tfidf_transform(model, docs, "post_id"), docs, "post_id", k=2)
+    fits = [ready.fit(max_iter=100, seed=s) for s in seeds or (42,)]
     return fits[0][0], *[assigned for _, assigned in fits], model
 
 
