@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.columns import col
-from tablescope.operators.joins import join_model
 from tablescope.workspace import stored
 
 
@@ -36,6 +35,7 @@ def latest_before(left: DataFrame, right: DataFrame, by: Sequence[str], on: str,
     entering = leaving.select("_group", "_range", F.last("_leaving", ignorenulls=True).over(earlier).alias("_entering"))
     latest = (both.withColumn("_latest", F.last("_held", ignorenulls=True).over(along)).filter("_side = 0")
               .join(entering, ["_group", "_range"]).select("_group", "_at", F.coalesce("_latest", "_entering").alias("_latest")))
-    joined = join_model(left.withColumns({"_group": group, "_at": col(on)}), stored(latest), ["_group", "_at"], "left")
+    # There can be nearly as many keys as rows, too many to copy for hot keys; adaptive execution splits those.
+    joined = left.withColumns({"_group": group, "_at": col(on)}).join(stored(latest), ["_group", "_at"], "left")
     return joined.select(*[joined[c] if "." not in c else col(c) for c in left.columns], F.col("_latest._on").alias(f"{prefix}{on}"),
                          *[F.col("_latest").getField(v).alias(f"{prefix}{v}") for v in values])

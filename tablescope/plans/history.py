@@ -16,6 +16,9 @@ from tablescope.sources.csv import write_result
 # Month block 0 is January of this year.
 FIRST_YEAR = 2013
 
+# Up to so many different dates (under 100 MB) are sent to every executor.
+SENT_DATES = 1_000_000
+
 
 def sales_cleaning_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales without repeats, with typed dates, month blocks that agree with them, and missing prices filled.
@@ -78,11 +81,16 @@ def demand_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def last_known_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sale with its item's median price on the latest earlier day that has one, and that day."""
     rows = sales(spark, tables_dir)
-    dated = rows.withColumn("sale_date", parse_date(F.col("date")))
+    # Reading a date takes long, and the same ones come again and again.
+    dates = workspace.stored(rows.select("date").distinct().withColumn("sale_date", parse_date(F.col("date"))))
+    dated = rows.join(F.broadcast(dates) if dates.count() <= SENT_DATES else dates, "date", "left")
     usable = F.coalesce(~F.isnan("item_price") & (F.col("item_price") >= 0), F.lit(False))
-    daily = discrete_quantiles(dated.filter(usable & F.col("sale_date").isNotNull())
-                               .select("item_id", "sale_date", F.col("item_price").alias("value")),
-                               ["item_id", "sale_date"], [0.5], ["price"]).select("item_id", "sale_date", "price")
+    # A day has few different prices of an item, so they are counted first and only the counts are ranked.
+    day = ["item_id", "sale_date"]
+    counted = dated.filter(usable & F.col("sale_date").isNotNull()).groupBy(*day, F.col("item_price").alias("price")).agg(F.count(F.lit(1)).alias("n"))
+    ranked = counted.select(*day, "price", F.sum("n").over(Window.partitionBy(*day).orderBy("price")).alias("up_to"),
+                            F.sum("n").over(Window.partitionBy(*day)).alias("total"))
+    daily = ranked.filter(F.col("up_to") * 2 >= F.col("total")).groupBy(*day).agg(F.min("price").alias("price"))
     found = asof.latest_before(dated, daily, ["item_id"], "sale_date", ["price"])
     return found.select(*rows.columns, F.col("last_sale_date").alias("last_date"), "last_price")
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablescope.operators import asof, recommend, spelling
-from tablescope.plans import posts, streams
+from tablescope.plans import history, posts, streams
 from tablescope.streaming import sessions
 from tablescope.sources.tables import read_table
 
@@ -118,3 +118,13 @@ def test_predictions_do_not_depend_on_the_number_of_blocks(spark, tastes, monkey
     whole = predictions()
     monkeypatch.setattr(recommend, "BLOCK_IDS", 7)
     assert predictions() == pytest.approx(whole, abs=1e-9)
+
+
+def test_last_price_is_the_median_of_all_rows_of_the_day(spark, tmp_path):
+    day = [("01.02.2013", p) for p in (4.0, 1.0, 4.0, 3.0, 9.0, 4.0, 1.0, 1.0, None, float("nan"), -1.0)]
+    rows = [(d, 1, s, 7, p, 1.0) for s, (d, p) in enumerate([*day, ("2.2.2013", 8.0), ("03.02.2013", None), ("unknown", 5.0)])]
+    spark.createDataFrame(rows, "date string, date_block_num int, shop_id int, item_id int, item_price double, item_cnt_day double") \
+        .write.parquet(f"{tmp_path}/daily_sales.parquet")
+    got = {r.shop_id: (str(r.last_date), r.last_price) for r in history.last_known_price_job(spark, str(tmp_path)).collect()}
+    none = ("None", None)
+    assert got == {**dict.fromkeys(range(11), none), 11: ("2013-02-01", 3.0), 12: ("2013-02-02", 8.0), 13: none}
