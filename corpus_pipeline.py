@@ -48,7 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
-    return trie_bpe.encoded(docs.select("doc_id", "source", "text"), word_tokenizer()).drop("text")
+    return trie_bpe.encoded(docs.select("doc_id", "source", "text"), word_tokenizer(), with_text=False)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

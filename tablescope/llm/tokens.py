@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 # The most chunks that a worker remembers, about 80 MB; beyond it, only those of the last texts stay.
 REMEMBERED = 400_000
 CHUNKS_PER_CALL = 1000
+# New chunks are encoded, and ids put together, so many at a time: what that takes is freed before the next.
+CHUNKS_AT_ONCE = 1 << 15
 # Texts are encoded in slices of about so many bytes.
 SLICE_BYTES = 2_000_000
 # Larger slices repeat more of their words, which are then looked up once.
@@ -98,13 +100,14 @@ class ChunkEncoder:
         found = self.learn(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         # Gather the ids of all chunks in text order from one table of the distinct chunks' ids.
         table, sizes = np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], "i8")
-        at = chunks.indices.to_numpy()
-        size = sizes[at]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        starts = (np.cumsum(sizes) - sizes)[at] - ends[:-1]
-        ids = table[np.repeat(starts, size) + np.arange(ends[-1])].tobytes()
-        borders = (ends[cut.offsets.to_numpy()] * 4).tolist()
-        return [ids[a:b] for a, b in zip(borders, borders[1:])]
+        at, first = chunks.indices.to_numpy(), np.cumsum(sizes) - sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[at])])
+        ids = np.empty(ends[-1], "<u4")
+        for i in range(0, len(at), CHUNKS_AT_ONCE):
+            some, begin, end = at[i:i + CHUNKS_AT_ONCE], ends[i], ends[min(i + CHUNKS_AT_ONCE, len(at))]
+            ids[begin:end] = table[np.repeat(first[some] - ends[i:i + len(some)], sizes[some]) + np.arange(begin, end)]
+        borders = ends[cut.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(borders, borders[1:])]
 
     def learn(self, chunks: list[str]) -> list[bytes]:
         """Packed ids of distinct chunks. Punctuation after a letter or digit always starts a new token."""
@@ -118,7 +121,9 @@ class ChunkEncoder:
         new = dict.fromkeys(c for c in missing if c not in ended)
         for c, word in ended.items():
             new |= {w: None for w in (word, c[len(word):]) if w not in known}
-        known.update(zip(new, self.encode(list(new))))
+        new = sorted(new)  # neighbours share their beginnings
+        for i in range(0, len(new), CHUNKS_AT_ONCE):
+            known.update(zip(new[i:i + CHUNKS_AT_ONCE], self.encode(new[i:i + CHUNKS_AT_ONCE])))
         known.update({c: known[word] + known[c[len(word):]] for c, word in ended.items()})
         return [known[c] if ids is None else ids for c, ids in zip(chunks, found)]
 

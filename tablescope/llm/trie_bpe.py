@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.tokens import (CHUNKS_PER_CALL, ENCODED_AT_ONCE, ChunkEncoder, leaving_no_memory, pack, plain_names, slices,
-                                   tokenizer_of)
+from tablescope.llm.tokens import (CHUNKS_PER_CALL, ENCODED_AT_ONCE, REMEMBERED, ChunkEncoder, leaving_no_memory, pack, plain_names,
+                                   slices, tokenizer_of)
 
 NEVER = 1 << 60
 # The most pairs of tokens whose fit is remembered, about 50 MB.
 REMEMBERED_PAIRS = 400_000
+# Where ids are written out, the writer needs memory too: workers remember fewer chunks and take smaller slices.
+REMEMBERED_WRITING = 200_000
 
 
 class TrieEncoder:
@@ -106,7 +108,7 @@ class TrieEncoder:
 
 
 @lru_cache(maxsize=2)
-def trie_encoder(definition: str) -> ChunkEncoder:
+def trie_encoder(definition: str, remembered: int = REMEMBERED) -> ChunkEncoder:
     """Packed ids of texts by the trie, for a tokenizer definition in the tokenizers library's format.
 
     The library normalises each distinct chunk and cuts it into words; special tokens are
@@ -145,7 +147,7 @@ def trie_encoder(definition: str) -> ChunkEncoder:
             yield pack(ids[p[0]] if len(p) == 1 and isinstance(p[0], str)
                        else [i for w in p for i in (ids[w] if isinstance(w, str) else [w])])
 
-    return ChunkEncoder(encode)
+    return ChunkEncoder(encode, remembered)
 
 
 class Decoder:
@@ -160,24 +162,26 @@ class Decoder:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encoded(docs: DataFrame, definition: str) -> DataFrame:
+def encoded(docs: DataFrame, definition: str, with_text: bool = True) -> DataFrame:
     """Packed ids of every text: the columns of ``docs`` and ``token_ids``, little-endian unsigned 32-bit.
 
-    A null or blank text has no ids. A column that is already called ``token_ids`` is replaced.
+    A null or blank text has no ids. A column that is already called ``token_ids`` is replaced. Unless ``with_text``,
+    the column ``text`` is left out, which saves the way back from the Python workers.
     """
     docs = docs.drop("token_ids")
     text, plain = docs.columns.index("text"), plain_names(docs)
+    kept = [i for i in range(len(docs.columns)) if with_text or i != text]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = trie_encoder(definition)
+        encoder = trie_encoder(definition, REMEMBERED_WRITING)
         for batch in batches:
-            for first, texts in slices(batch.column(text), ENCODED_AT_ONCE):
+            for first, texts in slices(batch.column(text)):
                 part = batch.slice(first, len(texts))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(encoder(texts), pa.binary())],
-                                                 [*part.schema.names, "token_ids"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(encoder(texts), pa.binary())],
+                                                 [*(part.schema.names[i] for i in kept), "token_ids"])
 
-    schema = T.StructType([*plain.schema, T.StructField("token_ids", T.BinaryType())])
-    return plain.mapInArrow(leaving_no_memory(encode, trie_encoder), schema).toDF(*docs.columns, "token_ids")
+    schema = T.StructType([*(plain.schema[i] for i in kept), T.StructField("token_ids", T.BinaryType())])
+    return plain.mapInArrow(leaving_no_memory(encode, trie_encoder), schema).toDF(*[docs.columns[i] for i in kept], "token_ids")
 
 
 def token_digests(docs: DataFrame, definition: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablescope.llm import id_planes, trie_bpe
-from tablescope.llm.tokens import ChunkEncoder, library_encoder, pack, tokenizer_of
+from tablescope.llm.tokens import CHUNKS_AT_ONCE, ChunkEncoder, library_encoder, pack, tokenizer_of
 
 PIECES = ["a", "b", "the", "'s", "é", "Σ", "σ", "A", "1", "́", " ", "\n", "İ", "ß", "<|endoftext|>", "<|", "\x85", "中", ",",
           "!", "\U0001f600", "\x1c", "ʰ", "'ll", "ing"]
@@ -41,6 +41,25 @@ def test_memory_of_chunks_stays_bounded():
         assert len(encoder.known) <= 5
 
 
+def test_new_chunks_are_encoded_in_bounded_groups():
+    groups = []
+
+    def encode(chunks):
+        groups.append(len(chunks))
+        return [pack([int(c[1:])]) for c in chunks]
+
+    numbers = list(range(100_000))
+    assert ChunkEncoder(encode)([" ".join(f"x{n}" for n in numbers).encode(), b"x7"]) == [pack(numbers), pack([7])]
+    assert sum(groups) == len(numbers) and max(groups) <= CHUNKS_AT_ONCE
+
+
+def test_encoded_without_text(spark, definition):
+    docs = spark.createDataFrame([(1, "the cat", "web")], "doc_id long, text string, source string")
+    bare = trie_bpe.encoded(docs, definition, with_text=False)
+    assert bare.columns == ["doc_id", "source", "token_ids"]
+    assert bare.collect() == trie_bpe.encoded(docs, definition).drop("text").collect()
+
+
 def test_digests_equal_the_library(spark, definition):
     tokenizer = tokenizer_of(definition)
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
