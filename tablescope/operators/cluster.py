@@ -24,6 +24,10 @@ from tablescope.workspace import stored
 SAME_DISTANCE = 1e-9
 # Centroids with up to so many weights together (32 MB) travel to the tasks.
 CARRIED_WEIGHTS = 1 << 22
+# So many terms travel to documents; beyond that, documents' weights are sent to the terms.
+CARRIED_TERMS = 1 << 17
+# A term that weighs less in all centroids is rare. In a mean of unit vectors, few terms weigh more.
+RARE_WEIGHT = 1e-4
 
 
 def _nearest(weights: DataFrame, members: DataFrame, centroids: DataFrame, id_col: str, k: int) -> DataFrame:
@@ -61,7 +65,7 @@ class KMeans:
     def __init__(self, weights: DataFrame, members: DataFrame, id_col: str, k: int = 2):
         self.weights, self.members, self.id_col, self.k = stored(weights), stored(members.select(col(id_col))), id_col, k
         terms = stored(self.weights.groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-        shared, everything = terms.filter("n > 1"), terms.count() * k <= CARRIED_WEIGHTS
+        shared, everything = terms.filter("n > 1"), terms.count() <= min(CARRIED_TERMS, CARRIED_WEIGHTS // k)
         packs = everything or shared.count() * k <= CARRIED_WEIGHTS
         self.packed = PackedDocuments(self.weights, self.members, terms if everything else shared, id_col, k) if packs else None
 
@@ -117,8 +121,9 @@ class PackedDocuments:
         self.id_col, self.k, self.members, self.weights = id_col, k, members, weights
         self.terms = stored(terms.select("term", (F.row_number().over(Window.orderBy("term")) - 1).alias("number")))
         self.size = self.terms.count()
+        self.sent = F.broadcast(self.terms) if self.size <= CARRIED_TERMS else self.terms
         numbered, weight = F.col("number").isNotNull(), F.col("weight")
-        self.rows = stored(weights.join(self.terms, "term", "left").groupBy(col(id_col).alias("id")).agg(
+        self.rows = stored(weights.join(self.sent, "term", "left").groupBy(col(id_col).alias("id")).agg(
             F.collect_list("number").alias("numbers"), F.collect_list(F.when(numbered, weight)).alias("weights"),
             F.sum(F.when(numbered, 0.0).otherwise(weight * weight)).alias("own")))
         n_rows, own = self.rows.agg(F.count(F.lit(1)), F.sum("own")).first()
@@ -194,7 +199,7 @@ class PackedDocuments:
         if not self.has_own:
             return shared
         size = F.element_at(F.array(*map(F.lit, sizes.tolist())), F.col("cluster") + 1)
-        single = self.weights.join(self.terms, "term", "left_anti").join(assigned, self.id_col)
+        single = self.weights.join(self.sent, "term", "left_anti").join(assigned, self.id_col)
         return shared.union(single.select("cluster", "term", F.col("weight") / size))
 
 
@@ -258,7 +263,8 @@ def assign_cluster(centroids: DataFrame, weights: DataFrame, docs: DataFrame, id
     """
     norms = centroids.groupBy("cluster").agg(F.sum(F.col("weight") * F.col("weight")).alias("_cc"))
     clusters = norms.select(F.collect_list("cluster")).scalar()
-    dots = join_model(weights, centroids.select("cluster", "term", F.col("weight").alias("_cw")), "term") \
+    dots = join_model(weights, centroids.select("cluster", "term", F.col("weight").alias("_cw")), "term",
+                      hot=F.col("_cw") > RARE_WEIGHT) \
         .groupBy(col(id_col), "cluster").agg(F.sum(F.col("weight") * F.col("_cw")).alias("_dot"))
     xx = weights.groupBy(col(id_col)).agg(F.sum(F.col("weight") * F.col("weight")).alias("_xx"))
     pairs = docs.select(col(id_col)).join(xx, id_col, "left") \

@@ -16,6 +16,9 @@ from tablescope.functions.text import terms, words
 from tablescope.operators.columns import col
 from tablescope.operators.joins import join_model
 
+# Terms up to e^7, about 1,000 times, rarer than the most frequent one may have a large share of all words.
+RARER = 7
+
 
 def labelled_tokens(df: DataFrame, id_col: str, text: str, label: str,
                     stop_words: Sequence[str] | None = None) -> DataFrame:
@@ -79,7 +82,8 @@ def tfidf_transform(model: DataFrame, docs: DataFrame, id_col: str, tokens: str
     """
     counts = docs.select(col(id_col), F.explode(col(tokens)).alias("term")) \
         .groupBy(col(id_col), "term").agg(F.count(F.lit(1)).alias("_count"))
-    raw = join_model(counts, model.select("term", "idf"), "term").select(
+    least = model.select(F.min("idf")).scalar()
+    raw = join_model(counts, model.select("term", "idf"), "term", hot=F.col("idf") <= least + RARER).select(
         col(id_col), "term", (F.col("_count") * F.col("idf")).alias("_raw"))
     norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy(col(id_col))))
     return raw.select(col(id_col), "term", (F.col("_raw") / norm).alias("weight"))

@@ -32,3 +32,14 @@ def test_equal_rows_of_one_key_are_spread(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(r["count"] for r in sizes) == 8000 and max(r["count"] for r in sizes) <= 4000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_only_hot_keys_of_the_small_side_are_copied(spark, how):
+    big = spark.createDataFrame([(d, "hot") for d in range(300)] + [(d, f"t{d}") for d in range(50)], "doc long, term string")
+    # The hot term is heavy in one of its two rows only.
+    small = spark.createDataFrame([("hot", 0, 9.0), ("hot", 1, 0.0)] + [(f"t{i}", c, 0.0) for i in range(40) for c in (0, 1)],
+                                  "term string, cls int, w double")
+    plain = Counter(tuple(r) for r in big.join(small, "term", how).collect())
+    joined = join_model(big.repartition(7), small, "term", how, salts=5, hot=F.col("w") > 1)
+    assert Counter(tuple(r) for r in joined.collect()) == plain
