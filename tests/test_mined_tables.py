@@ -71,6 +71,14 @@ def test_dependencies_equal_a_search_of_all_sets(spark, seed):
     assert dependencies.column_dependencies(df.limit(0)).count() >= 0
 
 
+def test_parts_of_column_sets_that_fail_are_not_counted(spark, monkeypatch):
+    counted, count = [], dependencies._exceptions
+    monkeypatch.setattr(dependencies, "_exceptions", lambda rows, wanted, *share: counted.extend(wanted) or count(rows, wanted, *share))
+    df = spark.range(3 ** 4).selectExpr(*[f"id div {3 ** i} % 3 as c{i}" for i in range(4)])  # all combinations: only whole rows differ
+    assert [tuple(r) for r in dependencies.column_dependencies(df).collect()] == [("c0,c1,c2,c3", None, 0)]
+    assert {len(s) for s, _ in counted} == {3}
+
+
 def test_sales_dependencies(spark, data_dir):
     rows = [tuple(r) for r in sales.sales(spark, f"{data_dir}/sf0.001").collect()]
     got = history.column_dependencies_job(spark, f"{data_dir}/sf0.001")
