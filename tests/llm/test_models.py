@@ -131,6 +131,40 @@ def test_network_learns_from_whole_texts(spark):
     assert changed[:5000].all() and np.isfinite(network.numbers()).all()
 
 
+def test_network_learns_the_same_from_stored_tokens(spark):
+    random = np.random.default_rng(6)
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in random.integers(0, 90, 40))) for i in range(30)],
+                                 "doc_id long, text string").coalesce(1)
+    words = recurrent.Words([f"w{n}".encode() for n in range(80)])
+    networks = [recurrent.Network(np.ones(recurrent.CLASSES + recurrent.TAILS + 1), np.ones((recurrent.CLASSES, recurrent.CLASS_WORDS)))
+                for _ in range(2)]
+    rows = recurrent.with_tokens(docs, words)
+    assert "text" not in rows.columns
+    recurrent.learn_together(networks[0], docs, words)
+    recurrent.learn_together(networks[1], rows, words)
+    assert np.allclose(networks[0].numbers(), networks[1].numbers(), atol=1e-5)
+
+
+def test_gradients_equal_small_changes():
+    random = np.random.default_rng(7)
+    network = recurrent.Network(random.integers(1, 99, recurrent.CLASSES + recurrent.TAILS + 1), np.ones((recurrent.CLASSES, recurrent.CLASS_WORDS)))
+    states = random.uniform(-1, 1, (40, recurrent.STATE)).astype("f4")
+    targets = np.append(random.integers(0, 300, 30), random.integers(recurrent.HEAD, recurrent.END + 1, 10))
+    _, gradients, back = network.outputs(states, targets, 1)
+
+    def slope(array, place):
+        found = []
+        for change in (0.01, -0.02):
+            array[place] += change
+            found.append(network.outputs(states, targets)[0].astype("f8").sum())
+        array[place] += 0.01
+        return (found[1] - found[0]) / 0.02
+
+    for name, place in (("classes", (3, 0)), ("class_bias", 1), ("words", (1, 5, 7)), ("word_bias", (0, 9))):
+        assert math.isclose(gradients[name][place], slope(network.weights[name], place), abs_tol=0.02)
+    assert math.isclose(back[4, 2], slope(states, (4, 2)), abs_tol=0.02)
+
+
 def test_likelihoods_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, None), (None, "a b"), (2, "zz " * 30_000), (2, "a")], "doc_id long, text string")
     rows = recurrent.score_documents(docs, F.col("doc_id") == 2).collect()
