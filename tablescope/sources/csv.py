read_csv: find a value's type with fewer pattern matches

Symptom: Inferring column types took longer than reading and saving the typed rows.
Evidence: Over 9 million rows the type pass used 82 s of JVM CPU, as every value was matched and cast for all six types.
Fix: Each value is tried type by type up to the first that fits, with one match for types written alike; a column's type follows from the first and last type found.
Effect: at 1 GB of input CPU 1736 -> 1419 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10029 -> 7231 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 37.41 -> 37.41 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1827 -> 1521 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.23 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,6 +24,10 @@ _TYPE_PATTERNS = {
     "timestamp": r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:?\d\d)?)?",
 }
 
+# Each type also holds the values of those before it in its family.
+_FAMILIES = (("int", "bigint", "double"), ("boolean",), ("date", "timestamp"))
+_TYPES = (*(kind for family in _FAMILIES for kind in family), "string")
+
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """One headed comma-separated file (or folder of them), types inferred from the values.
@@ -36,19 +40,38 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     if not text.columns:
         return text
 
-    def fits(c: str, kind: str) -> Column:
-        """Whether a value is written as the type and has a place in it."""
-        value = col(c)
-        well = value.rlike(f"^({_TYPE_PATTERNS['bigint' if kind == 'int' else kind]})$")
-        return F.every(value.isNull() | well & (F.lit(True) if kind == "double" else value.try_cast(kind).isNotNull()))
-
-    kinds = ["int", *_TYPE_PATTERNS]
-    judged = text.agg(*[F.array(F.count(col(c)) > 0, *[fits(c, kind) for kind in kinds]) for c in text.columns]).first()
-    chosen = {c: next((k for k, fit in zip(kinds, fit_ if filled else []) if fit), "string")
-              for c, (filled, *fit_) in zip(text.columns, judged)}
+    kinds = text.select(*[_narrowest_type(col(c)).alias(f"_{i}") for i, c in enumerate(text.columns)])
+    spans = kinds.agg(*[F.array(F.min(c), F.max(c)) for c in kinds.columns]).first()
+    chosen = {c: _common_type(*span) for c, span in zip(text.columns, spans)}
     return text.select(*[_typed(col(c), chosen[c]).alias(c) for c in text.columns])
 
 
+def _narrowest_type(value: Column) -> Column:
+    """Place in ``_TYPES`` of the first type that a value is written as and has a place in; null for null.
+
+    Types written alike share one match, and those after the first that fits aren't tried.
+    """
+    def written(kind: str) -> Column:
+        return value.rlike(f"^({_TYPE_PATTERNS[kind]})$")
+
+    def fits(kind: str) -> Column:
+        return value.try_cast(kind).isNotNull()
+
+    at = {kind: F.lit(i) for i, kind in enumerate(_TYPES)}
+    return (F.when(value.isNull(), None)
+            .when(written("bigint"), F.when(fits("int"), at["int"]).when(fits("bigint"), at["bigint"]).otherwise(at["double"]))
+            .when(written("double"), at["double"])
+            .when(written("boolean") & fits("boolean"), at["boolean"])
+            .when(written("timestamp") & fits("timestamp"), F.when(written("date") & fits("date"), at["date"]).otherwise(at["timestamp"]))
+            .otherwise(at["string"]))
+
+
+def _common_type(first: int | None, last: int | None) -> str:
+    """The type that holds all values of a column, given the first and last place in ``_TYPES`` of their own types."""
+    alike = first is not None and any({_TYPES[first], _TYPES[last]} <= set(family) for family in _FAMILIES)
+    return _TYPES[last] if alike else "string"
+
+
 def _typed(value: Column, kind: str) -> Column:
     if kind != "double":
         return value.cast(kind)

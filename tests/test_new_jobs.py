@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import association, classify, distributions, profile, recommend
 from tablescope.plans import history, history_sql, posts, ratings, sales, survey, survey_sql
+from tablescope.sources import csv
 from tablescope.sources.csv import read_csv
 from tablescope.sources.tables import read_table
 from tests.oracle import assert_same_rows, duckdb_over
@@ -91,6 +92,25 @@ def test_inferred_types(spark, tmp_path):
     assert [t for _, t in read_csv(spark, str(tmp_path / "x.csv")).dtypes] == ["int", "bigint", "double", "boolean", "date", "string"]
 
 
+def test_types_of_mixed_columns(spark, tmp_path):
+    columns = {"int": ["7", "+07", ""], "bigint": ["7", "-3000000000", ""], "double": ["7", "3000000000", "-Inf"], "boolean": ["true", "FALSE", ""],
+               "date": ["2020-02-29", "0001-01-01", ""], "timestamp": ["2020-02-29", "2020-02-29 10:00", ""]}
+    mixed = {"number_truth": ["1", "true", ""], "number_date": ["1.5", "2020-02-29", ""], "truth_date": ["true", "2020-02-29", ""],
+             "bad_date": ["2020-02-29", "2021-02-29", ""], "padded": ["1", " 1", ""], "text": ["1", "x", "2020-02-29"], "empty": ["", '""', ""]}
+    lines = [",".join([*columns, *mixed]), *map(",".join, zip(*columns.values(), *mixed.values()))]
+    (tmp_path / "x.csv").write_text("\n".join(lines) + "\n")
+    assert [t for _, t in read_csv(spark, str(tmp_path / "x.csv")).dtypes] == [*columns, *["string"] * len(mixed)]
+
+
+def test_a_value_is_matched_once_for_types_written_alike(spark):
+    values = {"7": "int", "3000000000": "bigint", "99999999999999999999": "double", "1e3": "double", "True": "boolean", "2020-02-29": "date",
+              "2020-02-29T10:00:00Z": "timestamp", "2021-02-29": "string", "10:00": "string", "": "string"}
+    narrowest = csv._narrowest_type(F.col("v"))
+    got = spark.createDataFrame([*zip(values), (None,)], "v string").select("v", narrowest.alias("at")).collect()
+    assert {r.v: None if r["at"] is None else csv._TYPES[r["at"]] for r in got} == values | {None: None}
+    assert str(narrowest).count("rlike(") == len(csv._TYPE_PATTERNS)
+
+
 def test_clusters_hold_still(spark, data_dir):
     rows = posts.cluster_assignment_stability(spark, f"{data_dir}/sf0.001").collect()
     same = sum(r.cluster_a == r.cluster_b for r in rows) / len(rows)
