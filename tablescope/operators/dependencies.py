@@ -3,8 +3,9 @@
 What a set of columns fails to identify or determine, none of its parts does either. So the largest sets come first, and most
 of the others need no look. For a set that holds, its single columns are tried, then columns are taken away one by one.
 
-A set's exceptions are counted by combinations of its values, in shares of all combinations. As soon as a share has too
-many exceptions, the others aren't counted.
+A set's exceptions are counted by combinations of its values, in shares of all combinations. As soon as the shares so far have
+too many exceptions, the others aren't counted. In large tables shares start small and grow, so that a set that fails is dropped
+early, and none is above a quarter, so that a task never holds most combinations at once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from tablescope.operators.columns import col
 from tablescope.workspace import stored
 
 # Combinations are dealt to 16 parts by hash; these ranges of parts are counted one after another.
-SHARES = ((0, 1), (1, 16))
+SHARES = ((0, 1), (1, 2), (2, 4), (4, 8), (8, 12), (12, 16))
+# Up to so many rows, tasks can hold all combinations, and fewer and larger shares take less time.
+FEW_ROWS, FEW_SHARES = 1_000_000, ((0, 1), (1, 16))
 
 Columns = frozenset[int]
 
@@ -29,16 +32,17 @@ def column_dependencies(df: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """
     names = [f"c{i}" for i in range(len(df.columns))]
     rows = stored(df.select(*[col(c).alias(n) for c, n in zip(df.columns, names)]).distinct())
-    search = _Search(rows, tolerance * rows.count())
+    search = _Search(rows, n_rows := rows.count(), tolerance * n_rows)
     found = [(s, d, n) for d in (None, *range(len(names))) for s, n in search.minimal(d).items()]
     out = [(",".join(df.columns[c] for c in sorted(s)), None if d is None else df.columns[d], n) for s, d, n in found]
     return df.sparkSession.createDataFrame(sorted(out, key=str), "determinant string, dependent string, n_exceptions bigint")
 
 
 class _Search:
-    """Exceptions of column sets over distinct ``rows``, of which at most ``limit`` may be removed."""
+    """Exceptions of column sets over ``n_rows`` distinct ``rows``, of which at most ``limit`` may be removed."""
 
-    def __init__(self, rows: DataFrame, limit: float):
+    def __init__(self, rows: DataFrame, n_rows: int, limit: float):
+        self.shares = SHARES if n_rows > FEW_ROWS else FEW_SHARES
         self.rows, self.limit, self.all = rows, limit, frozenset(range(len(rows.columns)))
         self.exceptions: dict[tuple[Columns, int | None], int] = {(self.all, None): 0}
         self.count([(self.all - {c}, None) for c in self.all])
@@ -77,7 +81,7 @@ class _Search:
         for keys in (True, False):
             open_ = list(dict.fromkeys(w for w in wanted if w not in self.exceptions and (w[1] is None) == keys))
             sums = dict.fromkeys(open_, 0)
-            for share in SHARES:
+            for share in self.shares:
                 if open_:
                     for i, n in _exceptions(self.rows, open_, *share).collect():
                         sums[open_[i]] += n

@@ -79,6 +79,18 @@ def test_parts_of_column_sets_that_fail_are_not_counted(spark, monkeypatch):
     assert {len(s) for s, _ in counted} == {3}
 
 
+def test_combinations_are_counted_in_small_shares_until_a_set_fails(spark, monkeypatch):
+    counted, count = [], dependencies._exceptions
+    monkeypatch.setattr(dependencies, "_exceptions", lambda rows, wanted, *share: counted.append((wanted, share)) or count(rows, wanted, *share))
+    monkeypatch.setattr(dependencies, "FEW_ROWS", 1000)
+    # a alone has 200 exceptions among 4,000 rows, five times as many as allowed.
+    df = spark.range(4000).selectExpr("if(id < 400, id div 2, id) as a", "id % 2 as b")
+    assert {tuple(r) for r in dependencies.column_dependencies(df).collect()} == all_dependencies([tuple(r) for r in df.collect()], df.columns, 0.01)
+    parts = dependencies.SHARES[-1][1]
+    assert max(end for wanted, (_, end) in counted if (frozenset({0}), None) in wanted) <= parts / 2
+    assert all((end - first) * 4 <= parts for _, (first, end) in counted)
+
+
 def test_sales_dependencies(spark, data_dir):
     rows = [tuple(r) for r in sales.sales(spark, f"{data_dir}/sf0.001").collect()]
     got = history.column_dependencies_job(spark, f"{data_dir}/sf0.001")
